@@ -1,0 +1,44 @@
+"""A table whose recent rows may still change, while its older rows are final."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playlake.schemas import BIGINT, fields
+from playlake.sources.filesystem import join_path
+from playlake.sources.parquet import Table, TableSpec
+from playlake.sources.snapshots import SnapshotTable
+
+
+class SettlingTable:
+    """Each batch rewrites only the open rows and appends those that have settled.
+
+    The cost of a batch thus follows the rows within the watermark, not the length of the history.
+    Publishing the open rows finishes a batch; settled rows of an unfinished one are not read.
+    """
+
+    def __init__(self, spark: SparkSession, lake: str, spec: TableSpec):
+        folder = join_path(lake, spec.name)
+        by_batch = TableSpec("settled", fields(*spec.schema, batch=BIGINT), ("batch",))
+        self._settled = Table(spark, folder, by_batch)
+        self._open = SnapshotTable(spark, folder, replace(spec, name="open"))
+
+    def finished_batches(self) -> int:
+        """Count the batches that were stored whole; this is also the id of the next one."""
+        return self._open.version()
+
+    def open_rows(self) -> DataFrame:
+        """Read the rows that later batches can still change."""
+        return self._open.read()
+
+    def read(self) -> DataFrame:
+        """Read all rows, settled and open."""
+        finished = self.finished_batches()
+        settled = self._settled.read().where(F.col("batch") < finished).drop("batch")
+        return settled.unionByName(self._open.read(finished))
+
+    def store(self, settled: DataFrame, still_open: DataFrame) -> None:
+        """Store the next batch: the rows that settle with it, and all that remain open."""
+        self._settled.replace_partitions(settled.withColumn("batch", F.lit(self.finished_batches())))
+        self._open.publish(still_open)
