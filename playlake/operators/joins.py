@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import hash_bucket
 
-ROWS_PER_TILE = 500_000
+# The most output rows that one key may give one task; the session setting overrides the default.
+TILE_ROWS_SETTING = "spark.playlake.join.tileRows"
+DEFAULT_TILE_ROWS = 500_000
 MAX_TILES = 20_000
 # Every key beyond these makes under a thousandth of the output, and joins without salt.
 MAX_HOT_KEYS = 1_000
@@ -50,6 +52,7 @@ def fanout_join(
 
 def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None) -> Grids:
     """Find the keys that would give one task too much work. Without `right`, only `left` is cut."""
+    tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
     key = F.xxhash64(*on).alias("key")
     keys = left.select(key, F.lit(True).alias("is_left"))
     if right is not None:
@@ -59,8 +62,8 @@ def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None)
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right"),
     )
     work = F.col("left").cast("double") * F.col("right")
-    hottest = counts.where(work > ROWS_PER_TILE).orderBy(work.desc()).take(MAX_HOT_KEYS)
-    return {row.key: _grid(row.left, row.right) for row in hottest}
+    hottest = counts.where(work > tile_rows).orderBy(work.desc()).take(MAX_HOT_KEYS)
+    return {row.key: _grid(row.left, row.right, tile_rows) for row in hottest}
 
 
 def salted_join(
@@ -91,9 +94,9 @@ def salted_join(
     return left_tiles.join(right_tiles.hint("merge"), [*on, *tile], how).drop(*tile)
 
 
-def _grid(left_rows: int, right_rows: int) -> tuple[int, int]:
+def _grid(left_rows: int, right_rows: int, tile_rows: int) -> tuple[int, int]:
     """Choose tiles that are as square as possible, which copies the fewest rows."""
-    tiles = min(math.ceil(left_rows * right_rows / ROWS_PER_TILE), MAX_TILES)
+    tiles = min(math.ceil(left_rows * right_rows / tile_rows), MAX_TILES)
     width = min(max(math.isqrt(tiles * right_rows // left_rows), 1), tiles)
     return math.ceil(tiles / width), width
 
