@@ -1,7 +1,9 @@
 """Joins that spread the rows of a very frequent key over many tasks.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
-judges by input size, not by output size. These joins count the keys first and salt the hot ones.
+A right side within Spark's broadcast threshold is broadcast, and then no key decides where a row
+goes. Beyond it, these joins count the keys first and salt the hot ones: adaptive execution splits
+a skewed join only if both sides come straight from a shuffle, and it ignores the size of the output.
+
 The count reads only the key columns, but it does run its input, so pass a stored table or name a
 cheap `key_source` with about the same keys. Results always equal those of a plain join.
 """
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import hash_bucket
+from playlake.operators.sizing import fits_broadcast, use_all_cores
 
 # The most output rows that one key may give one task; the session setting overrides the default.
 TILE_ROWS_SETTING = "spark.playlake.join.tileRows"
@@ -32,12 +35,9 @@ def lookup_join(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` (inner, left, semi or anti) to a `lookup` that has only a few rows per key.
-
-    A lookup below Spark's broadcast threshold needs no shuffle, so then nothing is counted.
-    """
-    if _fits_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
+    """Join `rows` (inner, left, semi or anti) to a `lookup` that has only a few rows per key."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, hot_keys(key_source or rows, on))
 
 
@@ -45,8 +45,8 @@ def fanout_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], key_source: DataFrame | None = None
 ) -> DataFrame:
     """Inner-join two sides that may both repeat a key, keeping each task's output bounded."""
-    if _fits_broadcast(right) and not _fits_broadcast(left):
-        return left.join(right, list(on))
+    if fits_broadcast(right):
+        return use_all_cores(left).join(F.broadcast(right), list(on))
     return salted_join(left, right, on, "inner", hot_keys(key_source or left, on, right))
 
 
@@ -104,9 +104,3 @@ def _grid(left_rows: int, right_rows: int, tile_rows: int) -> tuple[int, int]:
 def _pieces(on: Sequence[str], pieces_by_key: dict[int, int]) -> Column:
     entries = ", ".join(f"{key}L, {pieces}" for key, pieces in pieces_by_key.items())
     return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*on)), F.lit(1))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark's own size check lets it broadcast these rows."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -9,6 +9,7 @@ from playlake.plans.events import user_rows
 from playlake.plans.star import SONGS
 from playlake.plans.upserts import one_row_per_song
 from playlake.schemas import BOOLEAN, INT, STRING, TIMESTAMP, fields
+from playlake.scratch import materialize
 from playlake.sources.parquet import TableSpec
 
 LEVEL_HISTORY = TableSpec(
@@ -36,7 +37,7 @@ def level_periods(log: DataFrame) -> DataFrame:
     """
     observed = user_rows(log).where(F.col("level").isNotNull())
     observed = observed.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    changes = (
+    changes = materialize(
         with_previous(observed, ["user_id"], ["ts"], HOUR_MS)
         .where(~F.col("level").eqNullSafe(F.col("previous.level")))
         .drop("previous")

@@ -6,53 +6,57 @@ nothing, and completes a run that stopped with some of its files in place. No st
 rewritten, so ids stay as they are.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import time_parts
 from playlake.functions.keys import FINGERPRINT, fingerprint
-from playlake.operators.joins import fanout_join, lookup_join
+from playlake.operators.joins import lookup_join
 from playlake.operators.ranking import number_copies, number_rows
 from playlake.plans.events import PLAY_KEY, play_rows
-from playlake.plans.star import SONGPLAYS
+from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import BIGINT, DATE, LOG_EVENT, STRING, TIMESTAMP, fields
 from playlake.sources.filesystem import join_path
 from playlake.sources.parquet import Table, TableSpec, no_rows
 from playlake.sources.snapshots import Ledger, SnapshotTable
 
-GROWING_SONGPLAYS = TableSpec(
-    "growing_songplays",
-    fields(
+GROWING_SONGPLAYS = replace(
+    SONGPLAYS,
+    name="growing_songplays",
+    schema=fields(
         *SONGPLAYS.schema,
         song=STRING,
         first_file_date=DATE,
         matched_at=TIMESTAMP,
         **dict.fromkeys(FINGERPRINT, BIGINT),
     ),
-    partition_by=SONGPLAYS.partition_by,
+    row_id=None,
 )
 WAITING_PLAYS = TableSpec(
     "waiting_plays", fields(*(LOG_EVENT[name] for name in PLAY_KEY), first_file_date=DATE)
 )
 
 
-def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
-    """Add the plays of newly arrived log rows to the fact. `records` come from `match_records`."""
-    matched = fanout_join(_first_deliveries(new_log), records, ["song"], play_rows(new_log))
-    append_matches(fact, matched)
-
-
 def match_records(catalog: DataFrame) -> DataFrame:
     """Prepare the catalog for matching. Repeated records are numbered, as each makes a fact row."""
-    records = catalog.select(F.col("title").alias("song"), "song_id", "artist_id")
-    return number_copies(records.where(F.col("song").isNotNull()), "copy")
+    records = catalog.where(F.col("title").isNotNull()).select("title", "song_id", "artist_id")
+    return number_copies(records, "copy")
 
 
-def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The plays that the fact leaves out because the catalog has no such title."""
-    named = log.where(F.col("song").isNotNull())
+def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
+    """Add the plays of newly arrived log rows to the fact. `records` come from `match_records`."""
+    logged = _logged_plays(new_log)
+    append_matches(fact, match_titles(_first_deliveries(logged), records, logged), logged)
+
+
+def hold_unmatched(waiting: SnapshotTable, new_log: DataFrame, catalog: DataFrame) -> None:
+    """Add to the waiting plays those that the fact leaves out because no record has their title."""
     titles = catalog.select(F.col("title").alias("song")).distinct()
-    return lookup_join(_first_deliveries(named), titles, ["song"], "anti", play_rows(named))
+    logged = _logged_plays(new_log).where(F.col("song").isNotNull())
+    unmatched = lookup_join(_first_deliveries(logged), titles, ["song"], "anti", logged)
+    waiting.publish(_first_deliveries(waiting.read().unionByName(unmatched)))
 
 
 def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
@@ -60,18 +64,19 @@ def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
 
     They leave the waiting table last, so a stop in between is made good by the next run.
     """
-    delivered = updates.groupBy(F.col("title").alias("song"), "song_id", "artist_id").agg(
+    delivered = updates.groupBy("title", "song_id", "artist_id").agg(
         F.min("delivered_at").alias("matched_at"), F.lit(1).cast("bigint").alias("copy")
     )
     played = waiting.read()
-    append_matches(fact, fanout_join(played, delivered, ["song"]))
-    waiting.publish(lookup_join(played, delivered.select("song").distinct(), ["song"], "anti"))
+    append_matches(fact, match_titles(played, delivered, played), played)
+    titles = updates.select(F.col("title").alias("song")).distinct()
+    waiting.publish(lookup_join(played, titles, ["song"], "anti"))
 
 
-def append_matches(fact: Table, matches: DataFrame, known_new: bool = False) -> None:
+def append_matches(fact: Table, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
     """Append the pairs of play and numbered record that the fact lacks, under unused ids.
 
-    A caller who knows that none of them is stored can skip the comparison with `known_new`.
+    They are looked for only in the months of the `ts` in `maybe_stored`; None means that all are new.
     """
     key = fingerprint([*PLAY_KEY, "song_id", "artist_id", "copy"])
     rows = (
@@ -81,20 +86,29 @@ def append_matches(fact: Table, matches: DataFrame, known_new: bool = False) ->
         .select(*fact.spec.schema.names)
         .drop("songplay_id")
     )
+    if maybe_stored is not None and fact.exists():
+        rows = rows.join(_in_months_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
     rows = number_rows(rows, "number")
-    month_key = F.zeroifnull(F.col("year") * 100 + F.col("month"))
-    rows_by_month = dict(rows.groupBy(month_key).count().collect())
-    if not rows_by_month:
+    new_rows = rows.count()
+    if not new_rows:
         return
-    if not known_new:
-        stored = fact.read().where(month_key.isin(*rows_by_month))
-        rows = rows.join(stored, list(FINGERPRINT), "anti")
     # The ids are taken before the write, so those of a run that stops are never given out again.
     used_ids = Ledger(fact.spark, join_path(fact.path, "_used_ids"))
     last_id = used_ids.last()
-    used_ids.record(last_id + sum(rows_by_month.values()))
+    used_ids.record(last_id + new_rows)
     fact.append(rows.withColumn("songplay_id", F.col("number") + last_id))
 
 
-def _first_deliveries(log: DataFrame) -> DataFrame:
-    return play_rows(log).groupBy(*PLAY_KEY).agg(F.min("file_date").alias("first_file_date"))
+def _in_months_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """Prune the fact to the partitions of the plays; one number per month is collected for that."""
+    month = F.zeroifnull(F.col("year") * 100 + F.col("month"))
+    months = plays.withColumns(time_parts("ts")).select(month).distinct().collect()
+    return stored.where(month.isin([row[0] for row in months]))
+
+
+def _logged_plays(log: DataFrame) -> DataFrame:
+    return play_rows(log).select(*PLAY_KEY, F.col("file_date").alias("first_file_date"))
+
+
+def _first_deliveries(plays: DataFrame) -> DataFrame:
+    return plays.groupBy(*PLAY_KEY).agg(F.min("first_file_date").alias("first_file_date"))

@@ -3,21 +3,27 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import add_months, during
+from playlake.functions.keys import hash_bucket
+from playlake.operators.joins import lookup_join
 from playlake.plans.star import TIME, time_rows
 from playlake.schemas import DATE, fields
+from playlake.scratch import materialize
+from playlake.sources.layouts import in_ranges
 from playlake.sources.parquet import Table
 from playlake.sources.snapshots import SnapshotTable
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 # The time table as daily loads leave it: every month has files from each day that delivered rows.
 TIME_BY_DELIVERY = replace(
     TIME,
     schema=fields(*TIME.schema, file_date=DATE),
     partition_by=(*TIME.partition_by, "file_date"),
-    spread_by="start_time",
+    layout=in_ranges("file_date", "start_time"),
 )
 
 
@@ -27,25 +33,30 @@ def reload_time_month(time: Table, log: DataFrame, year: int, month: int) -> Non
     time.replace_partitions(time_rows(log.where(during("ts", first_day, add_months(first_day, 1)))))
 
 
-def compact(table: SnapshotTable) -> DataFrame:
-    """Rewrite every partition into few large files, and return its file counts before and after.
+def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge each partition's files into files of about `file_bytes`; a smaller partition gets one.
 
-    File size follows `spark.sql.adaptive.advisoryPartitionSizeInBytes`. The old files stay in use
-    until all new ones are written, so a stop at any moment loses nothing.
+    Returns each `partition`, as a struct, with `files_before` and `files_after`. The old files stay
+    in use until all new ones are written, so a stop at any moment loses nothing.
     """
-    before = table.read()
-    after = table.publish(before).read()
-    partition = table.spec.partition_by
-
-    def files(rows: DataFrame, is_new: Column) -> DataFrame:
-        return rows.select(*partition, "_metadata.file_path", is_new.alias("is_new")).distinct()
-
-    return (
-        files(before, F.lit(False))
-        .union(files(after, F.lit(True)))
-        .groupBy(*partition)
-        .agg(
-            F.count_if(~F.col("is_new")).alias("files_before"),
-            F.count_if("is_new").alias("files_after"),
+    pieces = F.least("files_before", F.ceil(F.col("bytes") / file_bytes))
+    before = materialize(_count_files(table, "files_before").withColumn("pieces", pieces))
+    tasks = before.agg(F.sum("pieces")).first()[0] or 1
+
+    def merge_files(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns(
+            {"partition": F.struct(*table.spec.partition_by), "file": F.col("_metadata.file_path")}
         )
+        sized = lookup_join(placed, before, ["partition"])
+        return sized.repartition(tasks, "partition", hash_bucket(["file"], F.col("pieces")))
+
+    table.publish(table.read(), replace(table.spec, layout=merge_files))
+    after = _count_files(table, "files_after")
+    return before.join(after, "partition").select("partition", "files_before", "files_after")
+
+
+def _count_files(table: SnapshotTable, name: str) -> DataFrame:
+    first_rows = table.read().where(F.col("_metadata.row_index") == 0)
+    return first_rows.groupBy(F.struct(*table.spec.partition_by).alias("partition")).agg(
+        F.count("*").alias(name), F.sum("_metadata.file_size").alias("bytes")
     )

@@ -26,13 +26,13 @@ FIRST_NOVEMBER_LOAD = date(2018, 12, 3)
 
 def star_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five tables from the raw files; return each table's rows and distinct keys."""
-    lake = loads.load_star(spark, data_dir, _new_lake(spark), LogLayout.NESTED, packed=True)
+    lake = loads.load_star(PackedFiles(spark, data_dir, LogLayout.NESTED), _new_star(spark))
     return reduce(DataFrame.union, map(_size_and_keys, lake.tables))
 
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load songs and artists from the raw catalog files; return both tables, stacked."""
-    lake = loads.load_catalog(PackedFiles(spark, data_dir), _new_lake(spark))
+    lake = loads.load_catalog(PackedFiles(spark, data_dir), _new_star(spark))
     songs, artists = (
         table.read().select(F.lit(table.spec.name).alias("table_name"), "*")
         for table in (lake.songs, lake.artists)
@@ -42,7 +42,7 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load users, time and songplays from the raw files; return songplays."""
-    return loads.load_log(PackedFiles(spark, data_dir), _new_lake(spark)).songplays.read()
+    return loads.load_log(PackedFiles(spark, data_dir), _new_star(spark)).songplays.read()
 
 
 def songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,7 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     fact = Table(spark, lake, incremental.GROWING_SONGPLAYS)
     waiting = SnapshotTable(spark, lake, incremental.WAITING_PLAYS)
-    log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
-    waiting.publish(incremental.unmatched_plays(log, catalog))
+    incremental.hold_unmatched(waiting, listen_log(spark, data_dir), song_catalog(spark, data_dir))
     incremental.backfill(fact, waiting, catalog_updates(spark, data_dir))
     return fact.read().select(
         "start_time", "user_id", "level", "session_id", "song", "song_id", "artist_id", "matched_at"
@@ -154,18 +153,21 @@ def time_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a time table of daily files; return each month's rows, times and file counts."""
     time = SnapshotTable(spark, _new_lake(spark), star.TIME)
     daily_rows = star.time_rows(listen_log(spark, data_dir), "file_date")
-    time.publish(daily_rows, layout=maintenance.TIME_BY_DELIVERY)
+    time.publish(daily_rows, maintenance.TIME_BY_DELIVERY)
     files = maintenance.compact(time)
-    month = F.struct("year", "month").alias("partition")
-    contents = time.read().groupBy(month)
-    contents = contents.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("start_time").alias("distinct_times"),
-        F.min("start_time").alias("first_time"),
-        F.max("start_time").alias("last_time"),
+    return (
+        time.read()
+        .groupBy(F.struct("year", "month").alias("partition"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("start_time").alias("distinct_times"),
+            F.min("start_time").alias("first_time"),
+            F.max("start_time").alias("last_time"),
+        )
+        .join(files, "partition")
+        .select("partition.*", "*")
+        .drop("partition")
     )
-    report = contents.join(files.select(month, "files_before", "files_after"), "partition")
-    return report.select("partition.*", "*").drop("partition")
 
 
 def users_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +206,10 @@ def _new_lake(spark: SparkSession) -> str:
     return new_folder(spark, "lake")
 
 
+def _new_star(spark: SparkSession) -> star.Star:
+    return star.Star(spark, _new_lake(spark))
+
+
 def _store(spec: TableSpec, rows: DataFrame) -> Table:
     return Table(rows.sparkSession, _new_lake(rows.sparkSession), spec).overwrite(rows)
 

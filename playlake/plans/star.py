@@ -6,29 +6,36 @@ a play of a shared title gets a row for each record, and a play of an unknown ti
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import time_parts
+from playlake.functions.calendar import DAY_MS, time_parts
 from playlake.functions.keys import content_id
 from playlake.functions.text import filled
 from playlake.operators.joins import fanout_join, lookup_join
+from playlake.operators.sizing import fits_broadcast
 from playlake.plans.events import PAID, PLAY_KEY, per_play, play_rows, plays
 from playlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, fields
 from playlake.scratch import materialize
+from playlake.sources.layouts import clustered, in_ranges
 from playlake.sources.parquet import Table, TableSpec
 
 # The catalog writes 0 for an unknown release year; a year outside this range is a mistake.
 UNKNOWN_YEAR = 0
 FIRST_YEAR, LAST_YEAR = 1900, 2100
 
+# A large month is written day by day, so that the files' statistics let time filters skip them.
+_BY_DAY = clustered(f"unix_millis(start_time) div {DAY_MS}")
+
 SONGS = TableSpec(
     "songs",
     fields(song_id=STRING, title=STRING, artist_id=STRING, year=INT, duration=DOUBLE),
     partition_by=("year", "artist_id"),
-    spread_by="song_id",
+    layout=in_ranges("year", "artist_id", "song_id"),
 )
+SONGS_BY_YEAR = replace(SONGS, partition_by=("year",), layout=clustered("year"))
 ARTISTS = TableSpec(
     "artists",
     fields(artist_id=STRING, name=STRING, location=STRING, latitude=DOUBLE, longitude=DOUBLE),
@@ -41,6 +48,7 @@ TIME = TableSpec(
     "time",
     fields(start_time=TIMESTAMP, hour=INT, day=INT, week=INT, month=INT, year=INT, weekday=INT),
     partition_by=("year", "month"),
+    layout=_BY_DAY,
 )
 SONGPLAYS = TableSpec(
     "songplays",
@@ -58,21 +66,35 @@ SONGPLAYS = TableSpec(
         user_agent=STRING,
     ),
     partition_by=("year", "month"),
+    layout=_BY_DAY,
     row_id="songplay_id",
 )
 
 
 class Star:
-    """The stored tables of one lake."""
+    """The stored tables of one lake.
+
+    Args:
+        lake: The folder or URI of the tables.
+        songs_by_year: Partition songs by year alone. By default there is a folder per year and
+            artist, which for a large catalog means very many tiny files.
+        match_artist: Match a play only to those records of its title that also name its artist.
+        compression: The Parquet codec.
+    """
 
-    def __init__(self, spark: SparkSession, lake: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lake: str,
+        songs_by_year: bool = False,
+        match_artist: bool = False,
+        compression: str = "gzip",
+    ):
         self.spark = spark
-        self.songs = Table(spark, lake, SONGS)
-        self.artists = Table(spark, lake, ARTISTS)
-        self.users = Table(spark, lake, USERS)
-        self.time = Table(spark, lake, TIME)
-        self.songplays = Table(spark, lake, SONGPLAYS)
-        self.tables = (self.songs, self.artists, self.users, self.time, self.songplays)
+        self.match_artist = match_artist
+        specs = (SONGS_BY_YEAR if songs_by_year else SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
+        self.tables = [Table(spark, lake, replace(spec, compression=compression)) for spec in specs]
+        self.songs, self.artists, self.users, self.time, self.songplays = self.tables
 
 
 def release_year() -> Column:
@@ -98,7 +120,7 @@ def user_versions(log: DataFrame) -> DataFrame:
 
 
 def time_rows(log: DataFrame, *extra: str) -> DataFrame:
-    """The time table: one row per log row of a play, so equal times repeat, plus `extra` columns."""
+    """The time table, plus `extra` columns: one row per log row of a play, so times can repeat."""
     return play_rows(log).withColumns(time_parts("ts")).select(*TIME.schema.names, *extra)
 
 
@@ -108,18 +130,27 @@ def distinct_times(log: DataFrame) -> DataFrame:
     return time_rows(instants)
 
 
-def match_titles(played: DataFrame, records: DataFrame, log: DataFrame) -> DataFrame:
+def match_titles(
+    played: DataFrame, records: DataFrame, key_source: DataFrame, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Pair each play with every record whose `title` is its `song`.
 
-    The titles are counted in `log`, from which the plays come, to find the hot ones cheaply.
+    Records within the broadcast threshold are sent to the plays. Otherwise both sides are shuffled
+    and the hot titles salted; they are counted in `key_source`, such as the plays' log rows.
     """
+    on = ["song", *also_on]
     titled = records.where(F.col("title").isNotNull()).withColumnRenamed("title", "song")
-    return fanout_join(played, titled, ["song"], key_source=play_rows(log))
+    if fits_broadcast(titled):
+        return played.join(F.broadcast(titled), on)
+    return fanout_join(played, titled, on, key_source)
 
 
-def songplay_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+def songplay_rows(log: DataFrame, catalog: DataFrame, match_artist: bool = False) -> DataFrame:
     """The fact without `songplay_id`, which the table fills in as it is written."""
-    matched = match_titles(plays(log), catalog.select("title", "song_id", "artist_id"), log)
+    also_on = ["artist"] if match_artist else []
+    records = catalog.withColumnRenamed("artist_name", "artist")
+    records = records.select("title", *also_on, "song_id", "artist_id")
+    matched = match_titles(plays(log), records, play_rows(log), also_on)
     return matched.withColumns(time_parts("ts")).select(*SONGPLAYS.schema.names[1:])
 
 
@@ -127,7 +158,7 @@ def stable_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match plays to the songs dimension, with ids that no rerun or added data changes."""
     songs = song_rows(catalog).withColumnRenamed("year", "release_year")
     columns = [*PLAY_KEY, "song_id", "artist_id", "release_year", "duration"]
-    matched = match_titles(plays(log), songs, log)
+    matched = match_titles(plays(log), songs, play_rows(log))
     return matched.select(content_id(columns).alias("songplay_id"), *columns)
 
 
@@ -150,11 +181,11 @@ def wide_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.min("gender").alias("gender"), F.bool_or("paid").alias("ever_paid"))
     )
     records = catalog.select("title", "song_id", "artist_id", F.col("year").alias("release_year"))
-    records = lookup_join(records, artists, ["artist_id"], "left")
+    records = materialize(lookup_join(records, artists, ["artist_id"], "left"))
     played = per_play(log, "ts", "user_id", "level", "song")
     played = lookup_join(played, users, ["user_id"], "left", key_source=play_rows(log))
     return (
-        match_titles(played, records, log)
+        match_titles(played, records, play_rows(log))
         .withColumns(time_parts("ts"))
         .select(
             "start_time",
@@ -180,11 +211,11 @@ def count_songplays(
 
     The fact is never built: both sides are counted per title and the counts are multiplied.
     """
-    played = per_play(log, "song", *by_play).groupBy("song", *by_play)
-    played = materialize(played.agg(F.count("*").alias("plays")))
-    records = catalog.groupBy(F.col("title").alias("song"), *by_record).count()
+    keys = ["song", *by_play]
+    played = per_play(log, *keys).groupBy(*keys).agg(F.count("*").alias("plays"))
+    records = catalog.groupBy("title", *by_record).count()
     return (
-        fanout_join(played, records, ["song"])
+        match_titles(played, records, play_rows(log).select(*keys).distinct())
         .groupBy(*by_record, *by_play)
         .agg(F.sum(F.col("plays") * F.col("count")).alias("plays"))
     )

@@ -88,4 +88,4 @@ def analyst_results_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_star(spark: SparkSession, data_dir: str) -> star.Star:
     log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
-    return loads.write_star(log, catalog, new_folder(spark, "lake"))
+    return loads.write_star(log, catalog, star.Star(spark, new_folder(spark, "lake")))

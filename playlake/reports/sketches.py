@@ -10,12 +10,14 @@ from playlake.functions.calendar import month_start
 from playlake.functions.text import filled
 from playlake.plans.events import FREE, PAID, SESSION_KEY, play_rows, session_rows, user_rows
 from playlake.schemas import BIGINT, BINARY, DATE, STRING, fields
+from playlake.sources.layouts import clustered
 from playlake.sources.parquet import TableSpec
 
 LISTENER_SKETCHES = TableSpec(
     "listener_sketches",
     fields(artist=STRING, month=DATE, log_rows=BIGINT, sketch=BINARY),
     partition_by=("month",),
+    layout=clustered("month"),
 )
 
 # 2**13 registers: at most about 4 KB per sketch, and a standard error of 1.2%.

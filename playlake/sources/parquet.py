@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.sources.filesystem import exists, join_path
+from playlake.sources.layouts import Layout
 
 
 @dataclass(frozen=True)
@@ -19,9 +20,7 @@ class TableSpec:
         name: The table's folder in a lake.
         schema: All columns, partition columns included, in the order in which they are read.
         partition_by: The columns whose values name the subfolders.
-        spread_by: For tables of very many small partitions, where creating files costs more than
-            filling them. Every task then writes an equal range of the rows, and this column
-            divides a partition that is larger than a range.
+        layout: How rows are dealt to the writing tasks; without one, they stay where they are.
         row_id: A bigint column that `Table.overwrite` fills with unique, non-negative numbers.
         compression: The Parquet codec.
     """
@@ -29,7 +28,7 @@ class TableSpec:
     name: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    spread_by: str | None = None
+    layout: Layout | None = None
     row_id: str | None = None
     compression: str = "gzip"
 
@@ -42,6 +41,10 @@ class Table:
         self.spec = spec
         self.path = join_path(lake, spec.name)
 
+    def exists(self) -> bool:
+        """Tell whether a write of the table was ever begun."""
+        return exists(self.spark, self.path)
+
     def read(self, **partition: int) -> DataFrame:
         """Read the table, or list and read only one partition of it: `read(year=2018, month=11)`.
 
@@ -50,7 +53,8 @@ class Table:
         leading = self.spec.partition_by[: len(partition)]
         if set(partition) != set(leading):
             raise ValueError(f"{self.spec.name} is partitioned by {list(self.spec.partition_by)}")
-        return self._scan(join_path(self.path, *(f"{name}={partition[name]:d}" for name in leading)))
+        folders = (f"{name}={partition[name]:d}" for name in leading)
+        return self._scan(join_path(self.path, *folders))
 
     def read_files(self, glob: str, with_partitions: bool = False) -> DataFrame:
         """Read the files that match a glob below the table, as in `year=2018/month=*/*.parquet`.
@@ -92,13 +96,7 @@ class Table:
         return reader.parquet(path).select(*self.spec.schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together so that it gets few files, but split a large one."""
-        if not self.spec.partition_by:
-            return rows
-        if self.spec.spread_by:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            return rows.repartitionByRange(tasks, *self.spec.partition_by, self.spec.spread_by)
-        return rows.hint("rebalance", *self.spec.partition_by)
+        return self.spec.layout(rows) if self.spec.layout else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         declared = rows.select(*self.spec.schema.names).to(self.spec.schema)

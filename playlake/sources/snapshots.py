@@ -52,10 +52,10 @@ class SnapshotTable:
             return no_rows(self.spark, self.spec.schema)
         return self._slot(version, self.spec).read()
 
-    def publish(self, rows: DataFrame, layout: TableSpec | None = None) -> "SnapshotTable":
-        """Make `rows` the next version. A `layout` may divide the partitions into subfolders."""
+    def publish(self, rows: DataFrame, spec: TableSpec | None = None) -> "SnapshotTable":
+        """Make `rows` the next version. Another `spec` may lay out or subdivide its partitions."""
         version = self.version() + 1
-        self._slot(version, layout or self.spec).overwrite(rows)
+        self._slot(version, spec or self.spec).overwrite(rows)
         self._versions.record(version)
         return self
 
