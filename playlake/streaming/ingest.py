@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.keys import FINGERPRINT, fingerprint
-from playlake.operators.joins import fanout_join
 from playlake.plans.events import PLAY_KEY, is_play, play_rows
 from playlake.plans.incremental import GROWING_SONGPLAYS, append_matches, match_records
-from playlake.plans.star import SONGPLAYS
+from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import LOG_EVENT, LOG_RECORD, STRING, fields
 from playlake.scratch import materialize
 from playlake.sources.filesystem import join_path
@@ -107,5 +106,6 @@ class LiveSongplays(StreamingJob):
         is_first_try = self._batches_begun.last() <= batch_id
         if is_first_try:
             self._batches_begun.record(batch_id + 1)
-        matches = fanout_join(materialize(new_plays), self._records, ["song"])
-        append_matches(self.fact, matches, known_new=is_first_try)
+        played = materialize(new_plays)
+        matches = match_titles(played, self._records, played)
+        append_matches(self.fact, matches, None if is_first_try else played)
