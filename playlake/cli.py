@@ -1,29 +1,34 @@
-"""The command line: load a lake, check it, or run a ready-made query."""
+"""Load, check and maintain a lake of listening data, or run a ready-made query."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
-
-from playlake.plans.loads import load_star
+from playlake.plans import loads
+from playlake.plans.daily import DailyTables
+from playlake.plans.maintenance import compact
 from playlake.plans.star import Star
-from playlake.quality.stored_tables import SchemaMismatch, check_schemas, count_rows
+from playlake.quality import stored_tables
 from playlake.registry import all_queries
 from playlake.reports import star_counts
+from playlake.scratch import temporary_steps
 from playlake.session import build_session
-from playlake.sources.raw import LogLayout
+from playlake.sources.raw import FileTree, LogLayout, PackedFiles
+from playlake.streaming.ingest import LogIngest
 
 SHOWN_ROWS = 40
 
+_LOADS = {"all": loads.load_star, "catalog": loads.load_catalog, "log": loads.load_log}
+_LAYOUTS = {layout.name.lower(): layout for layout in LogLayout}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except SchemaMismatch as mismatch:
+    except stored_tables.SchemaMismatch as mismatch:
         raise SystemExit(f"Check failed. {mismatch}") from mismatch
 
 
@@ -31,53 +36,116 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="turn raw JSON files into the five star tables")
-    load.add_argument("input", help="folder or URI that holds song_data and log_data")
-    load.add_argument("lake", help="folder or URI for the tables; earlier ones are replaced")
-    load.add_argument("--log-layout", choices=["nested", "flat"], default="nested")
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    load = command("load", _load)
+    _add_raw_input(load)
+    _add_star(load)
+    load.add_argument("--job", choices=_LOADS, default="all", help="which tables to write")
     load.add_argument("--packed", action="store_true", help="read song_files and log_lines tables")
-    load.set_defaults(run=_load)
+    load.add_argument("--match-artist", action="store_true", help="match on title and artist")
+    load.add_argument("--compression", default="gzip", help="the Parquet codec")
+
+    _add_star(command("check", _check))
 
-    check = commands.add_parser("check", help="check the tables of a lake and show first counts")
-    check.add_argument("lake")
-    check.set_defaults(run=_check)
+    update = command("update", _update)
+    update.add_argument("data", help="folder or URI of the input tables")
+    update.add_argument("lake", help="folder or URI of the tables to update")
+    update.add_argument("--first-day", type=date.fromisoformat, help="earliest file date to take")
+    update.add_argument("--last-day", type=date.fromisoformat, help="latest file date to take")
 
-    query = commands.add_parser("query", help="run a ready-made query on a data folder")
+    command("compact", _compact).add_argument("lake", help="folder or URI that update writes to")
+
+    ingest = command("ingest", _ingest)
+    _add_raw_input(ingest)
+    ingest.add_argument("folder", help="folder or URI for the table and the checkpoint")
+    ingest.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data", help="folder or URI of the input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet, in place of showing it")
-    query.set_defaults(run=_query)
+    query.add_argument("--output", help="new folder for the result, in place of showing it")
 
-    commands.add_parser("list", help="name the ready-made queries").set_defaults(run=_list)
+    command("list", _list)
     return parser
 
 
+def _add_raw_input(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("input", help="folder or URI that holds song_data and log_data")
+    parser.add_argument("--log-layout", choices=_LAYOUTS, default="nested")
+
+
+def _add_star(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("lake", help="folder or URI of the star tables")
+    parser.add_argument("--songs-by-year", action="store_true", help="no folder per artist")
+
+
 def _load(options: argparse.Namespace) -> None:
-    layout = LogLayout[options.log_layout.upper()]
-    _show_sizes(load_star(build_session(), options.input, options.lake, layout, options.packed))
+    """Turn raw JSON files into the star tables, replacing earlier ones."""
+    spark = build_session()
+    files = PackedFiles if options.packed else FileTree
+    raw = files(spark, options.input, _LAYOUTS[options.log_layout])
+    star = Star(
+        spark, options.lake, options.songs_by_year, options.match_artist, options.compression
+    )
+    stored_tables.storage_report(_LOADS[options.job](raw, star).tables).show()
 
 
 def _check(options: argparse.Namespace) -> None:
-    star = Star(build_session(), options.lake)
-    check_schemas(star.tables).show(SHOWN_ROWS)
-    _show_sizes(star)
-    star_counts.preview(star.songs.read(), "song_id").show()
-    star_counts.user_cross_table(star.users.read()).orderBy("all_levels", "all_genders").show(SHOWN_ROWS)
-    star_counts.most_played(star_counts.play_counts(star.songplays.read(), "song_id")).show()
+    """Check the fields and keys of the star tables, and show first counts."""
+    star = Star(build_session(), options.lake, options.songs_by_year)
+    reports = (
+        stored_tables.check_schemas(star.tables),
+        stored_tables.storage_report(star.tables),
+        stored_tables.check_references(star),
+        star_counts.preview(star.songs.read(), "song_id"),
+        star_counts.user_cross_table(star.users.read()).orderBy("all_levels", "all_genders"),
+        star_counts.most_played(star_counts.play_counts(star.songplays.read(), "song_id")),
+    )
+    for report in reports:
+        report.show(SHOWN_ROWS)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Add new log rows and catalog deliveries to the growing fact and the current dimensions."""
+    tables = DailyTables(build_session(), options.lake)
+    tables.update_from(options.data, options.first_day, options.last_day)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that updates leave in the growing fact."""
+    spark = build_session()
+    with temporary_steps(spark):
+        compact(DailyTables(spark, options.lake).songplays).orderBy("partition").show(SHOWN_ROWS)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Parse the raw log files that are new since the last run into a typed table."""
+    spark = build_session()
+    lines = FileTree(spark, options.input, _LAYOUTS[options.log_layout]).log_stream()
+    job = LogIngest(spark, options.folder)
+    if options.every:
+        job.start(lines, processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(lines)
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(SHOWN_ROWS)
+    """Run a ready-made query on a data folder."""
+    spark = build_session()
+    with temporary_steps(spark):
+        result = all_queries()[options.name](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(SHOWN_ROWS)
 
 
 def _list(_options: argparse.Namespace) -> None:
+    """Name the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:29} {inspect.getdoc(query).splitlines()[0]}")
-
-
-def _show_sizes(star: Star) -> None:
-    reduce(DataFrame.union, map(count_rows, star.tables)).show()

@@ -79,7 +79,7 @@ def local_artists(catalog: DataFrame, count: int = 5, max_distance_m: int = 100_
 
 
 def alike_listeners(log: DataFrame, min_jaccard: float = 0.6, min_artists: int = 5) -> DataFrame:
-    """Pair the users whose sets of artists nearly agree. A rare pair may be missed; none is wrong."""
+    """Pair users whose sets of artists nearly agree. A rare pair is missed; none is wrong."""
     pairs = similar_sets(_credited_plays(log), "user_id", "artist", min_jaccard, min_artists)
     return pairs.toDF("user_a", "user_b", "shared_artists", "jaccard")
 

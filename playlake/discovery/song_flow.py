@@ -13,7 +13,7 @@ from playlake.scratch import materialize
 
 
 def count_transitions(log: DataFrame) -> DataFrame:
-    """Count how often `to_song` directly follows `from_song`, which is null at a session's start."""
+    """Count how often `to_song` follows `from_song`, which is null at a session's start."""
     played = session_rows(play_rows(log)).where(filled("song"))
     played = played.select(*SESSION_KEY, "ts", "song").distinct()
     return materialize(

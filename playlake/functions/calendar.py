@@ -65,7 +65,7 @@ def month_start(millis: ColumnOrName) -> Column:
 
 
 def time_parts(millis: ColumnOrName) -> dict[str, Column]:
-    """The timestamp and its calendar parts by name. `week` is the ISO week, `year` the plain year."""
+    """The timestamp and its parts by name. `week` is the ISO week, `year` the calendar year."""
     day = utc_day(millis)
     return {
         "start_time": F.timestamp_millis(millis),

@@ -23,7 +23,7 @@ def great_circle_m(here: Column, there: Column) -> Column:
 
 
 def cartesian_m(place: Column) -> dict[str, Column]:
-    """A place's `x`, `y` and `z` from the earth's centre, which have no seam at a pole or meridian."""
+    """A place's `x`, `y` and `z` from the earth's centre: coordinates without a seam or pole."""
     latitude, longitude = F.radians(place.latitude), F.radians(place.longitude)
     return {
         "x": EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),

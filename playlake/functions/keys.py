@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 FINGERPRINT = ("key_high", "key_low")
 
+# monotonically_increasing_id() holds the task in its upper bits and the row in these lower ones.
+_ROW_BITS = 33
+
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """A 128-bit hash of the columns, as the two bigint columns named in `FINGERPRINT`.
@@ -29,3 +32,9 @@ def content_id(columns: Sequence[str]) -> Column:
 def hash_bucket(columns: Sequence[str], buckets: Column | int) -> Column:
     """A number from 0 to `buckets` - 1 that is the same in every run and every retry of a task."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def task_and_row() -> dict[str, Column]:
+    """The `_task` that holds a row and its `_row` in it, from 0. Store them before use."""
+    row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    return {"_task": F.spark_partition_id(), "_row": row}

@@ -30,7 +30,8 @@ def forecast_week(log: DataFrame, first_day: date) -> DataFrame:
         F.sum(F.when(weeks_ago == 0, F.col("count"))).alias("actual_plays"),
         F.max(weeks_ago).alias("weeks"),
     )
-    week = log.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).join(slots, "id", "left").fillna(0)
+    all_slots = log.sparkSession.range(HOURS_PER_WEEK, numPartitions=1)
+    week = all_slots.join(slots, "id", "left").fillna(0)
 
     def total(*group: Column) -> Column:
         return F.sum("weighted").over(Window.partitionBy(*group))

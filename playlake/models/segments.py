@@ -17,7 +17,7 @@ def day_part_shares(log: DataFrame) -> DataFrame:
     """Give the fraction of each user's play times that falls into each part of the day."""
     starts = user_rows(play_rows(log)).select("user_id", "ts").distinct()
     part = F.floor(utc_hour("ts") / (24 / len(DAY_PARTS)))
-    shares = ((F.count_if(part == at) / F.count("*")).alias(name) for at, name in enumerate(DAY_PARTS))
+    shares = (F.avg((part == at).cast("int")).alias(name) for at, name in enumerate(DAY_PARTS))
     return starts.groupBy("user_id").agg(*shares)
 
 

@@ -33,7 +33,7 @@ def predict_churn(log: DataFrame, cutoff: date) -> DataFrame:
 
 
 def user_months(log: DataFrame, cutoff: date) -> DataFrame:
-    """One row per known user and `month`: their state and `features` before it, their outcome in it."""
+    """One row per known user and `month`: level and `features` before it, outcomes in it."""
     if cutoff.day != 1:
         raise ValueError(f"The cutoff must be the first day of a month, not {cutoff}")
     months = [add_months(cutoff, -back) for back in range(TRAINING_MONTHS + 1)]

@@ -71,7 +71,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     links = _links_with_pool(nodes, edges, damping, even_share)
     hubs = hot_keys(links, ["id"])
 
-    held = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).withColumn("held", F.lit(1.0))
+    pool = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    held = pool.withColumn("held", F.lit(1.0))
     for done in range(1, iterations + 1):
         held = (
             salted_join(links, held, ["id"], "inner", hubs)
@@ -95,8 +96,9 @@ def _links_with_pool(
     numbered = lookup_join(numbered, targets, ["target"], key_source=edges)
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     to_pool = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    links = numbered.select("id", "target_id", share).union(nodes.select("id", F.lit(_POOL), to_pool))
-    from_pool = links.groupBy(F.lit(_POOL).alias("id"), "target_id").agg(F.sum("share") * even_share)
+    pool = F.lit(_POOL)
+    links = numbered.select("id", "target_id", share).union(nodes.select("id", pool, to_pool))
+    from_pool = links.groupBy(pool.alias("id"), "target_id").agg(F.sum("share") * even_share)
     return materialize(links.union(from_pool))
 
 
@@ -137,7 +139,7 @@ def bipartite_communities(
 def _adopt_labels(
     edges: DataFrame, total_weight: Column, side: str, other: str, labelled: DataFrame, hot: Grids
 ) -> DataFrame:
-    """Let the nodes of `side` choose among their neighbours' labels. Gains sum to the modularity."""
+    """Let the nodes of `side` choose among their neighbours' labels. Gains sum to modularity."""
     degree = f"{side}_degree"
     label_degrees = labelled.groupBy("label").agg(F.sum(f"{other}_degree").alias("label_degree"))
     offers = lookup_join(labelled.select(other, "label"), label_degrees, ["label"])

@@ -2,7 +2,7 @@
 
 A right side within Spark's broadcast threshold is broadcast, and then no key decides where a row
 goes. Beyond it, these joins count the keys first and salt the hot ones: adaptive execution splits
-a skewed join only if both sides come straight from a shuffle, and it ignores the size of the output.
+a skewed join only if both sides come straight from a shuffle, and it ignores the output's size.
 
 The count reads only the key columns, but it does run its input, so pass a stored table or name a
 cheap `key_source` with about the same keys. Results always equal those of a plain join.

@@ -54,7 +54,8 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> Da
     return (
         lookup_join(points, nearest, ["place"])
         .select("id", F.posexplode(others).alias("index", "near"))
-        .select("id", (F.col("index") + 1).alias("position"), "near.neighbour_id", "near.distance_m")
+        .withColumn("position", F.col("index") + 1)
+        .select("id", "position", "near.neighbour_id", "near.distance_m")
     )
 
 
@@ -76,9 +77,9 @@ def _candidate_pairs(places: DataFrame, wanted: int, max_distance_m: int) -> Dat
     crowded_diagonal = math.sqrt(3) * F.pow(F.lit(2), F.zeroifnull("count"))
     radius = F.least(crowded_diagonal, F.lit(max_distance_m)) + _ROUNDING_MARGIN_M
     searches = materialize(
-        places.join(sparse_levels, "place", "left").select(
-            "place", *_AXES, radius.alias("radius"), F.ceil(F.log2(radius)).cast("int").alias("level")
-        )
+        places.join(sparse_levels, "place", "left")
+        .select("place", *_AXES, radius.alias("radius"))
+        .withColumn("level", F.ceil(F.log2("radius")).cast("int"))
     )
     for axis in _AXES:
         first, last = (_cell_index(F.col(axis) + side * F.col("radius")) for side in (-1, 1))

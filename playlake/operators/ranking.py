@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import ColumnOrName
+from playlake.functions.keys import task_and_row
 from playlake.scratch import materialize
 
 COPIES_PER_BLOCK = 100_000
 
-# monotonically_increasing_id() holds the task in its upper bits and the row in these lower ones.
-_ROW_BITS = 33
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by `order`, nulls lowest; the other columns break ties.
@@ -49,11 +47,10 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     Every task numbers its own rows, and the stored result is then shifted by the sizes of the
     tasks before. Only those sizes, one row per task, are brought together and broadcast.
     """
-    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    stored = stored.withColumn("_task", F.shiftright("_id", _ROW_BITS))
+    stored = materialize(rows.withColumns(task_and_row()))
     rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
     offsets = stored.groupBy("_task").count().select("_task", rows_before.alias("_offset"))
-    number = F.col("_offset") + F.col("_id").bitwiseAND(2**_ROW_BITS - 1) + 1
+    number = F.col("_offset") + F.col("_row") + 1
     return stored.join(F.broadcast(offsets), "_task").select(*rows.columns, number.alias(name))
 
 

@@ -49,7 +49,7 @@ class Running:
 
 
 def sum_so_far(value: ColumnOrName, strict: bool = False) -> Running:
-    """The sum up to each position, 0 if there is nothing. `strict` leaves the position itself out."""
+    """The sum up to each position, 0 if there is nothing. `strict` leaves that position out."""
     return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), strict=strict)
 
 
@@ -68,10 +68,10 @@ def accumulate(
 ) -> DataFrame:
     """Add one column per running measure. Rows at the same position get the same values.
 
-    Strict measures need a position of whole numbers.
+    The rows are read twice, so pass a stored table. Strict measures need whole-number positions.
     """
     chunk_key = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", F.floor(F.col(position) / span)).repartition(*chunk_key)
+    chunked = rows.withColumn("_chunk", F.floor(F.col(position) / span))
     totals, from_other_chunks, from_own_chunk, results = [], [], [], []
     for name, measure in measures.items():
         direction = F.desc if measure.looks_ahead else F.asc

@@ -27,7 +27,7 @@ def similar_sets(
     """Return pairs `owner_a` < `owner_b` with their `shared` elements and `jaccard` similarity.
 
     Every returned pair reaches `min_jaccard`. A pair right at that threshold is missed with a
-    chance of `miss_rate`, and more similar pairs far less often. Sets below `min_size` are left out.
+    chance of `miss_rate`, and more similar pairs far less often. Sets need `min_size` elements.
     """
     elements = rows.select(F.col(owner).alias("owner"), F.col(element).alias("element")).distinct()
     # With an owner's rows side by side, signatures shrink to one row per band before the shuffle.
@@ -83,11 +83,11 @@ def _candidate_pairs(elements: DataFrame, bands: int, min_jaccard: float) -> Dat
 
 def _measure(candidates: DataFrame, elements: DataFrame) -> DataFrame:
     sought = fanout_join(candidates, elements.toDF("a", "element"), ["a"])
-    shared = F.count("*")
     return (
         sought.join(elements.toDF("b", "element"), ["b", "element"])
         .groupBy("a", "b", "size_a", "size_b")
-        .agg(shared.alias("shared"), (shared / (F.expr("size_a + size_b") - shared)).alias("jaccard"))
+        .agg(F.count("*").alias("shared"))
+        .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
         .drop("size_a", "size_b")
     )
 

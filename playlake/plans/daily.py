@@ -1,11 +1,15 @@
-"""The two jobs that keep a lake current between full loads. Either can be repeated after a stop."""
+"""Keeping a lake current between full loads, from each day's log files and catalog deliveries."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playlake.functions.calendar import epoch_ms, time_parts
 from playlake.plans import incremental, upserts
-from playlake.scratch import materialize
+from playlake.scratch import materialize, temporary_steps
 from playlake.session import run_together
-from playlake.sources.parquet import Table
+from playlake.sources import inputs
 from playlake.sources.snapshots import SnapshotTable
 
 
@@ -14,27 +18,56 @@ class DailyTables:
 
     def __init__(self, spark: SparkSession, lake: str):
         self.spark = spark
-        self.songplays = Table(spark, lake, incremental.GROWING_SONGPLAYS)
+        self.songplays = SnapshotTable(spark, lake, incremental.GROWING_SONGPLAYS)
         self.waiting_plays = SnapshotTable(spark, lake, incremental.WAITING_PLAYS)
         self.users = SnapshotTable(spark, lake, upserts.CURRENT_USERS)
         self.songs = SnapshotTable(spark, lake, upserts.CURRENT_SONGS)
 
-    def add_log(self, new_log: DataFrame, catalog: DataFrame) -> None:
-        """Append the new plays, hold back those of unknown titles, and update their users."""
-        records = materialize(incremental.match_records(catalog))
-        run_together(
-            self.spark,
-            lambda: incremental.load_new_files(self.songplays, new_log, records),
-            lambda: incremental.hold_unmatched(self.waiting_plays, new_log, catalog),
-            lambda: upserts.merge_users(self.users, new_log),
+    def update(self, new_log: DataFrame, catalog: DataFrame, updates: DataFrame) -> None:
+        """Take in new log rows, given the first catalog and all its `updates` so far.
+
+        A play of a title that neither has waits for a later run. After a stop, repeat the call.
+        """
+        with temporary_steps(self.spark):
+            records = materialize(incremental.match_records(catalog))
+            run_together(
+                self.spark,
+                lambda: incremental.load_new_files(self.songplays, new_log, records),
+                lambda: incremental.hold_unmatched(self.waiting_plays, new_log, catalog),
+                lambda: upserts.merge_users(self.users, new_log),
+                lambda: self._update_songs(catalog, updates),
+            )
+        incremental.backfill(self.songplays, self.waiting_plays, updates)
+
+    def update_from(self, data_dir: str, first_day: date | None, last_day: date | None) -> None:
+        """Run `update` on what reached a data folder in these days; None leaves that end open."""
+        log = inputs.listen_log(self.spark, data_dir)
+        updates = inputs.catalog_updates(self.spark, data_dir)
+        if first_day:
+            log = log.where(F.col("file_date") >= first_day)
+        if last_day:
+            log = log.where(F.col("file_date") <= last_day)
+            midnight = F.timestamp_millis(F.lit(epoch_ms(last_day + timedelta(days=1))))
+            updates = updates.where(F.col("delivered_at") < midnight)
+        self.update(log, inputs.song_catalog(self.spark, data_dir), updates)
+
+    def monthly_balance(self) -> DataFrame:
+        """Count per month the fact rows by how they were matched, and the plays that still wait."""
+        stored = self.songplays.read().withColumn("is_recovered", F.isnotnull("matched_at"))
+        waiting = self.waiting_plays.read().withColumns(time_parts("ts"))
+        is_recovered = F.col("is_recovered")
+        return (
+            stored.select("year", "month", is_recovered)
+            .union(waiting.select("year", "month", F.lit(None)))
+            .groupBy("year", "month")
+            .agg(
+                F.count_if(~is_recovered).alias("matched_rows"),
+                F.count_if(is_recovered).alias("recovered_rows"),
+                F.count_if(is_recovered.isNull()).alias("waiting_plays"),
+            )
         )
 
-    def add_catalog_updates(self, updates: DataFrame, catalog: DataFrame) -> None:
-        """Update the songs, which start as `catalog`, and release the plays that waited for them."""
-        if not self.songs.version():
+    def _update_songs(self, catalog: DataFrame, updates: DataFrame) -> None:
+        if not self.songs.exists():
             upserts.start_songs(self.songs, catalog)
-        run_together(
-            self.spark,
-            lambda: upserts.merge_songs(self.songs, updates),
-            lambda: incremental.backfill(self.songplays, self.waiting_plays, updates),
-        )
+        upserts.merge_songs(self.songs, updates)

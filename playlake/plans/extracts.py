@@ -23,7 +23,7 @@ def is_sampled(one_in: int) -> Column:
 
 
 def extract_users(log: DataFrame, catalog: DataFrame, folder: str, one_in: int = 10) -> DataFrame:
-    """Write all log rows of one in `one_in` users, and the catalog records of the titles they played.
+    """Write all log rows of one in `one_in` users, and the records of the titles they played.
 
     Returns every user, drawn or not, with their log rows and their plays of known titles, to show
     how well the extract stands for the whole.

@@ -61,7 +61,7 @@ def level_periods(log: DataFrame) -> DataFrame:
 
 
 def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """Label each delivery `insert`, `update` or `none` by comparing it with the song's last state."""
+    """Label each delivery `insert`, `update` or `none`, against the song's state before it."""
     start = one_row_per_song(catalog).withColumn("at", F.lit(_BEFORE_ANY_DELIVERY))
     delivered = updates.where(F.col("song_id").isNotNull()).select(
         *SONGS.schema.names, F.unix_micros("delivered_at").alias("at"), "file_path"

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import time_parts
-from playlake.functions.keys import FINGERPRINT, fingerprint
+from playlake.functions.keys import FINGERPRINT, fingerprint, task_and_row
 from playlake.operators.joins import lookup_join
-from playlake.operators.ranking import number_copies, number_rows
+from playlake.operators.ranking import number_copies
 from playlake.plans.events import PLAY_KEY, play_rows
 from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import BIGINT, DATE, LOG_EVENT, STRING, TIMESTAMP, fields
+from playlake.scratch import materialize, temporary_steps
 from playlake.sources.filesystem import join_path
 from playlake.sources.parquet import Table, TableSpec, no_rows
 from playlake.sources.snapshots import Ledger, SnapshotTable
@@ -37,16 +38,21 @@ GROWING_SONGPLAYS = replace(
 WAITING_PLAYS = TableSpec(
     "waiting_plays", fields(*(LOG_EVENT[name] for name in PLAY_KEY), first_file_date=DATE)
 )
+MATCH_RECORDS = TableSpec(
+    "match_records", fields(title=STRING, song_id=STRING, artist_id=STRING, copy=BIGINT)
+)
+
+Fact = Table | SnapshotTable
 
 
 def match_records(catalog: DataFrame) -> DataFrame:
-    """Prepare the catalog for matching. Repeated records are numbered, as each makes a fact row."""
+    """Prepare the catalog for matching. Copies are numbered, as each of them makes a fact row."""
     records = catalog.where(F.col("title").isNotNull()).select("title", "song_id", "artist_id")
     return number_copies(records, "copy")
 
 
-def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
-    """Add the plays of newly arrived log rows to the fact. `records` come from `match_records`."""
+def load_new_files(fact: Fact, new_log: DataFrame, records: DataFrame) -> None:
+    """Add the plays of new log rows to the fact. `records` come from `match_records`."""
     logged = _logged_plays(new_log)
     append_matches(fact, match_titles(_first_deliveries(logged), records, logged), logged)
 
@@ -59,7 +65,7 @@ def hold_unmatched(waiting: SnapshotTable, new_log: DataFrame, catalog: DataFram
     waiting.publish(_first_deliveries(waiting.read().unionByName(unmatched)))
 
 
-def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
+def backfill(fact: Fact, waiting: SnapshotTable, updates: DataFrame) -> None:
     """Move the waiting plays whose title has now been delivered into the fact.
 
     They leave the waiting table last, so a stop in between is made good by the next run.
@@ -73,10 +79,10 @@ def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
     waiting.publish(lookup_join(played, titles, ["song"], "anti"))
 
 
-def append_matches(fact: Table, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
+def append_matches(fact: Fact, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
     """Append the pairs of play and numbered record that the fact lacks, under unused ids.
 
-    They are looked for only in the months of the `ts` in `maybe_stored`; None means that all are new.
+    They are sought only in the months of the `ts` in `maybe_stored`; None means that all are new.
     """
     key = fingerprint([*PLAY_KEY, "song_id", "artist_id", "copy"])
     rows = (
@@ -88,19 +94,23 @@ def append_matches(fact: Table, matches: DataFrame, maybe_stored: DataFrame | No
     )
     if maybe_stored is not None and fact.exists():
         rows = rows.join(_in_months_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
-    rows = number_rows(rows, "number")
-    new_rows = rows.count()
-    if not new_rows:
+    with temporary_steps(fact.spark):
+        _append_with_ids(fact, materialize(rows.withColumns(task_and_row())))
+
+
+def _append_with_ids(fact: Fact, rows: DataFrame) -> None:
+    tasks, most_rows = rows.agg(F.max("_task") + 1, F.max("_row") + 1).first()
+    if not tasks:
         return
     # The ids are taken before the write, so those of a run that stops are never given out again.
     used_ids = Ledger(fact.spark, join_path(fact.path, "_used_ids"))
-    last_id = used_ids.last()
-    used_ids.record(last_id + new_rows)
-    fact.append(rows.withColumn("songplay_id", F.col("number") + last_id))
+    first_id = used_ids.last()
+    used_ids.record(first_id + tasks * most_rows)
+    fact.append(rows.withColumn("songplay_id", first_id + F.col("_row") * tasks + F.col("_task")))
 
 
 def _in_months_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    """Prune the fact to the partitions of the plays; one number per month is collected for that."""
+    """Prune the fact to the partitions of the plays, by collecting one number per month."""
     month = F.zeroifnull(F.col("year") * 100 + F.col("month"))
     months = plays.withColumns(time_parts("ts")).select(month).distinct().collect()
     return stored.where(month.isin([row[0] for row in months]))

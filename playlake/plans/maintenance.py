@@ -41,7 +41,7 @@ def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFr
     """
     pieces = F.least("files_before", F.ceil(F.col("bytes") / file_bytes))
     before = materialize(_count_files(table, "files_before").withColumn("pieces", pieces))
-    tasks = before.agg(F.sum("pieces")).first()[0] or 1
+    tasks = before.agg(F.sum("pieces")).first()[0]
 
     def merge_files(rows: DataFrame) -> DataFrame:
         placed = rows.withColumns(
@@ -50,13 +50,12 @@ def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFr
         sized = lookup_join(placed, before, ["partition"])
         return sized.repartition(tasks, "partition", hash_bucket(["file"], F.col("pieces")))
 
-    table.publish(table.read(), replace(table.spec, layout=merge_files))
+    if tasks:
+        table.publish(table.read(), replace(table.spec, layout=merge_files))
     after = _count_files(table, "files_after")
     return before.join(after, "partition").select("partition", "files_before", "files_after")
 
 
 def _count_files(table: SnapshotTable, name: str) -> DataFrame:
-    first_rows = table.read().where(F.col("_metadata.row_index") == 0)
-    return first_rows.groupBy(F.struct(*table.spec.partition_by).alias("partition")).agg(
-        F.count("*").alias(name), F.sum("_metadata.file_size").alias("bytes")
-    )
+    partitions = table.files().groupBy(F.struct(*table.spec.partition_by).alias("partition"))
+    return partitions.agg(F.count("*").alias(name), F.sum("file_size").alias("bytes"))

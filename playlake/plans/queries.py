@@ -4,13 +4,14 @@ Each writes to a new lake in the shared folder and returns what it stored. To wr
 your own, call the functions that these call.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.plans import extracts, history, incremental, loads, maintenance, star, upserts
+from playlake.plans.daily import DailyTables
 from playlake.scratch import materialize, new_folder
 from playlake.sources.inputs import catalog_updates, listen_log, song_catalog
 from playlake.sources.parquet import Table, TableSpec
@@ -22,6 +23,8 @@ SECOND_RUN = date(2018, 12, 1)
 THIRD_RUN = date(2019, 1, 1)
 # The day on which November was first loaded, while some of its rows were still on their way.
 FIRST_NOVEMBER_LOAD = date(2018, 12, 3)
+# The day on which the second update of a lake takes over, in the midst of the catalog deliveries.
+SECOND_UPDATE = date(2019, 1, 16)
 
 
 def star_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,11 @@ def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_songplays(spark, data_dir).read()
 
 
+def songplays_artist_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return a fact that matches on title and artist, so namesakes get no plays."""
+    return _stored_songplays(spark, data_dir, match_artist=True).read()
+
+
 def songs_of_one_year(spark: SparkSession, data_dir: str, year: int = 1994) -> DataFrame:
     """Store the songs dimension and read only the files of one release year."""
     return _stored_songs(spark, data_dir).read(year=year).drop(*star.SONGS.partition_by)
@@ -141,6 +149,14 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a lake twice; return each month's matched, recovered and still waiting plays."""
+    tables = DailyTables(spark, _new_lake(spark))
+    tables.update_from(data_dir, None, SECOND_UPDATE - timedelta(days=1))
+    tables.update_from(data_dir, SECOND_UPDATE, None)
+    return tables.monthly_balance()
+
+
 def time_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the time table in early December, reload November later, and count rows per day."""
     log = listen_log(spark, data_dir)
@@ -226,17 +242,16 @@ def _stored_time(spark: SparkSession, data_dir: str) -> Table:
     return _store(star.TIME, star.time_rows(listen_log(spark, data_dir)))
 
 
-def _stored_songplays(spark: SparkSession, data_dir: str) -> Table:
+def _stored_songplays(spark: SparkSession, data_dir: str, match_artist: bool = False) -> Table:
     log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
-    return _store(star.SONGPLAYS, star.songplay_rows(log, catalog))
+    return _store(star.SONGPLAYS, star.songplay_rows(log, catalog, match_artist))
 
 
 def _size_and_keys(table: Table) -> DataFrame:
-    key = table.spec.schema.names[0]
     return table.read().agg(
         F.lit(table.spec.name).alias("table_name"),
         F.count("*").alias("row_count"),
-        F.count_distinct(key).alias("distinct_keys"),
+        F.count_distinct(table.spec.key).alias("distinct_keys"),
     )
 
 

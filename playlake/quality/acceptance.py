@@ -47,7 +47,7 @@ def standard_expectations(log: DataFrame, catalog: DataFrame) -> list[Expectatio
         ),
         Expectation(
             "artists_per_location",
-            "SELECT location, count(DISTINCT artist_id) AS artists FROM {artists} GROUP BY location",
+            "SELECT location, count(DISTINCT artist_id) AS artists FROM {artists} GROUP BY 1",
             catalog.groupBy(F.col("artist_location").alias("location")).agg(
                 F.count_distinct("artist_id").alias("artists")
             ),

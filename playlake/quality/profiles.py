@@ -8,7 +8,7 @@ from playlake.functions.text import filled
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
-    """Count each column's nulls, empty texts and distinct values, and its most frequent value's rows.
+    """Count each column's nulls, empty texts, distinct values and rows of its commonest value.
 
     All counts are exact. The table is scanned once and its values are counted before the shuffle.
     """

@@ -79,6 +79,16 @@ def star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tables.check_schemas(_stored_star(spark, data_dir).tables)
 
 
+def star_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star, and count the fact rows that a join to each dimension loses or multiplies."""
+    return stored_tables.check_references(_stored_star(spark, data_dir))
+
+
+def star_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star, and count each table's folders, files, small files and bytes."""
+    return stored_tables.storage_report(_stored_star(spark, data_dir).tables)
+
+
 def analyst_results_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star, run the analysts' queries on it, and compare with the expected results."""
     log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)

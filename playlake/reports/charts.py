@@ -77,7 +77,7 @@ def monthly_artist_shares(log: DataFrame) -> DataFrame:
 
 
 def decade_demand(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Compare the songs on offer with their fact rows per decade; unknown years form a null decade."""
+    """Compare the songs on offer with their fact rows per decade, null for unknown years."""
     measures = plays_by_level()
     played = per_play(log, F.col("song").alias("title"), "level").groupBy("title")
     played = played.agg(*(count.alias(name) for name, count in measures.items()))
@@ -98,7 +98,7 @@ def decade_demand(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def long_tail(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rank every song by fact rows, with the share of all listening that it and those above carry."""
+    """Rank every song by fact rows, with the share of listening that it and those above carry."""
     played = per_play(log, F.col("song").alias("title")).groupBy("title").count()
     records = catalog.where(F.col("song_id").isNotNull()).select("title", "song_id")
     songs = (

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.calendar import during
 from playlake.plans import star
-from playlake.reports import audience, charts, sessions, sketches, star_counts, subscriptions, traffic
+from playlake.reports import (
+    audience,
+    charts,
+    sessions,
+    sketches,
+    star_counts,
+    subscriptions,
+    traffic,
+)
 from playlake.scratch import new_folder
 from playlake.sources.inputs import listen_log, song_catalog
 from playlake.sources.parquet import Table

@@ -13,6 +13,7 @@ from playlake.plans.events import (
     per_play,
     session_rows,
 )
+from playlake.scratch import materialize
 
 
 def summarize_sessions(log: DataFrame) -> DataFrame:
@@ -36,13 +37,13 @@ def summarize_sessions(log: DataFrame) -> DataFrame:
 def shared_accounts(log: DataFrame) -> DataFrame:
     """List the users whose sessions overlap in time.
 
-    Instead of comparing sessions, it sweeps over their starts and ends and tracks how many are open.
+    Instead of comparing sessions, it sweeps over their starts and ends and counts the open ones.
     """
     rows = session_rows(log)
     spans = rows.groupBy(*SESSION_KEY).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
     # Starts take the even steps and ends the odd ones, so sessions that only touch still overlap.
     step = F.explode(F.array(2 * F.col("start"), 2 * F.col("end") + 1))
-    steps = (
+    steps = materialize(
         spans.select("user_id", step.alias("step"))
         .groupBy("user_id", "step")
         .agg(F.sum(F.when(F.col("step") % 2 == 0, 1).otherwise(-1)).alias("change"))
@@ -69,15 +70,16 @@ def shared_accounts(log: DataFrame) -> DataFrame:
 
 def skip_rates(log: DataFrame) -> DataFrame:
     """Count how often the session's next song starts before half of a song has played."""
-    played = per_play(
-        session_rows(log), *SESSION_KEY, "ts", "song", "artist", length=F.max("length")
+    played = materialize(
+        per_play(session_rows(log), *SESSION_KEY, "ts", "song", "artist", length=F.max("length"))
     )
     followed = accumulate(played, SESSION_KEY, "ts", HOUR_MS, next_ts=min_ahead("ts", strict=True))
     gap_seconds = (F.col("next_ts") - F.col("ts")) / SECOND_MS
-    judged, skipped = F.count("*"), F.count_if(gap_seconds < F.col("length") / 2)
+    is_skipped = gap_seconds < F.col("length") / 2
     return (
         followed.dropna(subset=["next_ts", "song", "artist"])
         .where(F.col("length") > 0)
         .groupBy("song", "artist")
-        .agg(judged.alias("judged"), skipped.alias("skipped"), (skipped / judged).alias("skip_rate"))
+        .agg(F.count("*").alias("judged"), F.count_if(is_skipped).alias("skipped"))
+        .withColumn("skip_rate", F.col("skipped") / F.col("judged"))
     )

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer costs a large shuffle."""
+"""Estimates from summaries of bounded size, where the exact answer costs a large shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -40,7 +40,7 @@ def monthly_listener_sketches(log: DataFrame) -> DataFrame:
 
 
 def listener_estimates(sketches: DataFrame) -> DataFrame:
-    """Estimate each artist's listeners per month and, by merging the sketches, over `all` months."""
+    """Estimate each artist's listeners per month and, by merging sketches, over `all` months."""
     period = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     return (
         sketches.withColumn("period", period)

@@ -45,12 +45,12 @@ def user_cross_table(users: DataFrame) -> DataFrame:
 
 
 def play_counts(songplays: DataFrame, *keys: str) -> DataFrame:
-    """Count a stored fact by `keys`. Before it is stored, `star.count_songplays` is the cheaper way."""
+    """Count a stored fact by `keys`. Before it is stored, `star.count_songplays` is cheaper."""
     return songplays.groupBy(*keys).agg(F.count("*").alias("plays"))
 
 
 def most_played(song_plays: DataFrame, size: int = 10) -> DataFrame:
-    """Keep the songs with the most `plays`. Each task offers only its own best, so none is sorted."""
+    """Keep the songs with the most `plays`. Each task offers only its own best."""
     return song_plays.orderBy(F.desc("plays"), F.asc_nulls_last("song_id")).limit(size)
 
 

@@ -13,13 +13,14 @@ from playlake.plans.events import (
     UPGRADE_VIEW,
     is_play,
     per_play,
+    play_rows,
     user_rows,
 )
 from playlake.scratch import materialize
 
 
 def funnel_by_gender(log: DataFrame) -> DataFrame:
-    """Count who plays for free, later views the upgrade page, later orders, and later plays paid."""
+    """Count who plays for free, then views the upgrade page, then orders, and then plays paid."""
     rows = user_rows(log)
 
     def play_time(level: str) -> Column:
@@ -55,8 +56,9 @@ def funnel_by_gender(log: DataFrame) -> DataFrame:
 def _next_step(rows: DataFrame, page: str, reached: DataFrame, name: str) -> DataFrame:
     """Given each user's time of reaching a step, find their first later visit to `page`."""
     visits = rows.where(F.col("page") == page).select("user_id", "ts")
+    reached = reached.toDF("user_id", "since")
     return materialize(
-        lookup_join(visits.distinct(), reached.toDF("user_id", "since"), ["user_id"], "inner", visits)
+        lookup_join(visits.distinct(), reached, ["user_id"], key_source=visits)
         .where(F.col("ts") > F.col("since"))
         .groupBy("user_id")
         .agg(F.min("ts").alias(name))
@@ -72,8 +74,9 @@ def daily_subscribers(log: DataFrame) -> DataFrame:
     ends_paid = F.max(F.when(F.col("level") == PAID, F.col("ts"))).eqNullSafe(F.max("ts"))
     user_days = rows.groupBy("user_id", utc_day("ts").alias("day")).agg(ends_paid.alias("paid"))
     paid, was_paid = F.col("paid"), F.col("was_paid")
+    by_user = Window.partitionBy("user_id").orderBy("day")
     changes = (
-        user_days.withColumn("was_paid", F.lag(paid).over(Window.partitionBy("user_id").orderBy("day")))
+        user_days.withColumn("was_paid", F.lag(paid).over(by_user))
         .groupBy("day")
         .agg(
             F.count_if(was_paid.isNull() & ~paid).alias("new_free"),
@@ -108,11 +111,14 @@ def listening_before_upgrades(log: DataFrame, days: int = 7) -> DataFrame:
     orders = rows.where(F.col("page") == UPGRADE_ORDER)
     orders = materialize(orders.select("user_id", F.col("ts").alias("ordered")).distinct())
     markers = orders.withColumn("ts", F.explode(F.array(period_start, "ordered")))
-    played = per_play(rows, "user_id", "ts", "song", "artist")
-    played = lookup_join(played, orders.select("user_id").distinct(), ["user_id"], "semi", rows)
+    period_days = F.explode(F.sequence(utc_day(period_start), utc_day("ordered"))).alias("day")
+    watched = materialize(orders.select("user_id", period_days).distinct())
+    logged = play_rows(rows).withColumn("day", utc_day("ts"))
+    played = per_play(logged, "user_id", "day", "ts", "song", "artist")
+    played = lookup_join(played, watched, watched.columns, "semi", logged).drop("day")
     is_song = F.col("ordered").isNull()
     marked = accumulate(
-        played.unionByName(markers, allowMissingColumns=True),
+        materialize(played.unionByName(markers, allowMissingColumns=True)),
         ["user_id"],
         "ts",
         HOUR_MS,

@@ -1,17 +1,24 @@
 """Working folders on storage that every executor shares and that outlives any of them.
 
-The library never cleans this storage; give the folder a retention rule.
+Jobs that store their results free their steps when they end. A function that returns a lazy
+DataFrame cannot know when it was last read, so call it within `temporary_steps`, or give the shared
+folder a retention rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.sources.filesystem import join_path
+from playlake.sources.filesystem import join_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -37,6 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     also lets later steps prune columns and lets Spark choose joins by the real size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = join_path(_steps_folder.get() or shared_folder(spark), f"step-{uuid.uuid4().hex}")
     rows.write.parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Give `materialize` a new folder for the length of a block, and remove that folder after."""
+    folder = new_folder(spark, "steps")
+    token = _steps_folder.set(folder)
+    try:
+        yield
+    finally:
+        _steps_folder.reset(token)
+        system, location = locate(spark, folder)
+        system.delete(location, True)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +11,13 @@ def join_path(root: str, *parts: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether any file or folder matches a path or glob."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return bool(system.globStatus(location))
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """Count the folders from the root of the file system down to `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).depth()
 
 
@@ -28,7 +29,7 @@ def folders_between(spark: SparkSession, root: str, file: str) -> list[str]:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder; a missing folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -36,10 +37,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system and path objects of a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.schemas import BIGINT, STRING, fields
 from playlake.sources.filesystem import exists, join_path
 from playlake.sources.layouts import Layout
 
@@ -32,6 +33,11 @@ class TableSpec:
     row_id: str | None = None
     compression: str = "gzip"
 
+    @property
+    def key(self) -> str:
+        """The column by which other tables refer to a row, which is always the first."""
+        return self.schema.names[0]
+
 
 class Table:
     """A table in a lake folder. It allows one writer at a time."""
@@ -64,6 +70,15 @@ class Table:
         dropped = () if with_partitions else self.spec.partition_by
         return self._scan(join_path(self.path, glob)).drop(*dropped)
 
+    def files(self) -> DataFrame:
+        """List the files with rows: partition columns, `file_path`, `file_size` and `count`."""
+        if not self.exists():
+            partitions = (self.spec.schema[name] for name in self.spec.partition_by)
+            listed = fields(*partitions, file_path=STRING, file_size=BIGINT, count=BIGINT)
+            return no_rows(self.spark, listed)
+        file = ["_metadata.file_path", "_metadata.file_size"]
+        return self.read().groupBy(*self.spec.partition_by, *file).count()
+
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table, along with anything that a stopped write left in it."""
         rows = self._arrange(rows)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources.filesystem import child_names, create_marker, join_path
-from playlake.sources.parquet import Table, TableSpec, no_rows
+from playlake.sources.parquet import Table, TableSpec
 
 
 class Ledger:
@@ -45,12 +45,17 @@ class SnapshotTable:
         """Return the latest version. They count from 1, and version 0 has no rows."""
         return self._versions.last()
 
+    def exists(self) -> bool:
+        """Tell whether any version was published."""
+        return self.version() > 0
+
     def read(self, version: int | None = None) -> DataFrame:
         """Read the latest version, or the one that `version()` has just returned."""
-        version = self.version() if version is None else version
-        if not version:
-            return no_rows(self.spark, self.spec.schema)
-        return self._slot(version, self.spec).read()
+        return self._slot(self.version() if version is None else version, self.spec).read()
+
+    def files(self) -> DataFrame:
+        """List the files of the latest version, as `Table.files` does."""
+        return self._slot(self.version(), self.spec).files()
 
     def publish(self, rows: DataFrame, spec: TableSpec | None = None) -> "SnapshotTable":
         """Make `rows` the next version. Another `spec` may lay out or subdivide its partitions."""
@@ -59,5 +64,13 @@ class SnapshotTable:
         self._versions.record(version)
         return self
 
+    def append(self, rows: DataFrame) -> "SnapshotTable":
+        """Add the rows to the latest version in new files, as `Table.append` does."""
+        version = self.version()
+        if not version:
+            return self.publish(rows)
+        self._slot(version, self.spec).append(rows)
+        return self
+
     def _slot(self, version: int, spec: TableSpec) -> Table:
         return Table(self.spark, self.path, replace(spec, name=f"slot-{version % self.SLOTS}"))

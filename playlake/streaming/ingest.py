@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.keys import FINGERPRINT, fingerprint
+from playlake.operators.sizing import fits_broadcast
+from playlake.plans import incremental
 from playlake.plans.events import PLAY_KEY, is_play, play_rows
-from playlake.plans.incremental import GROWING_SONGPLAYS, append_matches, match_records
 from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import LOG_EVENT, LOG_RECORD, STRING, fields
 from playlake.scratch import materialize
@@ -81,9 +82,10 @@ class LiveSongplays(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
-        self.fact = Table(spark, folder, GROWING_SONGPLAYS)
+        self.fact = Table(spark, folder, incremental.GROWING_SONGPLAYS)
         self.off_time = Table(spark, folder, OFF_TIME_ROWS)
-        self._records = materialize(match_records(catalog))
+        records = Table(spark, folder, incremental.MATCH_RECORDS)
+        self._records = records.overwrite(incremental.match_records(catalog)).read()
         self._batches_begun = Ledger(spark, join_path(folder, "_batches_begun"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -106,6 +108,7 @@ class LiveSongplays(StreamingJob):
         is_first_try = self._batches_begun.last() <= batch_id
         if is_first_try:
             self._batches_begun.record(batch_id + 1)
-        played = materialize(new_plays)
+        is_read_once = is_first_try and fits_broadcast(self._records)
+        played = new_plays if is_read_once else materialize(new_plays)
         matches = match_titles(played, self._records, played)
-        append_matches(self.fact, matches, None if is_first_try else played)
+        incremental.append_matches(self.fact, matches, None if is_first_try else played)

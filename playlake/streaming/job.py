@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playlake import schemas
 from playlake.functions.calendar import DAY_MS, floor_to
 from playlake.plans.events import delay_days
+from playlake.scratch import temporary_steps
 from playlake.session import session_settings
 from playlake.sources.filesystem import join_path
 from playlake.sources.parquet import Table, TableSpec
@@ -51,7 +52,8 @@ class StreamingJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         # A batch without rows would only expire state, which the next run does anyway.
-        with session_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        no_empty_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with session_settings(self.spark, no_empty_batch):
             queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -73,6 +75,17 @@ def with_event_time(rows: DataFrame, step_ms: int = 1) -> DataFrame:
     return timed.withWatermark("event_time", f"{WATERMARK_MS} milliseconds")
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Pass on each distinct row only in the batch that first holds it, for a `batch_sink`.
+
+    Unlike `dropDuplicates`, this aggregate merges copies before the shuffle, so it stays parallel
+    when one row makes up much of a batch. In a stream, the current time is that of the batch.
+    """
+    batches = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    seen = batches.agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def file_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
     writer = rows.select(*table.spec.schema.names).writeStream.format("parquet")
@@ -82,4 +95,9 @@ def file_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
 
 def batch_sink(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch's new and changed rows to `store`, which must bear getting a batch twice."""
-    return rows.writeStream.outputMode("update").foreachBatch(store)
+
+    def store_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(batch.sparkSession):
+            store(batch, batch_id)
+
+    return rows.writeStream.outputMode("update").foreachBatch(store_and_clean_up)

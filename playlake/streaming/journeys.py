@@ -1,15 +1,7 @@
-"""Live results that link a user's rows over time: listening spells, and views that led to orders.
+"""Live results that link a user's rows over time: listening spells, and views with their orders."""
 
-Spark's session windows and outer stream joins emit a row only once the watermark has passed it,
-days later here, and they hold all rows of a user in one task. These jobs let the stream remove
-copies, and merge each batch with the rows that are still open.
-"""
-
-from abc import abstractmethod
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.calendar import HOUR_MS, MINUTE_MS, floor_to
 from playlake.operators.sequences import accumulate, min_ahead
@@ -17,57 +9,23 @@ from playlake.plans.events import UPGRADE_ORDER, UPGRADE_VIEW, play_rows, user_r
 from playlake.schemas import BIGINT, BOOLEAN, STRING, fields
 from playlake.scratch import materialize
 from playlake.sources.parquet import TableSpec
-from playlake.streaming.job import WATERMARK_MS, StreamingJob, batch_sink, with_event_time
-from playlake.streaming.settling import SettlingTable
+from playlake.streaming.job import with_event_time
+from playlake.streaming.merging import MergingJob
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 ATTRIBUTION_MS = HOUR_MS
 
 
-class _MergingJob(StreamingJob):
-    """Merges the stream's new rows with the open rows of a `SettlingTable`, batch by batch."""
-
-    SPEC: TableSpec
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = SettlingTable(spark, folder, self.SPEC)
-
-    @abstractmethod
-    def relevant(self, log: DataFrame) -> DataFrame:
-        """Select the rows and columns that the job needs, with `ts` and `event_time`."""
-
-    @abstractmethod
-    def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
-        """Return the table rows that the new rows and the open ones make together."""
+class ListeningSpells(MergingJob):
+    """Cuts each user's plays into spells that end after over half an hour without a new song."""
 
-    @abstractmethod
-    def open_until(self) -> Column:
-        """The latest `ts` of a log row that could change a table row or depend on it."""
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        new_rows = self.relevant(with_event_time(user_rows(stream))).distinct()
-        return {self.SPEC.name: batch_sink(new_rows.drop("event_time"), self._store)}
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that is stored already must be computed, for Spark to commit its state.
-        new_rows = materialize(batch)
-        if batch_id < self.table.finished_batches():
-            return
-        watermark = new_rows.agg(F.max("ts") - WATERMARK_MS).scalar()
-        settles = F.coalesce(self.open_until() < watermark, F.lit(False))
-        merged = self.merge(new_rows, self.table.open_rows()).withColumn("settles", settles)
-        merged = materialize(merged)
-        self.table.store(merged.where("settles"), merged.where("NOT settles"))
-
-
-class ListeningSpells(_MergingJob):
-    """Cuts each user's plays into spells that end after more than half an hour without a new song."""
-
-    SPEC = TableSpec("spells", fields(user_id=STRING, first_ts=BIGINT, last_ts=BIGINT, plays=BIGINT))
+    SPEC = TableSpec(
+        "spells", fields(user_id=STRING, first_ts=BIGINT, last_ts=BIGINT, plays=BIGINT)
+    )
+    REACH_MS = MAX_PAUSE_MS
 
     def relevant(self, log: DataFrame) -> DataFrame:
-        return play_rows(log).select("user_id", "ts", "event_time")
+        return with_event_time(user_rows(play_rows(log))).select("user_id", "ts", "event_time")
 
     def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
         # Plays in one half hour always share a spell, which leaves a user 48 pieces a day at most.
@@ -88,8 +46,8 @@ class ListeningSpells(_MergingJob):
             )
         )
 
-    def open_until(self) -> Column:
-        return F.col("last_ts") + MAX_PAUSE_MS
+    def row_time(self) -> Column:
+        return F.col("last_ts")
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -100,7 +58,7 @@ class ListeningSpells(_MergingJob):
         )
 
 
-class UpgradeAttribution(_MergingJob):
+class UpgradeAttribution(MergingJob):
     """Pairs each view of the upgrade page with the user's first order in the hour from then on.
 
     Orders are stored beside the views, because an order can arrive before its view.
@@ -109,21 +67,22 @@ class UpgradeAttribution(_MergingJob):
     SPEC = TableSpec(
         "upgrade_steps", fields(user_id=STRING, ts=BIGINT, is_order=BOOLEAN, order_ts=BIGINT)
     )
+    REACH_MS = ATTRIBUTION_MS
 
     def relevant(self, log: DataFrame) -> DataFrame:
         is_order = (F.col("page") == UPGRADE_ORDER).alias("is_order")
-        steps = log.where(F.col("page").isin(UPGRADE_VIEW, UPGRADE_ORDER))
-        return steps.select("user_id", "ts", is_order, "event_time")
+        steps = user_rows(log).where(F.col("page").isin(UPGRADE_VIEW, UPGRADE_ORDER))
+        return with_event_time(steps).select("user_id", "ts", is_order, "event_time")
 
     def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
-        steps = open_rows.drop("order_ts").unionByName(new_rows)
+        steps = materialize(open_rows.drop("order_ts").unionByName(new_rows.drop("event_time")))
         next_order = min_ahead(F.when(F.col("is_order"), F.col("ts")))
         paired = accumulate(steps, ["user_id"], "ts", HOUR_MS, order_ts=next_order)
-        in_time = F.col("order_ts") <= self.open_until()
+        in_time = F.col("order_ts") <= F.col("ts") + ATTRIBUTION_MS
         return paired.withColumn("order_ts", F.when(in_time, F.col("order_ts")))
 
-    def open_until(self) -> Column:
-        return F.col("ts") + ATTRIBUTION_MS
+    def row_time(self) -> Column:
+        return F.col("ts")
 
     def read(self) -> DataFrame:
         views = self.table.read().where(~F.col("is_order"))

@@ -1,8 +1,8 @@
-"""Live figures that Spark keeps as aggregation state; each batch stores the rows that changed."""
+"""Live figures on users, hours and titles."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,6 +31,7 @@ from playlake.streaming.job import (
     is_on_time,
     with_event_time,
 )
+from playlake.streaming.merging import MergingJob
 
 USER_STATES = TableSpec(
     "user_states",
@@ -43,12 +44,6 @@ USER_STATES = TableSpec(
         downgrades=BIGINT,
     ),
 )
-HOURLY_FIGURES = TableSpec(
-    "hourly_figures",
-    fields(
-        hour_start=TIMESTAMP, level=STRING, events=BIGINT, plays=BIGINT, errors=BIGINT, users=BIGINT
-    ),
-)
 TRENDING_CHART = TableSpec(
     "trending_chart", fields(period_start=TIMESTAMP, position=INT, song=STRING, plays=BIGINT)
 )
@@ -82,47 +77,58 @@ class UserStates(StreamingJob):
                 F.count_if(F.col("page") == DOWNGRADE_ORDER).alias("downgrades"),
             )
         )
-        return {"states": _upsert_sink(states, self.table, ["user_id"])}
+        return {"states": batch_sink(states, self._upsert)}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
+        """Replace stored rows by their new totals. Doing that twice for a batch changes nothing."""
+        stored = self.table.read().withColumn("is_new", F.lit(False))
+        both = changed.withColumn("is_new", F.lit(True)).unionByName(stored)
+        self.table.publish(greatest_per_key(both, ["user_id"], ["is_new"]))
 
-class HourlyActivity(StreamingJob):
+
+class HourlyActivity(MergingJob):
     """Counts events, plays, errors and exact distinct users per hour and level.
 
-    An hour's users are never gathered into a set: each is a key of the deduplication state, and is
+    An hour's users are never gathered into a set: each is a key of the stream's state, and is
     counted when it first appears. Rows that are not on time go to `off_time`.
     """
 
+    COUNTS = ("events", "plays", "errors", "users")
+    SPEC = TableSpec(
+        "hourly_figures",
+        fields(hour_start=TIMESTAMP, level=STRING, **dict.fromkeys(COUNTS, BIGINT)),
+    )
+    REACH_MS = HOUR_MS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = SnapshotTable(spark, folder, HOURLY_FIGURES)
         self.off_time = Table(spark, folder, OFF_TIME_ROWS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        group = ["event_time", "level"]
-        # Each row stands for up to two things that are counted once: its event and its user.
-        user = F.when(filled("user_id"), F.struct(*fingerprint(["user_id"])))
-        things = F.posexplode(F.array_compact(F.array(F.struct(*fingerprint(EVENT_KEY)), user)))
-        is_event = F.col("kind") == 0
-        figures = (
-            with_event_time(stream, HOUR_MS)
-            .select(*group, "page", "status", things.alias("kind", "thing"))
-            .dropDuplicates([*group, "kind", "thing"])
-            .groupBy(*group)
-            .agg(
-                F.count_if(is_event).alias("events"),
-                F.count_if(is_event & is_play()).alias("plays"),
-                F.count_if(is_event & is_error()).alias("errors"),
-                F.count_if(~is_event).alias("users"),
-            )
-            .withColumnRenamed("event_time", "hour_start")
-        )
-        return {
-            "figures": _upsert_sink(figures, self.table, ["hour_start", "level"]),
-            "off_time": file_sink(stream.where(~is_on_time()), self.off_time),
-        }
+        off_time = file_sink(stream.where(~is_on_time()), self.off_time)
+        return {**super().writers(stream), "off_time": off_time}
+
+    def relevant(self, log: DataFrame) -> DataFrame:
+        def thing(key: Sequence[str], **counts_as: Column) -> Column:
+            flags = (counts_as.get(name, F.lit(False)).alias(name) for name in self.COUNTS)
+            return F.struct(*fingerprint(key), *flags)
+
+        # Each row stands for two things that are counted once: its event and its user.
+        event = thing(EVENT_KEY, events=F.lit(True), plays=is_play(), errors=is_error())
+        user = thing(["user_id"], users=filled("user_id"))
+        things = log.select("ts", "file_date", "level", F.inline(F.array(event, user)))
+        return with_event_time(things, HOUR_MS).drop("ts", "file_date")
+
+    def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
+        added = new_rows.groupBy("event_time", "level").agg(*map(F.count_if, self.COUNTS))
+        sums = (F.sum(name).alias(name) for name in self.COUNTS)
+        return open_rows.union(added).groupBy("hour_start", "level").agg(*sums)
+
+    def row_time(self) -> Column:
+        return F.unix_millis("hour_start")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -146,8 +152,8 @@ class TrendingSongs(StreamingJob):
             .select("event_time", "song", *fingerprint(PLAY_KEY))
             .dropDuplicates(["event_time", *FINGERPRINT])
             .groupBy(F.window("event_time", "24 hours", "6 hours"), "song")
-            .count()
-            .select(F.col("window.start").alias("period_start"), "song", F.col("count").alias("plays"))
+            .agg(F.count("*").alias("plays"))
+            .select(F.col("window.start").alias("period_start"), "song", "plays")
         )
         return {"chart": batch_sink(counts, self._rank)}
 
@@ -159,15 +165,3 @@ class TrendingSongs(StreamingJob):
         counts = contenders.groupBy("period_start", "song").agg(F.max("plays").alias("plays"))
         order = [F.desc("plays"), "song"]
         self.table.publish(top_per_group(counts, ["period_start"], order, self.size))
-
-
-def _upsert_sink(rows: DataFrame, table: SnapshotTable, key: Sequence[str]) -> DataStreamWriter:
-    """Replace stored rows by their new totals. Doing that twice for a batch changes nothing."""
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        both = changed.withColumn("is_new", F.lit(True)).unionByName(
-            table.read().withColumn("is_new", F.lit(False))
-        )
-        table.publish(greatest_per_key(both, key, ["is_new"]))
-
-    return batch_sink(rows, upsert)

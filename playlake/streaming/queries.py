@@ -1,11 +1,12 @@
 """The streaming jobs, fed with the stored log of a data folder.
 
-The log arrives in several deliveries. The job stops after each and resumes from its checkpoint in
+The log arrives in several batches. The job stops after each and resumes from its checkpoint in
 the shared folder, and the query returns its final table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.operators.sizing import use_all_cores
 from playlake.scratch import new_folder
 from playlake.sources.inputs import listen_log, song_catalog
 from playlake.sources.raw import PackedFiles
@@ -13,15 +14,15 @@ from playlake.streaming.ingest import LiveSongplays, LogIngest
 from playlake.streaming.job import StreamingJob
 from playlake.streaming.journeys import ListeningSpells, UpgradeAttribution
 from playlake.streaming.monitors import HourlyActivity, TrendingSongs, UserStates
-from playlake.streaming.replay import by_file, by_file_date, replay
+from playlake.streaming.replay import replay_days, replay_files
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw log files as they arrive; return what became of the lines of each file."""
-    lines = PackedFiles(spark, data_dir).log_text()
-    return replay(LogIngest(spark, _job_folder(spark)), by_file(lines, DELIVERIES))
+    lines = use_all_cores(PackedFiles(spark, data_dir).log_text())
+    return replay_files(LogIngest(spark, _job_folder(spark)), lines, BATCHES)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +61,4 @@ def _job_folder(spark: SparkSession) -> str:
 
 
 def _replay_log(job: StreamingJob, data_dir: str) -> DataFrame:
-    return replay(job, by_file_date(listen_log(job.spark, data_dir), DELIVERIES))
+    return replay_days(job, listen_log(job.spark, data_dir), BATCHES)

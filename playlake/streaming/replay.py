@@ -1,10 +1,13 @@
-"""Feeding stored rows through a streaming job, to fill its tables from history."""
+"""Feeding a stored table through a streaming job, to fill the job's tables from history.
+
+The table is not copied. What streams in is a notice for each part that has arrived, such as a day,
+and every batch reads the rows of its notices from where they lie.
+"""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import hash_bucket
@@ -12,26 +15,27 @@ from playlake.sources.filesystem import join_path
 from playlake.streaming.job import StreamingJob
 
 
-def replay(job: StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
-    """Land each delivery in the job's inbox, let the job resume on it, and return its result."""
-    inbox = join_path(job.folder, "inbox")
-    for delivery in deliveries:
-        delivery.write.parquet(inbox, mode="append")
-        job.catch_up(job.spark.readStream.schema(delivery.schema).parquet(inbox))
-    return job.read()
+def replay_days(job: StreamingJob, log: DataFrame, batches: int) -> DataFrame:
+    """Feed the log in consecutive ranges of `file_date`, and return the job's result."""
+    day = F.unix_date("file_date")
+    first, end = log.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day)) + 1).first()
+    bounds = sorted({first + (end - first) * index // batches for index in range(batches + 1)})
+    return _replay(job, log, day, bounds)
 
 
-def by_file_date(log: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut the log into consecutive, about equally long ranges of `file_date`."""
-    arrived = F.col("file_date")
-    first, last = log.agg(F.min(arrived), F.max(arrived)).first()
-    if first is None:
-        return [log]
-    days = (last - first).days + 1
-    bounds = {first + timedelta(days * index // deliveries) for index in range(deliveries + 1)}
-    return [log.where((arrived >= start) & (arrived < end)) for start, end in pairwise(sorted(bounds))]
+def replay_files(job: StreamingJob, lines: DataFrame, batches: int) -> DataFrame:
+    """Feed the lines of whole files, in no particular order, and return the job's result."""
+    return _replay(job, lines, hash_bucket(["file_path"], batches), range(batches + 1))
 
 
-def by_file(lines: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Deal whole files out to the deliveries, in no particular order."""
-    return [lines.where(hash_bucket(["file_path"], deliveries) == at) for at in range(deliveries)]
+def _replay(job: StreamingJob, rows: DataFrame, part: Column, bounds: Sequence[int]) -> DataFrame:
+    """Announce the parts from each bound up to the next, and let the job resume on them."""
+    spark = job.spark
+    folder = join_path(job.folder, "_notices")
+    for first, end in pairwise(bounds):
+        notices = spark.range(first, end, numPartitions=1).toDF("_part")
+        notices.write.parquet(folder, mode="append")
+        # One number per calendar day or per batch, whatever the size of the table.
+        arrived = F.broadcast(spark.readStream.schema(notices.schema).parquet(folder))
+        job.catch_up(rows.join(arrived, part == F.col("_part")).drop("_part"))
+    return job.read()
