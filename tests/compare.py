@@ -1,11 +1,14 @@
-"""Comparing Spark results with DuckDB's and with plain Python values."""
+"""Looking at results, plans and files, and comparing results with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 INPUT_TABLES = ("listen_log", "song_catalog", "catalog_updates", "log_lines", "song_files")
 
@@ -41,6 +44,24 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """Return the greatest fraction of the rows that one task produces."""
+    tasks = rows.groupBy(F.spark_partition_id()).count()
+    return tasks.agg(F.max("count") / F.sum("count")).first()[0]
+
+
+def data_files(folder: str) -> set[str]:
+    """Return the paths, relative to a folder, of the Parquet files below it."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
+
+
 def _plain(kind: pa.DataType) -> pa.DataType:
     return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind
 

@@ -36,10 +36,17 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def cluster_like(spark: SparkSession) -> SparkSession:
     """A second session, with `CLUSTER_LIKE_SETTINGS`."""
-    session = spark.newSession()
-    for key, value in CLUSTER_LIKE_SETTINGS.items():
-        session.conf.set(key, value)
-    return session
+    return _session_with(spark, CLUSTER_LIKE_SETTINGS)
+
+
+@pytest.fixture(scope="session")
+def many_tasks(spark: SparkSession) -> SparkSession:
+    """Like `cluster_like`, but every shuffle keeps 16 tasks, so their shares can be measured."""
+    unmerged = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return _session_with(spark, {**CLUSTER_LIKE_SETTINGS, **unmerged})
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +65,10 @@ def large_sample_data() -> str:
 def lake(tmp_path: Path) -> str:
     """A folder for the tables of one test."""
     return str(tmp_path / "lake")
+
+
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session

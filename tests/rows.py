@@ -97,6 +97,14 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write text files, each given by its relative path and its lines."""
+    for path, lines in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text("\n".join(lines), encoding="utf-8")
+    return str(folder)
+
+
 # Small pools make ties, repeated keys and near misses common.
 _TITLES = ["Intro", "intro", " Intro", "Intro  Two", "Intro Two", "Café", "Café", "a", "ab"]
 _TITLES += ["～ wave", "\U0001f3b5 wave", 'Say "hi"/bye', "", None]
@@ -118,8 +126,9 @@ def awkward_inputs(seed: int) -> dict[str, list[dict]]:
     log = _with_copies(draw, [_awkward_event(draw) for _ in range(2_500)])
     catalog = [_awkward_record(draw, _TITLES) for _ in range(70)]
     catalog += draw.sample(catalog, 8)
+    any_title = _TITLES + _UNLISTED
     updates = [
-        delivery(f"updates/{at}.json", draw.randint(1, 3), **_awkward_record(draw, _TITLES + _UNLISTED))
+        delivery(f"updates/{at}.json", draw.choice([1, 15, 16]), **_awkward_record(draw, any_title))
         for at in range(60)
     ]
     log_paths = ["log_data/2018/11/a.json", "log_data/2018/12/b.json", "log_data/2019/01/c.json"]

@@ -18,11 +18,13 @@ QUERIES = all_queries()
 OPEN_COLUMNS = {
     "log_load": ["songplay_id"],
     "songplays_fact": ["songplay_id"],
+    "songplays_artist_matched": ["songplay_id"],
     "songplays_of_one_month": ["songplay_id"],
     "songplays_stable_ids": ["songplay_id"],
     "songplays_incremental_load": ["songplay_id"],
     "stream_songplays": ["songplay_id"],
     "time_table_compaction": ["files_before", "files_after"],
+    "star_storage_report": ["files", "small_files", "bytes"],
     "user_sample_extract": ["sampled"],
     "approx_artist_listeners": ["listeners"],
     "upgrade_propensity": ["probability"],
