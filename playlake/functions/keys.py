@@ -34,6 +34,14 @@ def hash_bucket(columns: Sequence[str], buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
+def salt(columns: Sequence[str], buckets: Column | int) -> Column:
+    """Like `hash_bucket`, but copies of a row that lie in different tasks are spread out too.
+
+    Unlike a random number, it does not depend on the order of the rows, so a retry repeats it.
+    """
+    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(buckets)).cast("int")
+
+
 def task_and_row() -> dict[str, Column]:
     """The `_task` that holds a row and its `_row` in it, from 0. Store them before use."""
     row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.keys import hash_bucket
+from playlake.functions.keys import salt
 from playlake.operators.sizing import fits_broadcast, use_all_cores
 
 # The most output rows that one key may give one task; the session setting overrides the default.
@@ -69,10 +69,7 @@ def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None)
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grids: Grids
 ) -> DataFrame:
-    """Join with each hot key cut into a grid of tiles, in exactly one of which two rows meet.
-
-    Salts are hashes of the rows, not random numbers, so a retried task sends each row the same way.
-    """
+    """Join with each hot key cut into a grid of tiles, in exactly one of which two rows meet."""
     if not grids:
         return left.join(right, list(on), how)
     if how != "inner" and any(width > 1 for _, width in grids.values()):
@@ -81,13 +78,13 @@ def salted_join(
     width = _pieces(on, {key: grid[1] for key, grid in grids.items()})
     left_tiles = left.select(
         "*",
-        hash_bucket(left.columns, height).alias("_tile_row"),
+        salt(left.columns, height).alias("_tile_row"),
         F.explode(F.sequence(F.lit(0), width - 1)).alias("_tile_column"),
     )
     right_tiles = right.select(
         "*",
         F.explode(F.sequence(F.lit(0), height - 1)).alias("_tile_row"),
-        hash_bucket(right.columns, width).alias("_tile_column"),
+        salt(right.columns, width).alias("_tile_column"),
     )
     # Spark's size estimate misses the copies, so it must not choose a broadcast by it.
     tile = ["_tile_row", "_tile_column"]

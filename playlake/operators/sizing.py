@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 # A scan gives a task at least 4 MB, so with less than this per core it leaves most cores idle.
 SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 LEAST_BYTES_PER_TASK = 32 * 1024
+# Estimates go by compressed files, whose rows take several times as much in a shuffle.
+INPUT_BYTES_PER_SHUFFLE_TASK = 16 * 1024 * 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,5 +27,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * SMALL_BYTES_PER_CORE else rows
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Size a shuffle that adaptive execution cannot: the session's number, or fewer if enough."""
+    spark = rows.sparkSession
+    by_size = _estimated_bytes(rows) // INPUT_BYTES_PER_SHUFFLE_TASK
+    enough = max(by_size, spark.sparkContext.defaultParallelism)
+    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

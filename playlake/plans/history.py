@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import HOUR_MS
+from playlake.operators.ranking import number_rows
 from playlake.operators.sequences import accumulate, min_ahead, sum_so_far, with_previous
 from playlake.plans.events import user_rows
 from playlake.plans.star import SONGS
@@ -25,9 +26,7 @@ LEVEL_HISTORY = TableSpec(
 )
 
 TRACKED_FIELDS = ("artist_id", "duration", "title", "year")
-
-_BEFORE_ANY_DELIVERY = -(2**62)
-_HOUR_MICROS = 1_000 * HOUR_MS
+DELIVERIES_PER_CHUNK = 10_000
 
 
 def level_periods(log: DataFrame) -> DataFrame:
@@ -62,12 +61,12 @@ def level_periods(log: DataFrame) -> DataFrame:
 
 def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """Label each delivery `insert`, `update` or `none`, against the song's state before it."""
-    start = one_row_per_song(catalog).withColumn("at", F.lit(_BEFORE_ANY_DELIVERY))
-    delivered = updates.where(F.col("song_id").isNotNull()).select(
-        *SONGS.schema.names, F.unix_micros("delivered_at").alias("at"), "file_path"
-    )
-    states = delivered.unionByName(start, allowMissingColumns=True)
-    steps = with_previous(states, ["song_id"], ["at", "file_path"], _HOUR_MICROS)
+    arrival = ["delivered_at", "file_path"]
+    delivered = updates.where(F.col("song_id").isNotNull()).select(*SONGS.schema.names, *arrival)
+    states = delivered.unionByName(one_row_per_song(catalog), allowMissingColumns=True)
+    # Chunks go by number, not by time, as any number of deliveries can share an instant.
+    numbered = number_rows(states.orderBy("song_id", *map(F.asc_nulls_first, arrival)), "number")
+    steps = with_previous(numbered, ["song_id"], ["number"], DELIVERIES_PER_CHUNK)
     previous = F.col("previous")
     differing = (F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in TRACKED_FIELDS)
     changed_fields = F.when(previous.isNotNull(), F.concat_ws(",", *differing))

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.sizing import shuffle_tasks
+
 Layout = Callable[[DataFrame], DataFrame]
 
 
@@ -33,7 +35,6 @@ def in_ranges(*columns: str) -> Layout:
     """
 
     def arrange(rows: DataFrame) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(tasks, *columns)
+        return rows.repartitionByRange(shuffle_tasks(rows), *columns)
 
     return arrange

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.functions.keys import FINGERPRINT, fingerprint
 from playlake.operators.sizing import fits_broadcast
 from playlake.plans import incremental
 from playlake.plans.events import PLAY_KEY, is_play, play_rows
@@ -20,6 +19,7 @@ from playlake.streaming.job import (
     StreamingJob,
     batch_sink,
     file_sink,
+    first_arrivals,
     is_on_time,
     with_event_time,
 )
@@ -89,14 +89,9 @@ class LiveSongplays(StreamingJob):
         self._batches_begun = Ledger(spark, join_path(folder, "_batches_begun"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        new_plays = (
-            with_event_time(play_rows(stream))
-            .select(*PLAY_KEY, "event_time", *fingerprint(PLAY_KEY))
-            .dropDuplicates(["event_time", *FINGERPRINT])
-            .select(*PLAY_KEY)
-        )
+        played = with_event_time(play_rows(stream)).select(*PLAY_KEY, "event_time")
         return {
-            "fact": batch_sink(new_plays, self._append),
+            "fact": batch_sink(first_arrivals(played).drop("event_time"), self._append),
             "off_time": file_sink(stream.where(~is_on_time()), self.off_time),
         }
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlake import schemas
 from playlake.functions.calendar import DAY_MS, floor_to
+from playlake.functions.keys import salt
 from playlake.plans.events import delay_days
 from playlake.scratch import temporary_steps
 from playlake.session import session_settings
@@ -19,6 +20,9 @@ MAX_DELAY_DAYS = 3
 # If files arrive in the order of their dates, no on-time row is this far behind the newest one.
 WATERMARK_MS = (MAX_DELAY_DAYS + 1) * DAY_MS
 
+# The most tasks that share the copies of one row.
+COPY_SALTS = 1_024
+
 OFF_TIME_ROWS = TableSpec("off_time_rows", schemas.LISTEN_LOG)
 
 
@@ -49,11 +53,17 @@ class StreamingJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, then stop."""
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
+        """Process everything that has arrived, then stop.
+
+        The first start fixes the number of state partitions, by default at that of a shuffle.
+        Each costs several files in every batch, however few rows it holds.
+        """
         # A batch without rows would only expire state, which the next run does anyway.
-        no_empty_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with session_settings(self.spark, no_empty_batch):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(self.spark, settings):
             queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -86,6 +96,14 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Like `first_arrivals`, for a stream that is aggregated next; Spark allows one aggregate.
+
+    A salted first step keeps the copies of a row from all meeting in one task.
+    """
+    return rows.withColumn("_salt", salt([], COPY_SALTS)).distinct().drop("_salt").distinct()
+
+
 def file_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
     writer = rows.select(*table.spec.schema.names).writeStream.format("parquet")

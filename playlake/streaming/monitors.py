@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.calendar import HOUR_MS
-from playlake.functions.keys import FINGERPRINT, fingerprint
+from playlake.functions.keys import fingerprint
 from playlake.functions.text import filled
 from playlake.operators.ranking import greatest_per_key, top_per_group
 from playlake.plans.events import (
@@ -27,6 +27,7 @@ from playlake.streaming.job import (
     OFF_TIME_ROWS,
     StreamingJob,
     batch_sink,
+    drop_copies,
     file_sink,
     is_on_time,
     with_event_time,
@@ -63,7 +64,7 @@ class UserStates(StreamingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = user_rows(stream)
         orders = rows.where(F.col("page").isin(UPGRADE_ORDER, DOWNGRADE_ORDER))
-        new_orders = orders.select("user_id", "ts", "page").distinct()
+        new_orders = drop_copies(orders.select("user_id", "ts", "page"))
         dated_level = F.when(F.col("level").isNotNull(), F.struct("ts", "level"))
         states = (
             rows.select("user_id", "ts", "level")
@@ -147,10 +148,9 @@ class TrendingSongs(StreamingJob):
         self.size = size
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        played = with_event_time(play_rows(stream).where(filled("song")))
         counts = (
-            with_event_time(play_rows(stream).where(filled("song")))
-            .select("event_time", "song", *fingerprint(PLAY_KEY))
-            .dropDuplicates(["event_time", *FINGERPRINT])
+            drop_copies(played.select("event_time", "song", *fingerprint(PLAY_KEY)))
             .groupBy(F.window("event_time", "24 hours", "6 hours"), "song")
             .agg(F.count("*").alias("plays"))
             .select(F.col("window.start").alias("period_start"), "song", "plays")

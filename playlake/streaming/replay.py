@@ -1,41 +1,55 @@
 """Feeding a stored table through a streaming job, to fill the job's tables from history.
 
 The table is not copied. What streams in is a notice for each part that has arrived, such as a day,
-and every batch reads the rows of its notices from where they lie.
+and every batch reads the rows of its notices from where they lie. After a stop, repeat the call.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import hash_bucket
-from playlake.sources.filesystem import join_path
+from playlake.operators.sizing import shuffle_tasks
+from playlake.sources.filesystem import exists, join_path
+from playlake.sources.snapshots import Ledger
 from playlake.streaming.job import StreamingJob
 
 
 def replay_days(job: StreamingJob, log: DataFrame, batches: int) -> DataFrame:
     """Feed the log in consecutive ranges of `file_date`, and return the job's result."""
-    day = F.unix_date("file_date")
-    first, end = log.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day)) + 1).first()
-    bounds = sorted({first + (end - first) * index // batches for index in range(batches + 1)})
-    return _replay(job, log, day, bounds)
+    first, last = log.agg(F.min("file_date"), F.max("file_date")).first()
+    days = (last - first).days + 1 if first else 0
+    cuts = sorted({days * index // batches for index in range(batches + 1)})
+    ranges = [(first + timedelta(at), first + timedelta(end - 1)) for at, end in pairwise(cuts)]
+    return _replay(job, log, F.col("file_date"), ranges)
 
 
 def replay_files(job: StreamingJob, lines: DataFrame, batches: int) -> DataFrame:
     """Feed the lines of whole files, in no particular order, and return the job's result."""
-    return _replay(job, lines, hash_bucket(["file_path"], batches), range(batches + 1))
-
-
-def _replay(job: StreamingJob, rows: DataFrame, part: Column, bounds: Sequence[int]) -> DataFrame:
-    """Announce the parts from each bound up to the next, and let the job resume on them."""
-    spark = job.spark
-    folder = join_path(job.folder, "_notices")
-    for first, end in pairwise(bounds):
-        notices = spark.range(first, end, numPartitions=1).toDF("_part")
-        notices.write.parquet(folder, mode="append")
-        # One number per calendar day or per batch, whatever the size of the table.
-        arrived = F.broadcast(spark.readStream.schema(notices.schema).parquet(folder))
-        job.catch_up(rows.join(arrived, part == F.col("_part")).drop("_part"))
+    ranges = [(bucket, bucket) for bucket in range(batches)]
+    return _replay(job, lines, hash_bucket(["file_path"], batches), ranges)
+
+
+def _replay(job: StreamingJob, rows: DataFrame, part: Column, ranges: Sequence[tuple]) -> DataFrame:
+    """Announce each range of parts in turn, and let the job resume on it."""
+    finished = Ledger(job.spark, join_path(job.folder, "_replayed"))
+    for batch in range(finished.last(), len(ranges)):
+        # The filter lets the scan skip the other parts. The notices are one row per part.
+        notices = F.broadcast(_announce(job, batch, ranges[batch]))
+        stream = rows.where(part.between(*ranges[batch])).join(notices, part == F.col("_part"))
+        job.catch_up(stream.drop("_part"), state_partitions=shuffle_tasks(rows))
+        finished.record(batch + 1)
     return job.read()
+
+
+def _announce(job: StreamingJob, batch: int, first_and_last: tuple) -> DataFrame:
+    """Write the notices of a batch, unless an earlier try did, and return the stream of all."""
+    folder = join_path(job.folder, "notices")
+    parts = F.explode(F.sequence(*map(F.lit, first_and_last)))
+    notices = job.spark.range(1, numPartitions=1).select(parts.alias("_part"))
+    if not exists(job.spark, join_path(folder, str(batch), "*.parquet")):
+        notices.write.parquet(join_path(folder, str(batch)), mode="overwrite")
+    return job.spark.readStream.schema(notices.schema).parquet(join_path(folder, "*"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators import joins
 from playlake.operators.joins import fanout_join, lookup_join
+from playlake.scratch import materialize
 from playlake.session import session_settings
 from tests.compare import largest_task_share, plan_of, rows_of
 
@@ -38,6 +39,12 @@ def test_a_hot_key_is_spread_over_the_tasks(many_tasks):
     assert largest_task_share(lookup_join(left, many_tasks.range(40).toDF("key"), ["key"])) < 0.2
 
 
+def test_copies_of_one_row_are_spread_too(many_tasks):
+    copies = many_tasks.range(4_000, numPartitions=40).select(F.lit(0).alias("key"))
+    lookup = many_tasks.range(40).selectExpr("int(id) AS key")
+    assert largest_task_share(lookup_join(materialize(copies), lookup, ["key"])) < 0.5
+
+
 @pytest.mark.parametrize("join", [lookup_join, fanout_join])
 def test_only_a_side_within_the_threshold_is_broadcast(spark, join):
     left, right = skewed(spark, 2_000, "left"), skewed(spark, 200, "right")

@@ -13,6 +13,7 @@ from playlake.streaming.ingest import LiveSongplays, LogIngest
 from playlake.streaming.job import StreamingJob
 from playlake.streaming.journeys import ListeningSpells, UpgradeAttribution
 from playlake.streaming.monitors import HourlyActivity, TrendingSongs, UserStates
+from playlake.streaming.replay import replay_days
 from tests.compare import rows_of
 from tests.rows import NOON, catalog_of, event, json_line, log_of, ms, record, write_files
 from tests.stops import stop_at
@@ -78,6 +79,17 @@ def test_hourly_counts_are_exact_after_a_stop(spark, lake, was_written):
     assert rows_of(job.read()) == [(after_noon(0), "free", 4, 2, 1, 2)]
 
 
+@pytest.mark.parametrize(
+    ("owner", "step"), [(SnapshotTable, "publish"), (StreamingJob, "catch_up")]
+)
+def test_a_stopped_replay_goes_on_where_it_was(spark, lake, owner, step):
+    log = log_of(spark, [event(), event(file_date=LAST_CHANCE), event(ts=NOON + 3 * DAY_MS)])
+    with stop_at(owner, step, after=True):
+        replay_days(HourlyActivity(spark, lake), log, batches=2)
+    figures = replay_days(HourlyActivity(spark, lake), log, batches=2)
+    assert rows_of(figures.select("events")) == [(1,), (1,)]
+
+
 def test_the_oldest_on_time_row_still_counts_after_the_newest(spark, lake):
     job = HourlyActivity(spark, lake)
     oldest = event(ts=ms("2018-11-15"), file_date=LAST_CHANCE)
