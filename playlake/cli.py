@@ -9,10 +9,10 @@ from playlake.plans import loads
 from playlake.plans.daily import DailyTables
 from playlake.plans.maintenance import compact
 from playlake.plans.star import Star
-from playlake.quality import stored_tables
+from playlake.quality import acceptance, stored_tables
 from playlake.registry import all_queries
 from playlake.reports import star_counts
-from playlake.scratch import temporary_steps
+from playlake.scratch import materialize, temporary_steps
 from playlake.session import build_session
 from playlake.sources.raw import FileTree, LogLayout, PackedFiles
 from playlake.streaming.ingest import LogIngest
@@ -51,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_star(command("check", _check))
 
+    accept = command("accept", _accept)
+    _add_star(accept)
+    accept.add_argument("expected", help="folder or URI of <name>.sql and <name>.parquet files")
+
     update = command("update", _update)
     update.add_argument("data", help="folder or URI of the input tables")
     update.add_argument("lake", help="folder or URI of the tables to update")
@@ -109,6 +113,17 @@ def _check(options: argparse.Namespace) -> None:
         report.show(SHOWN_ROWS)
 
 
+def _accept(options: argparse.Namespace) -> None:
+    """Run the analysts' queries on the star tables, and fail unless all give the expected rows."""
+    star = Star(build_session(), options.lake, options.songs_by_year)
+    expectations = acceptance.read_expectations(star.spark, options.expected)
+    with temporary_steps(star.spark):
+        verdicts = materialize(acceptance.compare_results(star, expectations))
+        verdicts.show(len(expectations), truncate=False)
+        if not verdicts.where("NOT passed").isEmpty():
+            raise SystemExit("The load is not accepted.")
+
+
 def _update(options: argparse.Namespace) -> None:
     """Add new log rows and catalog deliveries to the growing fact and the current dimensions."""
     tables = DailyTables(build_session(), options.lake)

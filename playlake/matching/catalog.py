@@ -73,7 +73,8 @@ def relisted_recordings(catalog: DataFrame, max_gap_seconds: float = 2.0) -> Dat
         "artist_id", normalized("title").alias("title"), band, "song_id", "duration"
     )
     recordings = materialize(recordings.distinct())
-    shorter = recordings.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    own_and_next = F.array("band", F.try_add("band", F.lit(1)))
+    shorter = recordings.withColumn("band", F.explode(own_and_next))
     longer = recordings.withColumnsRenamed({"song_id": "other_id", "duration": "other_duration"})
     gap = F.col("other_duration") - F.col("duration")
     return (

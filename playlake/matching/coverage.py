@@ -10,6 +10,7 @@ from playlake.functions.calendar import utc_day
 from playlake.functions.text import filled
 from playlake.operators.joins import lookup_join
 from playlake.plans.events import listener, per_play
+from playlake.scratch import materialize
 
 
 def daily_match_rates(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def missing_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
     track_keys = log.select("song", "artist").distinct()
     titles = catalog.select(F.col("title").alias("song")).distinct()
     names = catalog.select(F.col("artist_name").alias("artist"), F.lit(1).alias("known")).distinct()
-    missing = lookup_join(tracks, titles, ["song"], "anti", track_keys)
-    return lookup_join(missing, names, ["artist"], "left", track_keys).select(
+    missing = materialize(lookup_join(tracks, titles, ["song"], "anti", track_keys))
+    return lookup_join(missing, names, ["artist"], "left").select(
         *tracks.columns, F.col("known").isNotNull().alias("artist_known")
     )

@@ -8,7 +8,7 @@ from playlake.operators.edit_distance import edit_distance_join
 from playlake.operators.joins import lookup_join
 from playlake.operators.sequences import accumulate, max_so_far, min_ahead
 from playlake.plans.events import per_play, play_rows
-from playlake.scratch import materialize
+from playlake.scratch import materialize, materialize_all
 
 _NAME_KEY = ("title_key", "artist_key")
 _SECONDS_PER_CHUNK = 1
@@ -38,9 +38,10 @@ def best_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _choose_songs(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Choose once per distinct track, by sorting it among the durations rather than trying each."""
-    tracks = materialize(_with_name_key(tracks, "track.song", "track.artist"))
+    tracks = _with_name_key(tracks, "track.song", "track.artist")
     songs = _with_name_key(catalog.where(F.col("song_id").isNotNull()), "title", "artist_name")
-    songs = materialize(songs.select(*_NAME_KEY, "song_id", "duration").distinct())
+    songs = songs.select(*_NAME_KEY, "song_id", "duration").distinct()
+    tracks, songs = materialize_all(tracks, songs)
     names = songs.groupBy(*_NAME_KEY).agg(
         F.count_distinct("song_id").alias("candidates"), F.min("song_id").alias("least_id")
     )
@@ -93,9 +94,8 @@ def spelling_suggestions(log: DataFrame, catalog: DataFrame, max_edits: int = 2)
         F.struct("song_id", "title").alias("record"),
     )
     songs = songs.groupBy(*_NAME_KEY).agg(F.min("record").alias("record"))
-    near = edit_distance_join(
-        materialize(unknown), materialize(songs), ["artist_key"], "spelling", "title_key", max_edits
-    )
+    unknown, songs = materialize_all(unknown, songs)
+    near = edit_distance_join(unknown, songs, ["artist_key"], "spelling", "title_key", max_edits)
     return (
         near.groupBy("artist", "song")
         .agg(F.min(F.struct("distance", "record")).alias("best"))

@@ -23,7 +23,7 @@ from playlake.scratch import materialize
 
 # The shelf of everything counts as much as this many plays of an artist.
 POPULARITY_WEIGHT = 50
-SLOTS_PER_CHUNK = 1_000_000
+SLOTS_PER_CHUNK = 100_000
 
 _EVERYTHING = ""
 _USER_SHELF = ("user_id", "first_slot")

@@ -19,7 +19,7 @@ from playlake.operators.sizing import fits_broadcast, use_all_cores
 
 # The most output rows that one key may give one task; the session setting overrides the default.
 TILE_ROWS_SETTING = "spark.playlake.join.tileRows"
-DEFAULT_TILE_ROWS = 500_000
+DEFAULT_TILE_ROWS = 100_000
 MAX_TILES = 20_000
 # Every key beyond these makes under a thousandth of the output, and joins without salt.
 MAX_HOT_KEYS = 1_000

@@ -9,7 +9,7 @@ from playlake.functions import ColumnOrName
 from playlake.functions.keys import task_and_row
 from playlake.scratch import materialize
 
-COPIES_PER_BLOCK = 100_000
+COPIES_PER_BLOCK = 10_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

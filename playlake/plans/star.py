@@ -18,7 +18,7 @@ from playlake.operators.joins import fanout_join, lookup_join
 from playlake.operators.sizing import fits_broadcast
 from playlake.plans.events import PAID, PLAY_KEY, per_play, play_rows, plays
 from playlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, fields
-from playlake.scratch import materialize
+from playlake.scratch import materialize, materialize_all
 from playlake.sources.layouts import clustered, in_ranges
 from playlake.sources.parquet import Table, TableSpec
 
@@ -181,7 +181,7 @@ def wide_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.min("gender").alias("gender"), F.bool_or("paid").alias("ever_paid"))
     )
     records = catalog.select("title", "song_id", "artist_id", F.col("year").alias("release_year"))
-    records = materialize(lookup_join(records, artists, ["artist_id"], "left"))
+    users, records = materialize_all(users, lookup_join(records, artists, ["artist_id"], "left"))
     played = per_play(log, "ts", "user_id", "level", "song")
     played = lookup_join(played, users, ["user_id"], "left", key_source=play_rows(log))
     return (
@@ -214,8 +214,10 @@ def count_songplays(
     keys = ["song", *by_play]
     played = per_play(log, *keys).groupBy(*keys).agg(F.count("*").alias("plays"))
     records = catalog.groupBy("title", *by_record).count()
+    # A join that cannot broadcast reads its input twice, first to find the hot titles.
+    played = played if fits_broadcast(records) else materialize(played)
     return (
-        match_titles(played, records, play_rows(log).select(*keys).distinct())
+        match_titles(played, records, played)
         .groupBy(*by_record, *by_play)
         .agg(F.sum(F.col("plays") * F.col("count")).alias("plays"))
     )

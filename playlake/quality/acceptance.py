@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import time_parts
 from playlake.plans.events import play_rows
 from playlake.plans.star import Star, count_songplays
+from playlake.scratch import materialize
+from playlake.sources.filesystem import child_names, join_path
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,26 @@ def compare_results(star: Star, expectations: Sequence[Expectation]) -> DataFram
     return reduce(DataFrame.union, verdicts)
 
 
+def read_expectations(spark: SparkSession, folder: str) -> list[Expectation]:
+    """Read the analysts' own checks: each `<name>.sql` with its rows in `<name>.parquet`."""
+    files = sorted(name for name in child_names(spark, folder) if name.endswith(".sql"))
+    if not files:
+        raise ValueError(f"{folder} holds no .sql file")
+    return [
+        Expectation(
+            name,
+            spark.read.text(join_path(folder, f"{name}.sql"), wholetext=True).first().value,
+            spark.read.parquet(join_path(folder, f"{name}.parquet")),
+        )
+        for name in (file.removesuffix(".sql") for file in files)
+    ]
+
+
 def standard_expectations(log: DataFrame, catalog: DataFrame) -> list[Expectation]:
-    """One everyday question per table, answered from the inputs without building the tables."""
-    played = play_rows(log)
+    """Everyday questions on each table and on joins, answered from the inputs without the star."""
+    played = play_rows(log).withColumns(time_parts("ts"))
+    plays = count_songplays(played, catalog, ["level", "weekday"], ["song_id", "artist_id"])
+    plays, total = materialize(plays), F.sum("plays").alias("plays")
     name = F.struct("user_id", "first_name", "last_name")
     recording = F.struct("song_id", "title", "artist_id", "duration")
     return [
@@ -60,12 +79,27 @@ def standard_expectations(log: DataFrame, catalog: DataFrame) -> list[Expectatio
         Expectation(
             "starts_per_weekday_and_hour",
             "SELECT weekday, hour, count(*) AS count FROM {time} GROUP BY weekday, hour",
-            played.withColumns(time_parts("ts")).groupBy("weekday", "hour").count(),
+            played.groupBy("weekday", "hour").count(),
         ),
         Expectation(
             "plays_per_song_and_level",
             "SELECT song_id, level, count(*) AS plays FROM {songplays} GROUP BY song_id, level",
-            count_songplays(log, catalog, by_play=["level"], by_record=["song_id"]),
+            plays.groupBy("song_id", "level").agg(total),
+        ),
+        Expectation(
+            "plays_per_weekday",
+            """SELECT weekday, sum(plays) AS plays
+               FROM (SELECT start_time, count(*) AS plays FROM {songplays} GROUP BY start_time)
+               JOIN (SELECT DISTINCT start_time, weekday FROM {time}) USING (start_time)
+               GROUP BY weekday""",
+            plays.dropna(subset="weekday").groupBy("weekday").agg(total),
+        ),
+        Expectation(
+            "plays_per_artist",
+            """SELECT artist_id, plays
+               FROM (SELECT artist_id, count(*) AS plays FROM {songplays} GROUP BY artist_id)
+               JOIN (SELECT DISTINCT artist_id FROM {artists}) USING (artist_id)""",
+            plays.dropna(subset="artist_id").groupBy("artist_id").agg(total),
         ),
     ]
 

@@ -7,7 +7,7 @@ from playlake.functions.text import filled
 from playlake.operators.sequences import every_day, with_previous
 from playlake.plans.events import SESSION_KEY, delay_days, per_event
 
-ITEMS_PER_CHUNK = 100_000
+ITEMS_PER_CHUNK = 10_000
 
 
 def audit_daily_files(log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from playlake.plans.events import listener, per_play, plays_by_level
 from playlake.plans.star import count_songplays, release_year
 from playlake.scratch import materialize
 
-SONGS_PER_CHUNK = 1_000_000
+SONGS_PER_CHUNK = 10_000
 
 
 def weekly_chart(log: DataFrame, size: int = 20) -> DataFrame:

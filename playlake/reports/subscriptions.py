@@ -16,7 +16,7 @@ from playlake.plans.events import (
     play_rows,
     user_rows,
 )
-from playlake.scratch import materialize
+from playlake.scratch import materialize, materialize_all
 
 
 def funnel_by_gender(log: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def funnel_by_gender(log: DataFrame) -> DataFrame:
     def play_time(level: str) -> Column:
         return F.when(is_play() & (F.col("level") == level), F.col("ts"))
 
-    users = materialize(
+    users = (
         rows.groupBy("user_id", "gender")
         .agg(F.min(play_time(FREE)).alias("played"), F.max(play_time(PAID)).alias("last_paid"))
         .groupBy("user_id")
@@ -37,8 +37,10 @@ def funnel_by_gender(log: DataFrame) -> DataFrame:
         )
         .where(F.col("played").isNotNull())
     )
-    viewed = _next_step(rows, UPGRADE_VIEW, users.select("user_id", "played"), "viewed")
-    ordered = _next_step(rows, UPGRADE_ORDER, viewed, "ordered")
+    steps = rows.where(F.col("page").isin(UPGRADE_VIEW, UPGRADE_ORDER))
+    users, steps = materialize_all(users, steps.select("user_id", "page", "ts").distinct())
+    viewed = _next_step(steps, UPGRADE_VIEW, users.select("user_id", "played"), "viewed")
+    ordered = _next_step(steps, UPGRADE_ORDER, viewed, "ordered")
     return (
         users.join(viewed, "user_id", "left")
         .join(ordered, "user_id", "left")
@@ -53,12 +55,11 @@ def funnel_by_gender(log: DataFrame) -> DataFrame:
     )
 
 
-def _next_step(rows: DataFrame, page: str, reached: DataFrame, name: str) -> DataFrame:
+def _next_step(steps: DataFrame, page: str, reached: DataFrame, name: str) -> DataFrame:
     """Given each user's time of reaching a step, find their first later visit to `page`."""
-    visits = rows.where(F.col("page") == page).select("user_id", "ts")
-    reached = reached.toDF("user_id", "since")
+    visits = steps.where(F.col("page") == page)
     return materialize(
-        lookup_join(visits.distinct(), reached, ["user_id"], key_source=visits)
+        lookup_join(visits, reached.toDF("user_id", "since"), ["user_id"])
         .where(F.col("ts") > F.col("since"))
         .groupBy("user_id")
         .agg(F.min("ts").alias(name))

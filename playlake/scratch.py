@@ -10,9 +10,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.session import run_together
 from playlake.sources.filesystem import join_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize DataFrames that do not depend on each other, side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Give `materialize` a new folder for the length of a block, and remove that folder after."""

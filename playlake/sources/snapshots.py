@@ -9,7 +9,12 @@ from playlake.sources.parquet import Table, TableSpec
 
 
 class Ledger:
-    """A number that only grows, kept as names of empty files, which cannot be half written."""
+    """A number that only grows, kept as names of empty files, which cannot be half written.
+
+    The files lie in pages that are named after their first number, so listings stay short.
+    """
+
+    PAGE_SIZE = 500
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -17,12 +22,23 @@ class Ledger:
 
     def last(self) -> int:
         """Return the greatest recorded number, or 0 if there is none."""
-        names = child_names(self.spark, self.folder)
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        page, numbers = self._last_page()
+        return max(numbers, default=page)
 
     def record(self, number: int) -> None:
-        """Record a number, and fail if it was recorded before."""
-        create_marker(self.spark, join_path(self.folder, str(number)))
+        """Record a number, and fail if another writer has reached it."""
+        page, numbers = self._last_page()
+        if number <= max(numbers, default=page):
+            raise RuntimeError(f"{self.folder} has already reached {number}")
+        page = page if len(numbers) < self.PAGE_SIZE else number
+        create_marker(self.spark, join_path(self.folder, str(page), str(number)))
+
+    def _last_page(self) -> tuple[int, list[int]]:
+        page = max(self._numbers_in(self.folder), default=0)
+        return page, self._numbers_in(join_path(self.folder, str(page)))
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        return [int(name) for name in child_names(self.spark, folder) if name.isdigit()]
 
 
 class SnapshotTable:

@@ -54,8 +54,10 @@ class LogIngest(StreamingJob):
         return {"lines": file_sink(routed, self.lines)}
 
     def events(self) -> DataFrame:
-        """Read the typed events."""
-        return self.lines.read().where(F.col("outcome") == LOADED).drop("body", "outcome")
+        """Read the typed events as a `listen_log`, dated by the day in the name of their file."""
+        day = F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)[^/]*$", 1).try_cast("date")
+        loaded = self.lines.read().where(F.col("outcome") == LOADED)
+        return loaded.select(*LOG_EVENT.names, day.alias("file_date"))
 
     def quarantine(self) -> DataFrame:
         """Read the lines that are not one JSON object."""

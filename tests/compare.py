@@ -1,8 +1,6 @@
 """Looking at results, plans and files, and comparing results with DuckDB's."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,10 +43,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """Return the formatted physical plan."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """Return what `explain("formatted")` prints; unlike capturing that, this suits threads."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def largest_task_share(rows: DataFrame) -> float:

@@ -189,7 +189,7 @@ def _awkward_record(draw: random.Random, titles: list[str | None]) -> dict:
         artist_location=draw.choice(["Here", "There", "", None]),
         artist_latitude=latitude,
         artist_longitude=longitude,
-        duration=draw.choice([100.0, 102.0, 102.001, 103.0, 0.0, None]),
+        duration=draw.choice([100.0, 102.0, 102.001, 103.0, 1e300, 0.0, None]),
         year=draw.choice([0, 1899, 1900, 1994, 1994, 2100, 20011, -5, None]),
         num_songs=draw.choice([1, 1, None]),
     )

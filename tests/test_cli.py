@@ -43,6 +43,16 @@ def test_the_catalog_job_runs_alone(raw_folder, lake):
     assert sorted(table.name for table in Path(lake).iterdir()) == ["artists", "songs"]
 
 
+def test_a_load_is_accepted_only_if_it_gives_the_expected_rows(spark, raw_folder, lake, tmp_path):
+    question = ["SELECT count(*) AS songs", "FROM {songs}"]
+    expected = write_files(tmp_path / "expected", {"songs.sql": question})
+    spark.sql("SELECT 2 AS songs").write.parquet(f"{expected}/songs.parquet")
+    with pytest.raises(SystemExit, match="not accepted"):
+        main(["accept", lake, expected])
+    main(["load", raw_folder, lake, "--job=catalog"])
+    main(["accept", lake, expected])
+
+
 def test_updates_take_their_days_and_compact_merges_their_files(spark, tmp_path, lake):
     log = [event(user_id=str(day), file_date=date(2018, 11, day)) for day in (15, 16, 17)]
     data = write_inputs(tmp_path, listen_log=log, song_catalog=[record()])

@@ -49,7 +49,7 @@ def test_a_sound_load_is_accepted_and_a_damaged_table_is_not(spark, lake):
     verdicts = acceptance.compare_results(star, acceptance.standard_expectations(log, catalog))
     results = rows_of(verdicts.select("passed", "missing_rows", "unexpected_rows", "check_name"))
     assert results[0] == (False, 1, 1, "songs_per_year")
-    assert [result[:3] for result in results[1:]] == [(True, 0, 0)] * 4
+    assert [result[:3] for result in results[1:]] == [(True, 0, 0)] * 6
 
 
 def test_fact_rows_of_a_song_that_left_the_dimension_are_orphans(spark, lake):

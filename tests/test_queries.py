@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from playlake.registry import all_queries, expected_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
 from tests.rows import awkward_inputs, write_inputs
 
 QUERIES = all_queries()
@@ -41,6 +41,7 @@ class Run:
 
     data_dir: str
     results: dict[str, Future[pa.Table]]
+    plans: dict[str, str]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -54,13 +55,17 @@ def run(request, spark, cluster_like, sample_data, tmp_path_factory) -> Iterator
     else:
         session, data_dir = spark, write_inputs(folder)
 
+    plans = {}
+
     def compute(name: str) -> pa.Table:
-        return QUERIES[name](session, data_dir).toArrow()
+        result = QUERIES[name](session, data_dir)
+        plans[name] = plan_of(result)
+        return result.toArrow()
 
     selected = (item for item in request.session.items if "run" in item.fixturenames)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield Run(data_dir, {name: pool.submit(compute, name) for name in names})
+    yield Run(data_dir, {name: pool.submit(compute, name) for name in names}, plans)
     pool.shutdown(cancel_futures=True)
 
 
@@ -76,6 +81,14 @@ def test_query_without_sql_repeats_no_row(run, name):
     assert len(result.group_by(result.column_names).aggregate([])) == len(result)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_result_needs_no_cross_join_and_no_python_worker(run, name):
+    run.results[name].result()
+    assert run.plans[name].startswith("== Physical Plan ==")
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD"):
+        assert operator not in run.plans[name]
+
+
 @pytest.mark.parametrize(
     "name", [name for name, columns in OPEN_COLUMNS.items() if "songplay_id" in columns]
 )

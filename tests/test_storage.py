@@ -71,6 +71,17 @@ def test_clustering_gives_a_small_partition_one_file_and_splits_a_large_one(spar
         assert len(data_files(table.overwrite(rows).path)) > 2
 
 
+def test_a_ledger_grows_across_pages_and_never_goes_back(spark, lake, monkeypatch):
+    monkeypatch.setattr(Ledger, "PAGE_SIZE", 2)
+    ledger = Ledger(spark, lake)
+    for number in (1, 2, 9, 10, 2**40):
+        ledger.record(number)
+        assert ledger.last() == number
+    assert len(list(Path(lake).iterdir())) == 3
+    with pytest.raises(RuntimeError, match="already reached"):
+        ledger.record(11)
+
+
 def test_a_snapshot_changes_all_at_once_and_keeps_few_versions(spark, lake):
     table = SnapshotTable(spark, lake, ITEMS)
     assert rows_of(table.read()) == []

@@ -42,7 +42,7 @@ def deliver(job: StreamingJob, *rows: dict) -> None:
 
 
 def test_raw_files_are_ingested_once_each(spark, tmp_path, lake):
-    first, second = "log_data/2018/11/a.json", "log_data/2018/11/b.json"
+    first, second = "log_data/2018/11/2018-11-18-events.json", "log_data/2018/11/b.json"
     play = json_line(event())
     arrivals = [{first: [play, "", '{"cut', play]}, {second: [play], f"{second}.tmp": [play]}, {}]
     for files in arrivals:
@@ -53,7 +53,8 @@ def test_raw_files_are_ingested_once_each(spark, tmp_path, lake):
     expected = [(first, 2, 1, 1, 2, noon, noon), (second, 1, 0, 0, 1, noon, noon)]
     assert rows_of(job.read()) == expected
     assert rows_of(job.quarantine()) == [(first, '{"cut')]
-    assert rows_of(job.events().select("song")) == [("Intro",)] * 3
+    assert job.events().columns == schemas.LISTEN_LOG.names
+    assert rows_of(job.events().select("file_date")) == [(None,), (LAST_CHANCE,), (LAST_CHANCE,)]
 
 
 @pytest.mark.parametrize("was_written", [False, True])
