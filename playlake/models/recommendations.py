@@ -1,8 +1,8 @@
 """Recommending new titles from the artists that each listener favours.
 
-Titles stand on shelves, the most heard first: one shelf per artist, and one with every title. A
-title scores the user's plays from a shelf times the title's share of that shelf's audience; the
-shelf of everything gets a fixed weight instead, and so fills in where a history says little.
+Titles stand on shelves in order of their audience, counted in listeners: one shelf per artist, and
+one with every title. A title scores the user's plays from a shelf times the title's share of that
+shelf's audience. The shelf of everything has a fixed weight, and fills in where a history is short.
 
 Scores fall along a shelf, so only its first few unplayed titles can be among a user's best. Finding
 just those gives the exact top of all titles without scoring every pair of user and title.

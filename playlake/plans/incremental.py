@@ -82,7 +82,7 @@ def backfill(fact: Fact, waiting: SnapshotTable, updates: DataFrame) -> None:
 def append_matches(fact: Fact, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
     """Append the pairs of play and numbered record that the fact lacks, under unused ids.
 
-    They are sought only in the months of the `ts` in `maybe_stored`; None means that all are new.
+    They are sought only in the period of the `ts` in `maybe_stored`; None means that all are new.
     """
     key = fingerprint([*PLAY_KEY, "song_id", "artist_id", "copy"])
     rows = (
@@ -93,7 +93,7 @@ def append_matches(fact: Fact, matches: DataFrame, maybe_stored: DataFrame | Non
         .drop("songplay_id")
     )
     if maybe_stored is not None and fact.exists():
-        rows = rows.join(_in_months_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
+        rows = rows.join(_in_period_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
     with temporary_steps(fact.spark):
         _append_with_ids(fact, materialize(rows.withColumns(task_and_row())))
 
@@ -109,11 +109,13 @@ def _append_with_ids(fact: Fact, rows: DataFrame) -> None:
     fact.append(rows.withColumn("songplay_id", first_id + F.col("_row") * tasks + F.col("_task")))
 
 
-def _in_months_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    """Prune the fact to the partitions of the plays, by collecting one number per month."""
+def _in_period_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """Prune the fact to the months of the plays, and skip its files from before the first play."""
     month = F.zeroifnull(F.col("year") * 100 + F.col("month"))
-    months = plays.withColumns(time_parts("ts")).select(month).distinct().collect()
-    return stored.where(month.isin([row[0] for row in months]))
+    period = plays.withColumns(time_parts("ts")).agg(F.collect_set(month), F.min("ts"))
+    months, first_ts = period.first()
+    not_before = F.col("start_time") >= F.timestamp_millis(F.lit(first_ts))
+    return stored.where(month.isin(months) & (not_before | F.isnull("start_time")))
 
 
 def _logged_plays(log: DataFrame) -> DataFrame:

@@ -38,6 +38,10 @@ class TableSpec:
         """The column by which other tables refer to a row, which is always the first."""
         return self.schema.names[0]
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows to the tasks that will write them."""
+        return self.layout(rows) if self.layout else rows
+
 
 class Table:
     """A table in a lake folder. It allows one writer at a time."""
@@ -81,7 +85,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table, along with anything that a stopped write left in it."""
-        rows = self._arrange(rows)
+        rows = self.spec.arrange(rows)
         if self.spec.row_id:
             # Numbered in the writing task, after the last shuffle, so a retry cannot repeat an id.
             rows = rows.withColumn(self.spec.row_id, F.monotonically_increasing_id())
@@ -91,7 +95,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> "Table":
         """Replace the partitions that occur in `rows` and leave the files of all others alone."""
-        writer = self._writer(self._arrange(rows)).mode("overwrite")
+        writer = self._writer(self.spec.arrange(rows)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         return self
 
@@ -100,7 +104,7 @@ class Table:
         # Hadoop commits all it finds in the attempt's work folder, even the output of a job that
         # was stopped. An attempt number of its own keeps this write from picking that up.
         attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = self._writer(self._arrange(rows)).mode("append")
+        writer = self._writer(self.spec.arrange(rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).save(self.path)
         return self
 
@@ -110,9 +114,6 @@ class Table:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
         return reader.parquet(path).select(*self.spec.schema.names)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return self.spec.layout(rows) if self.spec.layout else rows
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         declared = rows.select(*self.spec.schema.names).to(self.spec.schema)
         writer = declared.write.format("parquet").partitionBy(*self.spec.partition_by)

@@ -14,6 +14,7 @@ from playlake.plans.events import delay_days
 from playlake.scratch import temporary_steps
 from playlake.session import session_settings
 from playlake.sources.filesystem import join_path
+from playlake.sources.layouts import clustered
 from playlake.sources.parquet import Table, TableSpec
 
 MAX_DELAY_DAYS = 3
@@ -23,7 +24,7 @@ WATERMARK_MS = (MAX_DELAY_DAYS + 1) * DAY_MS
 # The most tasks that share the copies of one row.
 COPY_SALTS = 1_024
 
-OFF_TIME_ROWS = TableSpec("off_time_rows", schemas.LISTEN_LOG)
+OFF_TIME_ROWS = TableSpec("off_time_rows", schemas.LISTEN_LOG, layout=clustered("file_date"))
 
 
 class StreamingJob(ABC):
@@ -106,7 +107,7 @@ def drop_copies(rows: DataFrame) -> DataFrame:
 
 def file_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
-    writer = rows.select(*table.spec.schema.names).writeStream.format("parquet")
+    writer = table.spec.arrange(rows).select(*table.spec.schema.names).writeStream.format("parquet")
     writer = writer.partitionBy(*table.spec.partition_by)
     return writer.options(path=table.path, compression=table.spec.compression)
 

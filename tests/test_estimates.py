@@ -1,20 +1,21 @@
 """Sketches against exact answers, and models against held-out data."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import HOURS_PER_WEEK, WEEK_MS, epoch_ms
+from playlake.functions.calendar import DAY_MS, HOUR_MS, HOURS_PER_WEEK, WEEK_MS, epoch_ms
 from playlake.models import queries as models
 from playlake.models.forecast import forecast_week
-from playlake.models.recommendations import recommend
+from playlake.models.recommendations import POPULARITY_WEIGHT, recommend
 from playlake.models.release_years import estimate_years
-from playlake.models.segments import DAY_PARTS
+from playlake.models.segments import DAY_PARTS, segment_listeners
 from playlake.models.user_outcomes import predict_churn, predict_upgrades
 from playlake.reports import sketches
 from playlake.sources.inputs import listen_log
@@ -22,6 +23,7 @@ from tests.compare import rows_of, run_sql
 from tests.rows import NOON, catalog_of, event, log_of, ms, record
 
 CUTOFF_MS = epoch_ms(models.CUTOFF)
+UNUSABLE_ROWS = [event(user_id=""), event(user_id=None), event(user_id="undated", ts=None)]
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +124,36 @@ def test_only_unplayed_titles_from_before_the_cutoff_are_recommended(spark):
     assert rows_of(picks) == [("2", "A"), ("2", "C")]
 
 
+def test_recommendations_equal_scoring_every_title_for_every_user(cluster_like):
+    draw = random.Random(12)
+    artist_of = {f"Song {at}": f"Artist {at % 5}" for at in range(40)}
+    songs = draw.choices(list(artist_of), weights=range(40, 0, -1), k=600)
+    plays = [(str(draw.choice([0, 0, 0, *range(20)])), song) for song in songs]
+    audience = Counter(song for _, song in set(plays))
+    artist_audience = Counter(map(artist_of.get, audience.elements()))
+    expected = []
+    for user in sorted({user for user, _ in plays}):
+        heard = [song for listener, song in plays if listener == user]
+        taste = Counter(map(artist_of.get, heard))
+        scores = {
+            song: max(
+                taste[artist_of[song]] * (count / artist_audience[artist_of[song]]),
+                POPULARITY_WEIGHT * (count / audience.total()),
+            )
+            for song, count in audience.items()
+            if song not in heard
+        }
+        best = sorted((-score, song) for song, score in scores.items())[:10]
+        expected += [(user, at, song, -score) for at, (score, song) in enumerate(best, start=1)]
+
+    rows = [
+        event(user_id=user, song=song, artist=artist_of[song], ts=NOON + at)
+        for at, (user, song) in enumerate(plays)
+    ]
+    log = log_of(cluster_like, [*rows, *rows[:50], *UNUSABLE_ROWS])
+    assert rows_of(recommend(log, models.CUTOFF)) == expected
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
@@ -141,6 +173,34 @@ def test_outcomes_are_predicted_from_the_past_alone(log, predict, outcome, least
     assert list(blind.probability) == pytest.approx(list(result.probability), abs=2e-6)
 
 
+def test_passing_visitors_churn_and_those_who_view_the_offer_upgrade(spark):
+    rows = list(UNUSABLE_ROWS)
+    for month, number in product(("2018-10", "2018-11", "2018-12"), range(10)):
+        joined = ms(f"{month}-03") + number * DAY_MS
+        visitor, regular, keen = (f"{kind} {month} {number}" for kind in ("visit", "stay", "keen"))
+        rows += [event(user_id=visitor, ts=joined)] * 2
+        for user in (regular, keen):
+            rows += [event(user_id=user, ts=ts) for ts in range(joined, ms("2019-02-01"), WEEK_MS)]
+        rows.append(event(user_id=keen, ts=joined + DAY_MS, page="Upgrade", level=None))
+        rows.append(event(user_id=keen, ts=joined + 5 * WEEK_MS, page="Submit Upgrade"))
+    for predict, outcome in ((predict_churn, "churned"), (predict_upgrades, "upgraded")):
+        scored = predict(log_of(spark, rows), models.CUTOFF)
+        newcomers = scored.where(F.col("user_id").contains("2018-12")).toPandas()
+        assert len(newcomers) == 3 * newcomers[outcome].sum() == 30
+        assert area_under_roc(newcomers.probability, newcomers[outcome]) == 1
+
+
+@pytest.mark.parametrize("habits", [1, 4])
+def test_listeners_of_the_same_time_of_day_share_a_segment(spark, habits):
+    rows = [
+        event(user_id=f"{habit} {user}", ts=day * DAY_MS + habit * 6 * HOUR_MS)
+        for habit, user, day in product(range(habits), range(5), (0, 1, 1))
+    ]
+    segments = segment_listeners(log_of(spark, rows + UNUSABLE_ROWS))
+    pairs = set(rows_of(segments.select(F.substring("user_id", 1, 1), "segment")))
+    assert len(pairs) == len({segment for _, segment in pairs}) == habits
+
+
 def test_segments_are_compact_and_users_lie_nearest_to_their_own(spark, large_sample_data):
     result = models.listener_segments(spark, large_sample_data).toPandas()
     points = result[list(DAY_PARTS)]
@@ -176,3 +236,16 @@ def test_the_forecast_beats_repeating_last_week_and_sees_no_later_rows(log):
     assert list(blind.forecast_plays) == pytest.approx(list(result.forecast_plays))
     error = (result.forecast_plays - result.actual_plays).abs().mean()
     assert error < (last_week - result.actual_plays).abs().mean()
+
+
+def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
+    start = epoch_ms(models.FORECAST_START)
+    rows = [
+        event(ts=start + day * DAY_MS + hour * HOUR_MS + number)
+        for day, (hour, plays) in product(range(-21, 7), {8: 1, 20: 3}.items())
+        for number in range(plays * (2 if day % 7 >= 5 else 1))
+    ]
+    log = log_of(spark, [*rows, *rows[:9], event(ts=None), event(page="Home")])
+    result = forecast_week(log, models.FORECAST_START).toPandas()
+    assert result.actual_plays.sum() == 36
+    assert list(result.forecast_plays) == pytest.approx(list(result.actual_plays))
