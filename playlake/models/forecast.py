@@ -1,4 +1,10 @@
-"""Forecasting a week of hourly plays."""
+"""Forecasting a week of hourly plays.
+
+Each hour of the week gets its mean over earlier weeks, recent ones weighing more. Single hours are
+noisy, so that mean is blended with a smoother pattern: the weekday's total, spread by the usual
+shape of a day. A small, steady service wants a long memory and the pattern; a large or growing one
+wants the last week's own hours. So the weights that did best in the weeks before are used.
+"""
 
 from datetime import date
 
@@ -6,43 +12,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import HOUR_MS, HOURS_PER_WEEK, WEEK_MS, epoch_ms
+from playlake.operators.ranking import top_per_group
 from playlake.plans.events import per_play
 
-# Each week counts this much of the one after it.
-WEEKLY_DECAY = 0.85
-# How far a forecast follows its own hour's history, and not the smoother weekday-by-hour pattern.
-OWN_HOUR_SHARE = 0.25
+# How much a week counts beside the one after it. At 0, only the last week counts.
+WEEKLY_DECAYS = [0.0, 0.5, 0.9]
+# How far a forecast follows its own hour's mean, and not the pattern.
+OWN_HOUR_SHARES = [0.25, 0.6, 1.0]
+TRIAL_WEEKS = 4
 
+# A trial forecasts one `week` with one `decay`. Week 0 is the wanted one, and earlier ones test.
+_TRIAL = ("week", "decay")
 
-def forecast_week(log: DataFrame, first_day: date) -> DataFrame:
-    """Forecast the 168 hours from `first_day` on from earlier plays, beside the actual counts.
 
-    Each hour of the week gets its mean over earlier weeks, recent ones weighing more. Single hours
-    are noisy, so most of the forecast is the weekday's total spread by the usual shape of a day.
-    """
+def forecast_week(log: DataFrame, first_day: date) -> DataFrame:
+    """Forecast the 168 hours from `first_day` on from earlier plays, beside the actual counts."""
     start = epoch_ms(first_day)
     hour = F.floor((F.col("ts") - start) / HOUR_MS).alias("hour")
     hourly = per_play(log.where(F.col("ts") < start + WEEK_MS), hour).groupBy("hour").count()
-    weeks_ago = -F.floor(F.col("hour") / HOURS_PER_WEEK)
-    weighted = F.col("count") * F.pow(F.lit(WEEKLY_DECAY), weeks_ago - 1)
-    slots = hourly.groupBy(F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("id")).agg(
-        F.sum(F.when(weeks_ago > 0, weighted)).alias("weighted"),
-        F.sum(F.when(weeks_ago == 0, F.col("count"))).alias("actual_plays"),
-        F.max(weeks_ago).alias("weeks"),
+    miss = F.when(F.col("week") < 0, F.abs(F.col("forecast_plays") - F.col("actual_plays")))
+    error = F.sum(miss).over(Window.partitionBy("decay", "own_share"))
+    rivals = _blend(_slot_means(hourly)).withColumn("error", error).where(F.col("week") == 0)
+    return top_per_group(rivals, ["slot"], ["error", "decay", "own_share"], 1).select(
+        F.timestamp_millis(start + F.col("slot") * HOUR_MS).alias("hour_start"),
+        "forecast_plays",
+        "actual_plays",
+    )
+
+
+def _slot_means(hourly: DataFrame) -> DataFrame:
+    """For each trial and hour of the week: the weighted `mean` before, and the `actual_plays`."""
+    weeks_ago = F.col("week") - F.floor(F.col("hour") / HOURS_PER_WEEK)
+    weighted = F.col("count") * F.pow("decay", weeks_ago - 1)
+    slot = F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot")
+    sums = (
+        _for_each_trial(hourly)
+        .groupBy(*_TRIAL, slot)
+        .agg(
+            F.sum(F.when(weeks_ago > 0, weighted)).alias("weighted"),
+            F.sum(F.when(weeks_ago == 0, F.col("count"))).alias("actual_plays"),
+            F.max(weeks_ago).alias("weeks"),
+        )
     )
-    all_slots = log.sparkSession.range(HOURS_PER_WEEK, numPartitions=1)
-    week = all_slots.join(slots, "id", "left").fillna(0)
+    slots = hourly.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).toDF("slot")
+    weeks = F.greatest(F.max("weeks").over(Window.partitionBy(*_TRIAL)), F.lit(1))
+    all_weights = (1 - F.pow("decay", weeks)) / (1 - F.col("decay"))
+    whole_weeks = _for_each_trial(slots).join(sums, [*_TRIAL, "slot"], "left").fillna(0)
+    return whole_weeks.withColumn("mean", F.col("weighted") / all_weights)
+
+
+def _blend(means: DataFrame) -> DataFrame:
+    """Give each row a `forecast_plays` for every `own_share`."""
 
     def total(*group: Column) -> Column:
-        return F.sum("weighted").over(Window.partitionBy(*group))
-
-    weekday, hour_of_day = F.floor(F.col("id") / 24), F.col("id") % 24
-    pattern = F.try_divide(total(weekday) * total(hour_of_day), total())
-    blend = OWN_HOUR_SHARE * F.col("weighted") + (1 - OWN_HOUR_SHARE) * pattern
-    weeks = F.max("weeks").over(Window.partitionBy())
-    all_weights = (1 - F.pow(F.lit(WEEKLY_DECAY), weeks)) / (1 - WEEKLY_DECAY)
-    return week.select(
-        F.timestamp_millis(start + F.col("id") * HOUR_MS).alias("hour_start"),
-        F.zeroifnull(F.try_divide(blend, all_weights)).alias("forecast_plays"),
-        "actual_plays",
+        return F.sum("mean").over(Window.partitionBy(*_TRIAL, *group))
+
+    weekday, hour_of_day = F.floor(F.col("slot") / 24), F.col("slot") % 24
+    pattern = F.zeroifnull(F.try_divide(total(weekday) * total(hour_of_day), total()))
+    return (
+        means.withColumn("pattern", pattern)
+        .withColumn("own_share", F.explode(F.lit(OWN_HOUR_SHARES)))
+        .withColumn("forecast_plays", F.expr("own_share * mean + (1 - own_share) * pattern"))
     )
+
+
+def _for_each_trial(rows: DataFrame) -> DataFrame:
+    weeks = F.explode(F.sequence(F.lit(-TRIAL_WEEKS), F.lit(0)))
+    return rows.withColumn("week", weeks).withColumn("decay", F.explode(F.lit(WEEKLY_DECAYS)))

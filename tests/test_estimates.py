@@ -249,3 +249,14 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
     result = forecast_week(log, models.FORECAST_START).toPandas()
     assert result.actual_plays.sum() == 36
     assert list(result.forecast_plays) == pytest.approx(list(result.actual_plays))
+
+
+def test_the_forecast_follows_a_service_that_has_grown_and_changed_its_hours(spark):
+    start = epoch_ms(models.FORECAST_START)
+    rows = [event(ts=start + day * DAY_MS) for day in range(-70, -35)]
+    rows += [
+        event(ts=start + day * DAY_MS + day % 7 * HOUR_MS + number)
+        for day, number in product(range(-35, 7), range(5))
+    ]
+    result = forecast_week(log_of(spark, rows), models.FORECAST_START).toPandas()
+    assert list(result.forecast_plays) == pytest.approx(list(result.actual_plays))
