@@ -37,11 +37,12 @@ def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFr
     """Merge each partition's files into files of about `file_bytes`; a smaller partition gets one.
 
     Returns each `partition`, as a struct, with `files_before` and `files_after`. The old files stay
-    in use until all new ones are written, so a stop at any moment loses nothing.
+    in use until all new ones are written, so a stop at any moment loses nothing. This rewrites the
+    whole table, unless it has no files to merge.
     """
     pieces = F.least("files_before", F.ceil(F.col("bytes") / file_bytes))
     before = materialize(_count_files(table, "files_before").withColumn("pieces", pieces))
-    tasks = before.agg(F.sum("pieces")).first()[0]
+    tasks, files = before.agg(F.sum("pieces"), F.sum("files_before")).first()
 
     def merge_files(rows: DataFrame) -> DataFrame:
         placed = rows.withColumns(
@@ -50,7 +51,7 @@ def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFr
         sized = lookup_join(placed, before, ["partition"])
         return sized.repartition(tasks, "partition", hash_bucket(["file"], F.col("pieces")))
 
-    if tasks:
+    if tasks != files:
         table.publish(table.read(), replace(table.spec, layout=merge_files))
     after = _count_files(table, "files_after")
     return before.join(after, "partition").select("partition", "files_before", "files_after")

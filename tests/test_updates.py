@@ -127,6 +127,9 @@ def test_compaction_survives_a_stop_and_keeps_every_row(scattered):
     files = maintenance.compact(scattered).select("partition.month", "files_before", "files_after")
     assert rows_of(files) == [(None, 6, 1), (10, 6, 1), (11, 6, 1)]
     assert rows_of(scattered.read()) == rows
+    compact_version = scattered.version()
+    maintenance.compact(scattered)
+    assert scattered.version() == compact_version
 
 
 def test_compaction_gives_a_large_partition_several_files(scattered):
