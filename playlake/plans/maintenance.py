@@ -28,7 +28,10 @@ TIME_BY_DELIVERY = replace(
 
 
 def reload_time_month(time: Table, log: DataFrame, year: int, month: int) -> None:
-    """Rebuild one month of the time table from the log, to take in rows that arrived late."""
+    """Rebuild one month of the time table from the log, to take in rows that arrived late.
+
+    If the log has no play in that month, the stored month stays as it is.
+    """
     first_day = date(year, month, 1)
     time.replace_partitions(time_rows(log.where(during("ts", first_day, add_months(first_day, 1)))))
 

@@ -18,16 +18,22 @@ from playlake.sources.json_text import (
     object_entries,
     parse_records,
 )
+from playlake.sources.layouts import clustered
 from playlake.sources.parquet import Table, TableSpec
 from playlake.sources.raw import CATALOG_GLOB, LogLayout
 
 _LINE = fields(file_path=STRING, line_no=BIGINT, verdict=STRING)
 
 TYPED_LOG = TableSpec("typed_log", fields(*_LINE, *LOG_EVENT))
-LOG_QUARANTINE = TableSpec("log_quarantine", fields(*_LINE, body=STRING))
 CLEAN_CATALOG = TableSpec("clean_catalog", fields(*CATALOG_RECORD, file_path=STRING))
+# Every task finds a few faulty rows, so the quarantines gather them before they are written.
+LOG_QUARANTINE = TableSpec(
+    "log_quarantine", fields(*_LINE, body=STRING), layout=clustered("verdict")
+)
 CATALOG_QUARANTINE = TableSpec(
-    "catalog_quarantine", fields(file_path=STRING, rules=ArrayType(STRING), body=STRING)
+    "catalog_quarantine",
+    fields(file_path=STRING, rules=ArrayType(STRING), body=STRING),
+    layout=clustered("rules"),
 )
 
 

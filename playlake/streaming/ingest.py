@@ -88,6 +88,8 @@ class LiveSongplays(StreamingJob):
         self.off_time = Table(spark, folder, OFF_TIME_ROWS)
         records = Table(spark, folder, incremental.MATCH_RECORDS)
         self._records = records.overwrite(incremental.match_records(catalog)).read()
+        # Any other join reads a batch twice, or, to an empty table, not at all.
+        self._joins_in_one_pass = fits_broadcast(self._records) and not self._records.isEmpty()
         self._batches_begun = Ledger(spark, join_path(folder, "_batches_begun"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -105,7 +107,6 @@ class LiveSongplays(StreamingJob):
         is_first_try = self._batches_begun.last() <= batch_id
         if is_first_try:
             self._batches_begun.record(batch_id + 1)
-        is_read_once = is_first_try and fits_broadcast(self._records)
-        played = new_plays if is_read_once else materialize(new_plays)
+        played = new_plays if is_first_try and self._joins_in_one_pass else materialize(new_plays)
         matches = match_titles(played, self._records, played)
         incremental.append_matches(self.fact, matches, None if is_first_try else played)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ COPY_SALTS = 1_024
 
 OFF_TIME_ROWS = TableSpec("off_time_rows", schemas.LISTEN_LOG, layout=clustered("file_date"))
 
+# A query copies the session's settings as it starts, so jobs take turns changing them.
+_starting = Lock()
+
 
 class StreamingJob(ABC):
     """A job with its tables and checkpoints in one folder; started again there, it resumes.
@@ -64,7 +68,7 @@ class StreamingJob(ABC):
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with session_settings(self.spark, settings):
+        with _starting, session_settings(self.spark, settings):
             queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -113,10 +117,17 @@ def file_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
 
 
 def batch_sink(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch's new and changed rows to `store`, which must bear getting a batch twice."""
+    """Hand each batch's new and changed rows to `store`.
+
+    It must compute all of them, which commits the stream's state, and bear getting a batch twice.
+    """
 
     def store_and_clean_up(batch: DataFrame, batch_id: int) -> None:
-        with temporary_steps(batch.sparkSession):
+        spark = batch.sparkSession
+        # Spark turns this off to keep the state's partitions fixed. That part is planned by now,
+        # and without it every write of the batch would leave a file per shuffle partition.
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        with session_settings(spark, adaptive), temporary_steps(spark):
             store(batch, batch_id)
 
     return rows.writeStream.outputMode("update").foreachBatch(store_and_clean_up)

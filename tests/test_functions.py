@@ -49,9 +49,10 @@ def test_keys_tell_apart_rows_that_would_concatenate_alike(spark):
 
 
 def test_normalizing_touches_only_case_and_plain_spaces(spark):
-    titles = frame(spark, [("  CAFÉ   Au\tLait ",), (" a",), (" ",), (None,)], "title string")
+    hard = "\N{NO-BREAK SPACE}a"
+    titles = frame(spark, [("  CAFÉ   Au\tLait ",), (hard,), (" ",), (None,)], "title string")
     normal = titles.select(text.normalized("title"))
-    assert rows_of(normal) == in_order([("café au\tlait",), (" a",), ("",), (None,)])
+    assert rows_of(normal) == in_order([("café au\tlait",), (hard,), ("",), (None,)])
 
 
 def test_a_glob_matches_whole_paths_and_its_star_no_slash(spark):

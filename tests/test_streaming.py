@@ -14,7 +14,7 @@ from playlake.streaming.job import StreamingJob
 from playlake.streaming.journeys import ListeningSpells, UpgradeAttribution
 from playlake.streaming.monitors import HourlyActivity, TrendingSongs, UserStates
 from playlake.streaming.replay import replay_days
-from tests.compare import rows_of
+from tests.compare import data_files, rows_of
 from tests.rows import NOON, catalog_of, event, json_line, log_of, ms, record, write_files
 from tests.stops import stop_at
 
@@ -71,6 +71,21 @@ def test_the_live_fact_has_each_play_once_after_a_stop(spark, lake, was_written)
     assert rows_of(job.off_time.read().select("user_id", "ts")) == [("1", None), ("3", NOON)]
 
 
+def test_a_small_batch_gives_each_table_one_file(spark, lake):
+    job = LiveSongplays(spark, lake, catalog_of(spark, [record()]))
+    rows = [event(user_id=str(user), ts=ts) for user in range(40) for ts in (NOON, None)]
+    replay_days(job, log_of(spark, rows).repartition(4), batches=1)
+    assert len(data_files(job.fact.path)) == 1
+    assert len(data_files(job.off_time.path)) == 1
+
+
+def test_plays_are_remembered_even_if_the_catalog_is_empty(spark, lake):
+    deliver(LiveSongplays(spark, lake, catalog_of(spark, [])), event())
+    job = LiveSongplays(spark, lake, catalog_of(spark, [record()]))
+    deliver(job, event(), event(user_id="2"))
+    assert rows_of(job.read().select("user_id")) == [("2",)]
+
+
 @pytest.mark.parametrize("was_written", [False, True])
 def test_hourly_counts_are_exact_after_a_stop(spark, lake, was_written):
     job = HourlyActivity(spark, lake)
