@@ -48,6 +48,14 @@ def test_keys_tell_apart_rows_that_would_concatenate_alike(spark):
         assert len(set(rows_of(pairs.select(key)))) == len(values) ** 2
 
 
+def test_a_retried_task_gives_the_same_salts_in_any_row_order(spark):
+    def salted(order: str) -> list[tuple]:
+        rows = spark.range(500, numPartitions=4).sortWithinPartitions(F.expr(order))
+        return rows_of(rows.select("id", keys.salt(["id"], 50)))
+
+    assert salted("id") == salted("-id")
+
+
 def test_normalizing_touches_only_case_and_plain_spaces(spark):
     hard = "\N{NO-BREAK SPACE}a"
     titles = frame(spark, [("  CAFÉ   Au\tLait ",), (hard,), (" ",), (None,)], "title string")
