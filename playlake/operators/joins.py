@@ -1,8 +1,9 @@
 """Joins that spread the rows of a very frequent key over many tasks.
 
-A right side within Spark's broadcast threshold is broadcast, and then no key decides where a row
-goes. Beyond it, these joins count the keys first and salt the hot ones: adaptive execution splits
-a skewed join only if both sides come straight from a shuffle, and it ignores the output's size.
+A right side that is measured to be within Spark's broadcast threshold is broadcast, and then no key
+decides where a row goes. Beyond it, these joins count the keys first and salt the hot ones:
+adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
+ignores the output's size.
 
 The count reads only the key columns, but it does run its input, so pass a stored table or name a
 cheap `key_source` with about the same keys. Results always equal those of a plain join.
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import salt
-from playlake.operators.sizing import fits_broadcast, use_all_cores
+from playlake.operators.sizing import fits_broadcast, looks_small, use_all_cores
 
 # The most output rows that one key may give one task; the session setting overrides the default.
 TILE_ROWS_SETTING = "spark.playlake.join.tileRows"
@@ -38,7 +39,7 @@ def lookup_join(
     """Join `rows` (inner, left, semi or anti) to a `lookup` that has only a few rows per key."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, hot_keys(key_source or rows, on))
+    return salted_join(rows, _not_broadcast(lookup), on, how, hot_keys(key_source or rows, on))
 
 
 def fanout_join(
@@ -47,7 +48,15 @@ def fanout_join(
     """Inner-join two sides that may both repeat a key, keeping each task's output bounded."""
     if fits_broadcast(right):
         return use_all_cores(left).join(F.broadcast(right), list(on))
-    return salted_join(left, right, on, "inner", hot_keys(key_source or left, on, right))
+    return tiled_join(left, right, on, key_source)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
+    """A `fanout_join` whose right side is known to be too large to broadcast."""
+    grids = hot_keys(key_source or left, on, right)
+    return salted_join(left, _not_broadcast(right), on, "inner", grids)
 
 
 def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None) -> Grids:
@@ -91,6 +100,11 @@ def salted_join(
     return left_tiles.join(right_tiles.hint("merge"), [*on, *tile], how).drop(*tile)
 
 
+def _not_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, by its own estimate, rows that were found to be too large."""
+    return rows.hint("merge") if looks_small(rows) else rows
+
+
 def _grid(left_rows: int, right_rows: int, tile_rows: int) -> tuple[int, int]:
     """Choose tiles that are as square as possible, which copies the fewest rows."""
     tiles = min(math.ceil(left_rows * right_rows / tile_rows), MAX_TILES)

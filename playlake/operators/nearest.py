@@ -81,10 +81,12 @@ def _candidate_pairs(places: DataFrame, wanted: int, max_distance_m: int) -> Dat
         .select("place", *_AXES, radius.alias("radius"))
         .withColumn("level", F.ceil(F.log2("radius")).cast("int"))
     )
+    searched_levels = searches.agg(F.collect_set("level")).first()[0]
     for axis in _AXES:
         first, last = (_cell_index(F.col(axis) + side * F.col("radius")) for side in (-1, 1))
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    others = in_cells.select(*_CELL, F.col("place").alias("other_place"), "ids")
+    others = in_cells.where(F.col("level").isin(searched_levels))
+    others = others.select(*_CELL, F.col("place").alias("other_place"), "ids")
     return fanout_join(searches.select(*_CELL, "place"), others, _CELL)
 
 

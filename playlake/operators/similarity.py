@@ -84,7 +84,7 @@ def _candidate_pairs(elements: DataFrame, bands: int, min_jaccard: float) -> Dat
 def _measure(candidates: DataFrame, elements: DataFrame) -> DataFrame:
     sought = fanout_join(candidates, elements.toDF("a", "element"), ["a"])
     return (
-        sought.join(elements.toDF("b", "element"), ["b", "element"])
+        lookup_join(sought, elements.toDF("b", "element"), ["b", "element"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))

@@ -1,18 +1,32 @@
-"""Choices that depend on the size of a DataFrame, made from Spark's estimate without running it."""
+"""Choices of plan that depend on the size of a DataFrame. None of them changes a result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A scan gives a task at least 4 MB, so with less than this per core it leaves most cores idle.
 SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 LEAST_BYTES_PER_TASK = 32 * 1024
 # Estimates go by compressed files, whose rows take several times as much in a shuffle.
 INPUT_BYTES_PER_SHUFFLE_TASK = 16 * 1024 * 1024
+# What a row costs in a hash table beside its values.
+ROW_OVERHEAD_BYTES = 16
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Tell whether Spark estimates the rows to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Tell whether the rows really are within that threshold.
+
+    The estimate goes by compressed files and ignores `explode`, so millions of equal rows can look
+    small. Rows that look small are therefore measured.
+    """
+    if not looks_small(rows):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= _broadcast_threshold(rows)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -35,5 +49,9 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

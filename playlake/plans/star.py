@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from playlake.functions.calendar import DAY_MS, time_parts
 from playlake.functions.keys import content_id
 from playlake.functions.text import filled
-from playlake.operators.joins import fanout_join, lookup_join
-from playlake.operators.sizing import fits_broadcast
+from playlake.operators.joins import lookup_join, tiled_join
+from playlake.operators.sizing import fits_broadcast, looks_small
 from playlake.plans.events import PAID, PLAY_KEY, per_play, play_rows, plays
 from playlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, fields
 from playlake.scratch import materialize, materialize_all
@@ -93,8 +93,13 @@ class Star:
         self.spark = spark
         self.match_artist = match_artist
         specs = (SONGS_BY_YEAR if songs_by_year else SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
-        self.tables = [Table(spark, lake, replace(spec, compression=compression)) for spec in specs]
-        self.songs, self.artists, self.users, self.time, self.songplays = self.tables
+        tables = (Table(spark, lake, replace(spec, compression=compression)) for spec in specs)
+        self.songs, self.artists, self.users, self.time, self.songplays = tables
+
+    @property
+    def tables(self) -> list[Table]:
+        """The four dimensions, and then the fact."""
+        return [self.songs, self.artists, self.users, self.time, self.songplays]
 
 
 def release_year() -> Column:
@@ -142,7 +147,7 @@ def match_titles(
     titled = records.where(F.col("title").isNotNull()).withColumnRenamed("title", "song")
     if fits_broadcast(titled):
         return played.join(F.broadcast(titled), on)
-    return fanout_join(played, titled, on, key_source)
+    return tiled_join(played, titled, on, key_source)
 
 
 def songplay_rows(log: DataFrame, catalog: DataFrame, match_artist: bool = False) -> DataFrame:
@@ -183,9 +188,11 @@ def wide_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     records = catalog.select("title", "song_id", "artist_id", F.col("year").alias("release_year"))
     users, records = materialize_all(users, lookup_join(records, artists, ["artist_id"], "left"))
     played = per_play(log, "ts", "user_id", "level", "song")
-    played = lookup_join(played, users, ["user_id"], "left", key_source=play_rows(log))
+    if not (looks_small(users) and looks_small(records)):
+        # Both joins then look for hot keys, in these few columns and not in the log.
+        played = materialize(played)
     return (
-        match_titles(played, records, play_rows(log))
+        match_titles(lookup_join(played, users, ["user_id"], "left"), records, played)
         .withColumns(time_parts("ts"))
         .select(
             "start_time",
@@ -215,7 +222,7 @@ def count_songplays(
     played = per_play(log, *keys).groupBy(*keys).agg(F.count("*").alias("plays"))
     records = catalog.groupBy("title", *by_record).count()
     # A join that cannot broadcast reads its input twice, first to find the hot titles.
-    played = played if fits_broadcast(records) else materialize(played)
+    played = played if looks_small(records) else materialize(played)
     return (
         match_titles(played, records, played)
         .groupBy(*by_record, *by_play)

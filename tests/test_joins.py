@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators import joins
 from playlake.operators.joins import fanout_join, lookup_join
+from playlake.operators.sizing import looks_small
 from playlake.scratch import materialize
 from playlake.session import session_settings
 from tests.compare import largest_task_share, plan_of, rows_of
@@ -51,3 +52,12 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark, join):
     assert "BroadcastHashJoin" in plan_of(join(left, right, ["key"]))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert "Broadcast" not in plan_of(join(left, right, ["key"]))
+
+
+@pytest.mark.parametrize("join", [lookup_join, fanout_join])
+def test_a_side_is_sized_after_its_explode(spark, join):
+    right = spark.range(2_000).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS key")
+    assert looks_small(right)
+    joined = join(spark.range(5).toDF("key"), right, ["key"])
+    assert "Broadcast" not in plan_of(joined)
+    assert joined.count() == 5
