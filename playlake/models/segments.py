@@ -21,11 +21,19 @@ def day_part_shares(log: DataFrame) -> DataFrame:
     return starts.groupBy("user_id").agg(*shares)
 
 
-def segment_listeners(log: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add to each user's shares a `segment` from 0, learned by k-means."""
+def segment_listeners(
+    log: DataFrame, segments: int = 4, seed: int = 1, max_iterations: int = 300
+) -> DataFrame:
+    """Add to each user's shares a `segment` from 0, learned by k-means.
+
+    It fails if the centres have not come to rest before `max_iterations`.
+    """
     shares = materialize(day_part_shares(log))
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=max_iterations, predictionCol="segment")
+    model = k_means.fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"The segments did not converge in {max_iterations} iterations")
     return model.transform(points).drop("features")

@@ -1,6 +1,6 @@
 """Predicting who upgrades and who stays away next month.
 
-Users are described as they were on the first day of a month. Earlier months, whose outcome is
+Users are described as they were on the first day of a month. All earlier months, whose outcome is
 known by the cutoff, train a logistic regression that then scores the month starting at the cutoff.
 What happened in that month is returned for comparison and has no part in the prediction.
 """
@@ -12,11 +12,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import add_months, utc_day
+from playlake.functions.calendar import utc_day
 from playlake.plans.events import FREE, UPGRADE_ORDER, UPGRADE_VIEW, is_error, user_rows
 from playlake.scratch import materialize
 
-TRAINING_MONTHS = 2
 RIDGE_PENALTY = 0.005
 
 
@@ -36,8 +35,9 @@ def user_months(log: DataFrame, cutoff: date) -> DataFrame:
     """One row per known user and `month`: level and `features` before it, outcomes in it."""
     if cutoff.day != 1:
         raise ValueError(f"The cutoff must be the first day of a month, not {cutoff}")
-    months = [add_months(cutoff, -back) for back in range(TRAINING_MONTHS + 1)]
     day, month = F.col("day"), F.col("month")
+    own_month = F.trunc(day, "month")
+    months_left = F.months_between(F.lit(cutoff), own_month).cast("int")
     before = day < month
     month_before = before & (day >= F.add_months(month, -1))
     within = ~before & (day < F.add_months(month, 1))
@@ -58,7 +58,9 @@ def user_months(log: DataFrame, cutoff: date) -> DataFrame:
     )
     return (
         _user_days(log)
-        .withColumn("month", F.explode(F.lit(months)))
+        .where(own_month <= cutoff)
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), months_left)))
+        .withColumn("month", F.add_months(own_month, "months_later"))
         .groupBy("user_id", "month")
         .agg(
             F.when(F.bool_or(before), features).alias("features"),
@@ -97,7 +99,10 @@ def _predict(users: DataFrame, outcome: str, cutoff: date) -> DataFrame:
     training, current = users.where(F.col("month") < cutoff), users.where(F.col("month") == cutoff)
     examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positives < examples:
-        current = LogisticRegression(regParam=RIDGE_PENALTY).fit(training).transform(current)
+        model = LogisticRegression(regParam=RIDGE_PENALTY).fit(training)
+        if model.summary.totalIterations >= model.getMaxIter():
+            raise RuntimeError(f"The model of who {outcome} did not converge")
+        current = model.transform(current)
         # Tasks finish in any order, which moves the last digits of the fit from run to run.
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import Grids, hot_keys, lookup_join, salted_join
 from playlake.operators.ranking import greatest_per_key
-from playlake.scratch import materialize
+from playlake.scratch import materialize, release, supersede
 from playlake.session import run_together
 
 ITERATIONS_PER_WRITE = 5
@@ -39,7 +39,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
     moved = lookup_join(links, least, ["parent"], "left")
     parent = F.coalesce("grandparent", "parent").alias("parent")
-    return materialize(moved.select("child", parent).distinct())
+    return supersede(links, moved.select("child", parent).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("child").agg(F.min("parent").alias("least"))
     child = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     moved = lookup_join(links, least, ["child"]).select(child, "least")
-    return materialize(moved.toDF("child", "parent").distinct())
+    return supersede(links, moved.toDF("child", "parent").distinct())
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -72,7 +72,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     hubs = hot_keys(links, ["id"])
 
     pool = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
-    held = pool.withColumn("held", F.lit(1.0))
+    held = stored = pool.withColumn("held", F.lit(1.0))
     for done in range(1, iterations + 1):
         held = (
             salted_join(links, held, ["id"], "inner", hubs)
@@ -80,7 +80,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             .agg(F.sum(F.col("share") * F.col("held")).alias("held"))
         )
         if done % ITERATIONS_PER_WRITE == 0 or done == iterations:
-            held = materialize(held)
+            held = stored = supersede(stored, held)
+    release(links)
     pooled = held.where(F.col("id") == _POOL).select("held").scalar()
     score = F.zeroifnull("held") + even_share * pooled
     return nodes.join(held, "id", "left").select("node", score.alias("score"))
@@ -102,17 +103,17 @@ def _links_with_pool(
     return materialize(links.union(from_pool))
 
 
-def bipartite_communities(
-    edges: DataFrame, min_gain: float = 0.002, max_sweeps: int = 20
-) -> DataFrame:
+def bipartite_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Group items by the members that they share; return each `item` with its group's `label`.
 
     Edges are unique pairs of `member` and `item` with a whole-number `weight`. Members and items
     take turns adopting the neighbouring label that most exceeds what chance would give it, which
     keeps popular items from swallowing the rest (Barber and Clark: Detecting Network Communities by
     Propagating Labels under Constraints, 2009). No pairs of items are ever formed. It stops when
-    one turn raises the modularity by less than `min_gain`.
+    one turn raises the modularity by less than `min_gain`. No turn lowers it, so that must happen.
     """
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, not {min_gain}")
     weighed = edges
     for side in ("member", "item"):
         degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
@@ -127,12 +128,15 @@ def bipartite_communities(
         edges.sparkSession, *(partial(hot_keys, edges, [side]) for side in ("member", "item"))
     )
     adopt = partial(_adopt_labels, weighed, F.lit(float(total_weight)))
-    for _ in range(max_sweeps):
+    gain = min_gain
+    while gain >= min_gain:
         members = adopt("member", "item", items, hot_items)
+        release(items)
         items = adopt("item", "member", members, hot_members)
         gains = items.select("gain").union(members.select(-F.col("gain")))
-        if gains.agg(F.sum("gain")).first()[0] < min_gain:
-            break
+        gain = gains.agg(F.sum("gain")).first()[0]
+        release(members)
+    release(weighed)
     return items.select("item", "label")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import fanout_join, lookup_join
-from playlake.scratch import materialize
+from playlake.scratch import materialize, release, supersede
 
 # As many as a bigint has bits beside its sign.
 MASKED_BASKETS = 63
@@ -33,7 +33,8 @@ def frequent_sets(
     """
     contents = materialize(contents.select(*basket, F.col(item).alias("item")).distinct())
     basket_sizes = contents.groupBy(*basket).count()
-    marked = contents.join(F.broadcast(_largest_baskets(basket_sizes, basket)), [*basket], "left")
+    largest = _largest_baskets(basket_sizes, basket)
+    marked = contents.join(F.broadcast(largest), [*basket], "left")
     items = materialize(
         marked.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
@@ -48,10 +49,11 @@ def frequent_sets(
         .select(*basket, F.isnull("bit").alias("counts"), F.col("rank").alias("rank_1"), "mask")
     )
 
-    found = []
+    found, stored = [], occurrences
     for size in range(2, max(sizes) + 1):
         ranks = [f"rank_{number}" for number in range(1, size + 1)]
-        candidates = _extend(materialize(occurrences), basket, ranks)
+        stored = supersede(stored, occurrences)
+        candidates = _extend(stored, basket, ranks)
         frequent = materialize(
             candidates.groupBy(*ranks, "mask")
             .agg((F.count_if("counts") + F.bit_count("mask")).alias("set_baskets"))
@@ -61,6 +63,7 @@ def frequent_sets(
             found.append(frequent.select(F.array(*ranks).alias("ranks"), "set_baskets"))
         if size < max(sizes):
             occurrences = lookup_join(candidates, frequent.select(*ranks), ranks, "semi")
+    release(stored, largest)
 
     sets = _name_members(reduce(DataFrame.union, found), items)
     return sets.withColumn("all_baskets", basket_sizes.agg(F.count("*")).scalar())

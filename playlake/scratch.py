@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from playlake.sources.filesystem import join_path, locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+_step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = join_path(_steps_folder.get() or shared_folder(spark), f"step-{uuid.uuid4().hex}")
     rows.write.parquet(path, compression="snappy")
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_paths[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned, once their readers are stored too.
+
+    Any other DataFrame is left alone.
+    """
+    for step in steps:
+        if step in _step_paths:
+            system, location = locate(step.sparkSession, _step_paths.pop(step))
+            system.delete(location, True)
+
+
+def supersede(step: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, and release the step of which they were the last reader."""
+    stored = materialize(rows)
+    release(step)
+    return stored
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -16,7 +16,7 @@ from playlake.models.forecast import forecast_week
 from playlake.models.recommendations import POPULARITY_WEIGHT, recommend
 from playlake.models.release_years import estimate_years
 from playlake.models.segments import DAY_PARTS, segment_listeners
-from playlake.models.user_outcomes import predict_churn, predict_upgrades
+from playlake.models.user_outcomes import predict_churn, predict_upgrades, user_months
 from playlake.reports import sketches
 from playlake.sources.inputs import listen_log
 from tests.compare import rows_of, run_sql
@@ -201,6 +201,16 @@ def test_listeners_of_the_same_time_of_day_share_a_segment(spark, habits):
     assert len(pairs) == len({segment for _, segment in pairs}) == habits
 
 
+def test_every_earlier_month_is_a_training_example(spark):
+    months = user_months(log_of(spark, [event(ts=ms("2018-03-20"))]), models.CUTOFF)
+    assert [day.month for (day,) in rows_of(months.select("month"))] == [*range(4, 13), 1]
+
+
+def test_segments_that_have_not_converged_fail(log):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        segment_listeners(log, max_iterations=2)
+
+
 def test_segments_are_compact_and_users_lie_nearest_to_their_own(spark, large_sample_data):
     result = models.listener_segments(spark, large_sample_data).toPandas()
     points = result[list(DAY_PARTS)]

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from playlake.schemas import BIGINT, INT, STRING, fields
-from playlake.scratch import materialize, shared_folder, temporary_steps
+from playlake.scratch import materialize, release, shared_folder, supersede, temporary_steps
 from playlake.session import run_together, session_settings
 from playlake.sources.layouts import clustered
 from playlake.sources.parquet import Table, TableSpec
@@ -104,10 +104,19 @@ def test_each_layout_picks_its_own_files(spark, tmp_path, location):
     assert rows_of(FileTree(spark, root).catalog_text()) == [(song, song)]
 
 
-def test_temporary_steps_removes_only_the_steps_of_its_block(spark):
-    def is_stored(rows) -> bool:
-        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+def is_stored(rows) -> bool:
+    return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+
+def test_only_steps_can_be_released(spark, lake):
+    table = Table(spark, lake, ITEMS).overwrite(items(spark, (1, 1994, "a"))).read()
+    first = supersede(table, table.select("id"))
+    second = supersede(first, first)
+    release(first, second.select("id"))
+    assert [is_stored(rows) for rows in (table, first, second)] == [True, False, True]
 
+
+def test_temporary_steps_removes_only_the_steps_of_its_block(spark):
     before = materialize(spark.range(3))
     with temporary_steps(spark):
         (threaded,) = run_together(spark, lambda: materialize(before))
