@@ -14,8 +14,8 @@ from playlake.session import run_together
 from playlake.sources.json_text import (
     MALFORMED,
     WRONG_TYPE,
+    entry_kinds,
     is_readable,
-    object_entries,
     parse_records,
 )
 from playlake.sources.layouts import clustered
@@ -66,14 +66,6 @@ def schema_drift(text: DataFrame, declared: StructType) -> DataFrame:
 
     Integers mixed with other numbers give `double`. Any other mix, or only nulls, gives `string`.
     """
-    spark_type = F.schema_of_variant("value")
-    outer_type = F.substring_index(F.substring_index(spark_type, "<", 1), "(", 1)
-    seen = object_entries(text).select("key", outer_type.alias("type")).distinct()
-    kind = (
-        F.when(F.col("type") == "DECIMAL", "double")
-        .when(F.col("type") == "OBJECT", "struct")
-        .when(F.col("type") != "VOID", F.lower("type"))
-    )
     kinds = F.col("kinds")
     inferred = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -84,8 +76,10 @@ def schema_drift(text: DataFrame, declared: StructType) -> DataFrame:
         F.lit(declared.names), F.lit([field.dataType.simpleString() for field in declared])
     )
     return (
-        seen.groupBy("key")
-        .agg(F.collect_set(kind).alias("kinds"))
+        entry_kinds(text)
+        .distinct()
+        .groupBy("key")
+        .agg(F.collect_set("kind").alias("kinds"))
         .select(
             F.col("key").alias("field"),
             inferred.alias("inferred_type"),

@@ -7,10 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from playlake.operators.sizing import looks_small
 from playlake.plans import loads, star
 from playlake.plans.star import Star
+from playlake.scratch import materialize
 from playlake.sources import inputs
-from playlake.sources.raw import FileTree, LogLayout
+from playlake.sources.raw import FileTree, LogLayout, NoInput
 from tests.compare import data_files, largest_task_share, plan_of, rows_of
 from tests.rows import NOON, catalog_of, event, json_line, log_of, ms, record, write_files
 
@@ -108,6 +110,41 @@ def test_a_missing_input_fails_before_any_table_is_touched(loaded, tmp_path):
     assert loaded.songplays.read().count() == 4
 
 
+def test_a_layout_that_matches_no_file_fails_before_any_table_is_touched(loaded, tmp_path):
+    files = {"song_data/A/B/C/1.json": ["{}"], "log_data/events.json": [json_line(event())]}
+    with pytest.raises(NoInput, match="log_data"):
+        loads.load_star(FileTree(loaded.spark, write_files(tmp_path, files)), loaded)
+    assert [table.read().count() for table in loaded.tables] == [4, 4, 4, 6, 4]
+
+
+def test_catalog_files_may_be_indented_or_hold_a_record_per_line(spark, tmp_path, lake):
+    files = {
+        "indented": ["\N{BYTE ORDER MARK}" + json.dumps(record("S1"), indent=2)],
+        "lines": ['{"cut off', json.dumps(record("S2")), json.dumps(record("S3"))],
+        "large": [json.dumps(record("S4"))] * 10_000,
+    }
+    paths = {f"song_data/A/B/C/{name}.json": lines for name, lines in files.items()}
+    raw = FileTree(spark, write_files(tmp_path / "raw", paths))
+    songs = loads.load_catalog(raw, Star(spark, lake)).songs.read()
+    assert rows_of(songs.select("song_id")) == [("S1",), ("S2",), ("S3",), ("S4",)]
+
+
+def test_a_load_reports_what_it_skipped(spark, raw_folder, lake):
+    reports = []
+    loads.load_star(FileTree(spark, raw_folder), Star(spark, lake), reports.append)
+    assert sorted(reports) == [
+        "log_data/*/*/*.json: skipped 1 files and 1 malformed records",
+        "song_data/*/*/*/*.json: skipped 0 files and 0 malformed records",
+    ]
+
+
+def test_millions_of_equal_records_are_not_broadcast(spark):
+    copies = catalog_of(spark, [record()]).crossJoin(spark.range(3_000_000)).drop("id")
+    catalog = materialize(copies)
+    assert looks_small(catalog)
+    assert "Broadcast" not in plan_of(star.songplay_rows(log_of(spark, [event()]), catalog))
+
+
 def test_stable_ids_survive_reordered_repeated_and_added_rows(spark):
     log = [event(location=None), event(location=""), event(user_agent="")]
     first = rows_of(star.stable_songplays(log_of(spark, log), catalog_of(spark, CATALOG)))
