@@ -7,12 +7,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import time_parts
-from playlake.plans.events import play_rows
-from playlake.plans.star import Star, count_songplays
+from playlake.plans.star import Star
 from playlake.scratch import materialize
 from playlake.sources.filesystem import child_names, join_path
 
+# The expected answers share no code with the load, so a fault in the load cannot hide in them.
+# The epoch began on a Thursday, which is weekday 5.
+_PLAYED_SQL = """
+    SELECT *, pmod(floor(ts / 3600000), 24) AS hour,
+           pmod(floor(ts / 86400000) + 4, 7) + 1 AS weekday
+    FROM {log} WHERE page = 'NextSong'"""
+_FACT_COUNTS_SQL = """
+    WITH plays AS (
+        SELECT DISTINCT song, level, weekday, md5(to_json(struct(
+            ts, user_id, artist, session_id, location, user_agent))) AS other_columns
+        FROM {played}
+    )
+    SELECT song_id, artist_id, level, weekday, sum(starts * records) AS plays
+    FROM (SELECT song, level, weekday, count(*) AS starts FROM plays GROUP BY ALL)
+    JOIN (SELECT title, song_id, artist_id, count(*) AS records FROM {catalog} GROUP BY ALL)
+    ON title = song
+    GROUP BY ALL"""
+
 
 @dataclass(frozen=True)
 class Expectation:
@@ -53,8 +69,8 @@ def read_expectations(spark: SparkSession, folder: str) -> list[Expectation]:
 
 def standard_expectations(log: DataFrame, catalog: DataFrame) -> list[Expectation]:
     """Everyday questions on each table and on joins, answered from the inputs without the star."""
-    played = play_rows(log).withColumns(time_parts("ts"))
-    plays = count_songplays(played, catalog, ["level", "weekday"], ["song_id", "artist_id"])
+    played = log.sparkSession.sql(_PLAYED_SQL, log=log)
+    plays = log.sparkSession.sql(_FACT_COUNTS_SQL, played=played, catalog=catalog)
     plays, total = materialize(plays), F.sum("plays").alias("plays")
     name = F.struct("user_id", "first_name", "last_name")
     recording = F.struct("song_id", "title", "artist_id", "duration")

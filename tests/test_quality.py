@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake import schemas
+from playlake.functions.calendar import DAY_MS, time_parts
 from playlake.plans.loads import write_star
 from playlake.plans.star import Star, song_rows
 from playlake.quality import acceptance, raw_files
@@ -35,6 +37,30 @@ def test_a_table_unlike_its_declaration_fails(spark, lake, columns, partition_by
         check_schemas([table])
 
 
+@pytest.mark.parametrize("dropped", ["name", "size"])
+def test_one_file_without_a_field_fails(spark, lake, dropped):
+    rows = frame(spark, [("a", None, 1994), (None, -2_000_000_011, 1995)], ITEMS.schema)
+    table = Table(spark, lake, ITEMS).overwrite(rows)
+    nulls = rows_of(check_schemas([table]).select("column_name", "null_count"))
+    assert nulls == [("name", 1), ("size", 1), ("year", 0)]
+    rows.drop(dropped).limit(1).write.parquet(table.path, "append", partitionBy="year")
+    with pytest.raises(SchemaMismatch, match=f"missing field {dropped} in some files$"):
+        check_schemas([table])
+
+
+def test_a_fault_in_the_calendar_of_the_load_is_not_accepted(spark, lake, monkeypatch):
+    def a_day_late(ts):
+        return time_parts(F.col(ts) + DAY_MS)
+
+    monkeypatch.setattr("playlake.plans.star.time_parts", a_day_late)
+    assert "time_parts" not in vars(acceptance)
+    log, catalog = log_of(spark, [event()]), catalog_of(spark, [record()])
+    star = write_star(log, catalog, Star(spark, lake))
+    verdicts = acceptance.compare_results(star, acceptance.standard_expectations(log, catalog))
+    failed = rows_of(verdicts.where("NOT passed").select("check_name"))
+    assert failed == [("plays_per_weekday",), ("starts_per_weekday_and_hour",)]
+
+
 def test_a_missing_table_fails(spark, lake):
     with pytest.raises(SchemaMismatch, match="items"):
         check_schemas([Table(spark, lake, ITEMS)])
