@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.operators.sizing import fits_broadcast
 from playlake.plans import incremental
 from playlake.plans.events import PLAY_KEY, is_play, play_rows
 from playlake.plans.star import SONGPLAYS, match_titles
@@ -14,15 +13,8 @@ from playlake.sources.filesystem import join_path
 from playlake.sources.json_text import BLANK, is_readable, parse_records
 from playlake.sources.parquet import Table, TableSpec
 from playlake.sources.snapshots import Ledger
-from playlake.streaming.job import (
-    OFF_TIME_ROWS,
-    StreamingJob,
-    batch_sink,
-    file_sink,
-    first_arrivals,
-    is_on_time,
-    with_event_time,
-)
+from playlake.streaming.job import StreamingJob, file_sink, first_arrivals
+from playlake.streaming.lateness import WatermarkedJob
 
 LOADED, QUARANTINED = "loaded", "quarantined"
 
@@ -75,7 +67,7 @@ class LogIngest(StreamingJob):
         )
 
 
-class LiveSongplays(StreamingJob):
+class LiveSongplays(WatermarkedJob):
     """Appends the on-time plays of a log stream to the fact, matched against a fixed catalog.
 
     Resent plays are dropped by the stream's state, which the watermark bounds. Rows that are not on
@@ -85,28 +77,21 @@ class LiveSongplays(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self.fact = Table(spark, folder, incremental.GROWING_SONGPLAYS)
-        self.off_time = Table(spark, folder, OFF_TIME_ROWS)
         records = Table(spark, folder, incremental.MATCH_RECORDS)
         self._records = records.overwrite(incremental.match_records(catalog)).read()
-        # Any other join reads a batch twice, or, to an empty table, not at all.
-        self._joins_in_one_pass = fits_broadcast(self._records) and not self._records.isEmpty()
         self._batches_begun = Ledger(spark, join_path(folder, "_batches_begun"))
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        played = with_event_time(play_rows(stream)).select(*PLAY_KEY, "event_time")
-        return {
-            "fact": batch_sink(first_arrivals(played).drop("event_time"), self._append),
-            "off_time": file_sink(stream.where(~is_on_time()), self.off_time),
-        }
-
-    def read(self) -> DataFrame:
-        return self.fact.read().select(*SONGPLAYS.schema.names)
+    def changes(self, log: DataFrame) -> DataFrame:
+        return first_arrivals(play_rows(log).select(*PLAY_KEY, "event_time"))
 
-    def _append(self, new_plays: DataFrame, batch_id: int) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         # Only a batch that was begun before can have rows in the fact already.
         is_first_try = self._batches_begun.last() <= batch_id
         if is_first_try:
             self._batches_begun.record(batch_id + 1)
-        played = new_plays if is_first_try and self._joins_in_one_pass else materialize(new_plays)
+        played = changes.drop("event_time")
         matches = match_titles(played, self._records, played)
         incremental.append_matches(self.fact, matches, None if is_first_try else played)
+
+    def read(self) -> DataFrame:
+        return self.fact.read().select(*SONGPLAYS.schema.names)

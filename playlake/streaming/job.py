@@ -1,32 +1,22 @@
-"""What all streaming jobs share: their folder, how they start, and which rows are on time."""
+"""What all streaming jobs share: their folder, how they start, and how they store batches."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playlake import schemas
-from playlake.functions.calendar import DAY_MS, floor_to
 from playlake.functions.keys import salt
-from playlake.plans.events import delay_days
 from playlake.scratch import temporary_steps
 from playlake.session import session_settings
 from playlake.sources.filesystem import join_path
-from playlake.sources.layouts import clustered
-from playlake.sources.parquet import Table, TableSpec
-
-MAX_DELAY_DAYS = 3
-# If files arrive in the order of their dates, no on-time row is this far behind the newest one.
-WATERMARK_MS = (MAX_DELAY_DAYS + 1) * DAY_MS
+from playlake.sources.parquet import Table
 
 # The most tasks that share the copies of one row.
 COPY_SALTS = 1_024
 
-OFF_TIME_ROWS = TableSpec("off_time_rows", schemas.LISTEN_LOG, layout=clustered("file_date"))
-
 # A query copies the session's settings as it starts, so jobs take turns changing them.
 _starting = Lock()
 
@@ -78,18 +68,6 @@ class StreamingJob(ABC):
                 query.stop()
 
 
-def is_on_time() -> Column:
-    """Tell whether a row arrived on the day of its event or at most `MAX_DELAY_DAYS` after."""
-    return F.col("ts").isNotNull() & delay_days().between(0, MAX_DELAY_DAYS)
-
-
-def with_event_time(rows: DataFrame, step_ms: int = 1) -> DataFrame:
-    """Keep the on-time rows, and add `event_time` with a watermark that drops none of them."""
-    event_time = F.timestamp_millis(floor_to("ts", step_ms))
-    timed = rows.where(is_on_time()).withColumn("event_time", event_time)
-    return timed.withWatermark("event_time", f"{WATERMARK_MS} milliseconds")
-
-
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Pass on each distinct row only in the batch that first holds it, for a `batch_sink`.
 

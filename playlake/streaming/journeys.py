@@ -9,7 +9,6 @@ from playlake.plans.events import UPGRADE_ORDER, UPGRADE_VIEW, play_rows, user_r
 from playlake.schemas import BIGINT, BOOLEAN, STRING, fields
 from playlake.scratch import materialize
 from playlake.sources.parquet import TableSpec
-from playlake.streaming.job import with_event_time
 from playlake.streaming.merging import MergingJob
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
@@ -25,7 +24,7 @@ class ListeningSpells(MergingJob):
     REACH_MS = MAX_PAUSE_MS
 
     def relevant(self, log: DataFrame) -> DataFrame:
-        return with_event_time(user_rows(play_rows(log))).select("user_id", "ts", "event_time")
+        return user_rows(play_rows(log)).select("user_id", "ts", "event_time")
 
     def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
         # Plays in one half hour always share a spell, which leaves a user 48 pieces a day at most.
@@ -72,7 +71,7 @@ class UpgradeAttribution(MergingJob):
     def relevant(self, log: DataFrame) -> DataFrame:
         is_order = (F.col("page") == UPGRADE_ORDER).alias("is_order")
         steps = user_rows(log).where(F.col("page").isin(UPGRADE_VIEW, UPGRADE_ORDER))
-        return with_event_time(steps).select("user_id", "ts", is_order, "event_time")
+        return steps.select("user_id", "ts", is_order, "event_time")
 
     def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
         steps = materialize(open_rows.drop("order_ts").unionByName(new_rows.drop("event_time")))

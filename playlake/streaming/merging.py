@@ -10,14 +10,14 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.schemas import BIGINT, fields
 from playlake.scratch import materialize
 from playlake.sources.filesystem import join_path
 from playlake.sources.parquet import Table, TableSpec
 from playlake.sources.snapshots import SnapshotTable
-from playlake.streaming.job import WATERMARK_MS, StreamingJob, batch_sink, first_arrivals
+from playlake.streaming.job import first_arrivals
+from playlake.streaming.lateness import WATERMARK_MS, WatermarkedJob
 
 
 class SettlingTable:
@@ -54,7 +54,7 @@ class SettlingTable:
         self._open.publish(still_open)
 
 
-class MergingJob(StreamingJob):
+class MergingJob(WatermarkedJob):
     """Merges the stream's new rows with the open rows of a `SettlingTable`, batch by batch.
 
     Attributes:
@@ -71,7 +71,7 @@ class MergingJob(StreamingJob):
 
     @abstractmethod
     def relevant(self, log: DataFrame) -> DataFrame:
-        """Select what the job needs, with a watermarked `event_time`. Equal rows count once."""
+        """Select `event_time` and what else the job needs. Equal rows count once."""
 
     @abstractmethod
     def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
@@ -81,15 +81,13 @@ class MergingJob(StreamingJob):
     def row_time(self) -> Column:
         """The latest `event_time` in a table row, in epoch milliseconds."""
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.SPEC.name: batch_sink(first_arrivals(self.relevant(stream)), self._store)}
+    def changes(self, log: DataFrame) -> DataFrame:
+        return first_arrivals(self.relevant(log))
 
-    def _store(self, new_rows: DataFrame, batch_id: int) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         if batch_id < self.table.finished_batches():
-            # The batch is stored already, but Spark commits its state only by computing it.
-            new_rows.write.format("noop").mode("append").save()
             return
-        merged = materialize(self.merge(new_rows, self.table.open_rows()))
+        merged = materialize(self.merge(changes, self.table.open_rows()))
         newest = merged.agg(F.max(self.row_time())).first()[0] or 0
         settles = self.row_time() + self.REACH_MS < newest - WATERMARK_MS
         self.table.store(merged.where(settles), merged.where(~settles))

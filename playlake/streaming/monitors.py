@@ -21,17 +21,10 @@ from playlake.plans.events import (
     user_rows,
 )
 from playlake.schemas import BIGINT, INT, STRING, TIMESTAMP, fields
-from playlake.sources.parquet import Table, TableSpec
+from playlake.sources.parquet import TableSpec
 from playlake.sources.snapshots import SnapshotTable
-from playlake.streaming.job import (
-    OFF_TIME_ROWS,
-    StreamingJob,
-    batch_sink,
-    drop_copies,
-    file_sink,
-    is_on_time,
-    with_event_time,
-)
+from playlake.streaming.job import StreamingJob, batch_sink, drop_copies
+from playlake.streaming.lateness import WatermarkedJob
 from playlake.streaming.merging import MergingJob
 
 USER_STATES = TableSpec(
@@ -43,6 +36,7 @@ USER_STATES = TableSpec(
         last_seen=TIMESTAMP,
         upgrades=BIGINT,
         downgrades=BIGINT,
+        batch=BIGINT,
     ),
 )
 TRENDING_CHART = TableSpec(
@@ -55,11 +49,15 @@ class UserStates(StreamingJob):
 
     Rows may come in any order and however late, so there is no watermark. The state is one row per
     user and one per order, which is what it takes to recognise a resent order.
+
+    A batch appends only the users that it changed, and each user's latest row counts. The others
+    are cleared out once in `compact_every` batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 100):
         super().__init__(spark, folder)
         self.table = SnapshotTable(spark, folder, USER_STATES)
+        self.compact_every = compact_every
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = user_rows(stream)
@@ -78,23 +76,26 @@ class UserStates(StreamingJob):
                 F.count_if(F.col("page") == DOWNGRADE_ORDER).alias("downgrades"),
             )
         )
-        return {"states": batch_sink(states, self._upsert)}
+        return {"states": batch_sink(states, self._append)}
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._latest().drop("batch")
 
-    def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
-        """Replace stored rows by their new totals. Doing that twice for a batch changes nothing."""
-        stored = self.table.read().withColumn("is_new", F.lit(False))
-        both = changed.withColumn("is_new", F.lit(True)).unionByName(stored)
-        self.table.publish(greatest_per_key(both, ["user_id"], ["is_new"]))
+    def _append(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the users' new totals. Doing that twice for a batch changes no latest row."""
+        self.table.append(changed.withColumn("batch", F.lit(batch_id)))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.table.publish(self._latest())
+
+    def _latest(self) -> DataFrame:
+        return greatest_per_key(self.table.read(), ["user_id"], ["batch"])
 
 
 class HourlyActivity(MergingJob):
     """Counts events, plays, errors and exact distinct users per hour and level.
 
     An hour's users are never gathered into a set: each is a key of the stream's state, and is
-    counted when it first appears. Rows that are not on time go to `off_time`.
+    counted when it first appears.
     """
 
     COUNTS = ("events", "plays", "errors", "users")
@@ -102,15 +103,7 @@ class HourlyActivity(MergingJob):
         "hourly_figures",
         fields(hour_start=TIMESTAMP, level=STRING, **dict.fromkeys(COUNTS, BIGINT)),
     )
-    REACH_MS = HOUR_MS
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.off_time = Table(spark, folder, OFF_TIME_ROWS)
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        off_time = file_sink(stream.where(~is_on_time()), self.off_time)
-        return {**super().writers(stream), "off_time": off_time}
+    STEP_MS = REACH_MS = HOUR_MS
 
     def relevant(self, log: DataFrame) -> DataFrame:
         def thing(key: Sequence[str], **counts_as: Column) -> Column:
@@ -120,8 +113,7 @@ class HourlyActivity(MergingJob):
         # Each row stands for two things that are counted once: its event and its user.
         event = thing(EVENT_KEY, events=F.lit(True), plays=is_play(), errors=is_error())
         user = thing(["user_id"], users=filled("user_id"))
-        things = log.select("ts", "file_date", "level", F.inline(F.array(event, user)))
-        return with_event_time(things, HOUR_MS).drop("ts", "file_date")
+        return log.select("event_time", "level", F.inline(F.array(event, user)))
 
     def merge(self, new_rows: DataFrame, open_rows: DataFrame) -> DataFrame:
         added = new_rows.groupBy("event_time", "level").agg(*map(F.count_if, self.COUNTS))
@@ -135,7 +127,7 @@ class HourlyActivity(MergingJob):
         return self.table.read()
 
 
-class TrendingSongs(StreamingJob):
+class TrendingSongs(WatermarkedJob):
     """Keeps the most played titles of every 24-hour period; a period starts every six hours.
 
     Counts only grow, so a title can enter the chart only in a batch that changes its count. The
@@ -147,21 +139,20 @@ class TrendingSongs(StreamingJob):
         self.table = SnapshotTable(spark, folder, TRENDING_CHART)
         self.size = size
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        played = with_event_time(play_rows(stream).where(filled("song")))
-        counts = (
+    def changes(self, log: DataFrame) -> DataFrame:
+        played = play_rows(log).where(filled("song"))
+        return (
             drop_copies(played.select("event_time", "song", *fingerprint(PLAY_KEY)))
             .groupBy(F.window("event_time", "24 hours", "6 hours"), "song")
-            .agg(F.count("*").alias("plays"))
-            .select(F.col("window.start").alias("period_start"), "song", "plays")
+            .agg(F.count("*").alias("plays"), F.max("event_time").alias("event_time"))
+            .select(F.col("window.start").alias("period_start"), "song", "plays", "event_time")
         )
-        return {"chart": batch_sink(counts, self._rank)}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _rank(self, changed: DataFrame, _batch_id: int) -> None:
-        contenders = changed.unionByName(self.table.read().drop("position"))
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        contenders = changes.drop("event_time").unionByName(self.table.read().drop("position"))
         counts = contenders.groupBy("period_start", "song").agg(F.max("plays").alias("plays"))
         order = [F.desc("plays"), "song"]
         self.table.publish(top_per_group(counts, ["period_start"], order, self.size))

@@ -1,55 +1,65 @@
 """Feeding a stored table through a streaming job, to fill the job's tables from history.
 
 The table is not copied. What streams in is a notice for each part that has arrived, such as a day,
-and every batch reads the rows of its notices from where they lie. After a stop, repeat the call.
+and every batch reads the rows of its notices from where they lie. The stored notices also record
+which parts are done. So after a stop, or when the table has gained parts, repeat the call.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
-from itertools import pairwise
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.keys import hash_bucket
 from playlake.operators.sizing import shuffle_tasks
-from playlake.sources.filesystem import exists, join_path
+from playlake.schemas import BIGINT, fields
+from playlake.scratch import materialize, temporary_steps
+from playlake.sources.filesystem import join_path
+from playlake.sources.parquet import Table, TableSpec
 from playlake.sources.snapshots import Ledger
 from playlake.streaming.job import StreamingJob
 
+# A batch's notices are broadcast, so more parts than this make more batches.
+MAX_PARTS_PER_BATCH = 100_000
+
 
 def replay_days(job: StreamingJob, log: DataFrame, batches: int) -> DataFrame:
-    """Feed the log in consecutive ranges of `file_date`, and return the job's result."""
-    first, last = log.agg(F.min("file_date"), F.max("file_date")).first()
-    days = (last - first).days + 1 if first else 0
-    cuts = sorted({days * index // batches for index in range(batches + 1)})
-    ranges = [(first + timedelta(at), first + timedelta(end - 1)) for at, end in pairwise(cuts)]
-    return _replay(job, log, F.col("file_date"), ranges)
+    """Feed the log's new days in consecutive ranges of `file_date`, and return the job's result."""
+    return _replay(job, log, "file_date", batches)
 
 
 def replay_files(job: StreamingJob, lines: DataFrame, batches: int) -> DataFrame:
-    """Feed the lines of whole files, in no particular order, and return the job's result."""
-    ranges = [(bucket, bucket) for bucket in range(batches)]
-    return _replay(job, lines, hash_bucket(["file_path"], batches), ranges)
+    """Feed the lines of new files in ranges of `file_path`, and return the job's result."""
+    return _replay(job, lines, "file_path", batches)
 
 
-def _replay(job: StreamingJob, rows: DataFrame, part: Column, ranges: Sequence[tuple]) -> DataFrame:
-    """Announce each range of parts in turn, and let the job resume on it."""
+def _replay(job: StreamingJob, rows: DataFrame, part: str, batches: int) -> DataFrame:
+    """Finish a batch that was begun, then announce the other parts and let the job resume."""
+    notice = fields(part=rows.schema[part].dataType, batch=BIGINT)
+    notices = Table(job.spark, job.folder, TableSpec("notices", notice))
     finished = Ledger(job.spark, join_path(job.folder, "_replayed"))
-    for batch in range(finished.last(), len(ranges)):
-        # The filter lets the scan skip the other parts. The notices are one row per part.
-        notices = F.broadcast(_announce(job, batch, ranges[batch]))
-        stream = rows.where(part.between(*ranges[batch])).join(notices, part == F.col("_part"))
-        job.catch_up(stream.drop("_part"), state_partitions=shuffle_tasks(rows))
-        finished.record(batch + 1)
-    return job.read()
 
+    def finish_announced() -> None:
+        batch = finished.last()
+        announced = notices.read().where(F.col("batch") == batch)
+        first, last = announced.agg(F.min("part"), F.max("part")).first()
+        if first is not None:
+            arrivals = job.spark.readStream.schema(notice).parquet(notices.path)
+            # The range lets the scan skip the other parts.
+            in_range = rows.where(F.col(part).between(first, last))
+            stream = in_range.join(F.broadcast(arrivals.select(F.col("part").alias(part))), part)
+            job.catch_up(stream, state_partitions=shuffle_tasks(rows))
+            finished.record(batch + 1)
 
-def _announce(job: StreamingJob, batch: int, first_and_last: tuple) -> DataFrame:
-    """Write the notices of a batch, unless an earlier try did, and return the stream of all."""
-    folder = join_path(job.folder, "notices")
-    parts = F.explode(F.sequence(*map(F.lit, first_and_last)))
-    notices = job.spark.range(1, numPartitions=1).select(parts.alias("_part"))
-    if not exists(job.spark, join_path(folder, str(batch), "*.parquet")):
-        notices.write.parquet(join_path(folder, str(batch)), mode="overwrite")
-    return job.spark.readStream.schema(notices.schema).parquet(join_path(folder, "*"))
+    if notices.exists():
+        finish_announced()
+    with temporary_steps(job.spark):
+        parts = rows.select(F.col(part).alias("part")).dropna().distinct()
+        pending = materialize(parts.join(notices.read(), "part", "anti"))
+        count = pending.count()
+        size = min(math.ceil(count / batches), MAX_PARTS_PER_BATCH) or 1
+        for done in range(0, count, size):
+            # One file, so that a batch is announced whole or not at all.
+            chosen = pending.orderBy("part").offset(done).limit(size).coalesce(1)
+            notices.append(chosen.withColumn("batch", F.lit(finished.last())))
+            finish_announced()
+    return job.read()

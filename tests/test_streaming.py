@@ -1,11 +1,14 @@
 """Streaming jobs on files that arrive one by one, with stops in between. All rows are made up."""
 
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from playlake import schemas
 from playlake.functions.calendar import DAY_MS, HOUR_MS, MINUTE_MS
+from playlake.plans.incremental import load_new_files, match_records
+from playlake.scratch import materialize
 from playlake.sources.parquet import Table
 from playlake.sources.raw import FileTree
 from playlake.sources.snapshots import SnapshotTable
@@ -13,9 +16,9 @@ from playlake.streaming.ingest import LiveSongplays, LogIngest
 from playlake.streaming.job import StreamingJob
 from playlake.streaming.journeys import ListeningSpells, UpgradeAttribution
 from playlake.streaming.monitors import HourlyActivity, TrendingSongs, UserStates
-from playlake.streaming.replay import replay_days
+from playlake.streaming.replay import replay_days, replay_files
 from tests.compare import data_files, rows_of
-from tests.rows import NOON, catalog_of, event, json_line, log_of, ms, record, write_files
+from tests.rows import NOON, catalog_of, event, frame, json_line, log_of, ms, record, write_files
 from tests.stops import stop_at
 
 # The last file in which a row of the day of NOON is on time, and the first in which it is late.
@@ -106,6 +109,59 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, lake, owner, step):
     assert rows_of(figures.select("events")) == [(1,), (1,)]
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_replay_resumes_by_date_when_the_log_has_grown(spark, lake, stops):
+    days = [event(ts=NOON + day * DAY_MS) for day in range(9)]
+    with stop_at(StreamingJob, "catch_up", after=True) if stops else nullcontext():
+        replay_days(HourlyActivity(spark, lake), log_of(spark, days[:6]), batches=3)
+    figures = replay_days(HourlyActivity(spark, lake), log_of(spark, days), batches=2)
+    expected = [(after_noon(day * 24 * 60), 1) for day in range(9)]
+    assert rows_of(figures.select("hour_start", "events")) == expected
+
+
+def test_a_batch_of_replayed_files_scans_only_their_range(spark, lake, monkeypatch):
+    queries, start = [], StreamingJob.start
+
+    def remember(*arguments, **trigger):
+        queries.extend(start(*arguments, **trigger))
+        return queries[-1:]
+
+    monkeypatch.setattr(StreamingJob, "start", remember)
+    lines = materialize(frame(spark, [(path, 1, "{}") for path in "abcd"], schemas.LOG_LINES))
+    loaded = replay_files(LogIngest(spark, lake), lines, batches=2).select("file_path", "loaded")
+    assert rows_of(loaded) == [(path, 1) for path in "abcd"]
+    assert "GreaterThanOrEqual(file_path,c)" in queries[-1]._jsq.explainInternal(False)
+
+
+@pytest.mark.parametrize(
+    "kind", [HourlyActivity, ListeningSpells, TrendingSongs, UpgradeAttribution]
+)
+def test_rows_of_a_held_up_file_are_set_aside(spark, lake, kind):
+    def rows_of_day(day: int) -> list[dict]:
+        return [event(ts=NOON + day * DAY_MS, page=page) for page in ("NextSong", "Upgrade")]
+
+    job = kind(spark, lake)
+    deliver(job, *rows_of_day(10))
+    result = rows_of(job.read())
+    for day in (0, 1):
+        deliver(job, *rows_of_day(day))
+    assert rows_of(job.read()) == result
+    set_aside = rows_of(job.off_time.read().select("ts"))
+    assert set_aside == [(NOON,)] * 2 + [(NOON + DAY_MS,)] * 2
+
+
+def test_the_plays_of_a_held_up_file_reach_the_fact_through_the_side_table(spark, lake):
+    catalog = catalog_of(spark, [record()])
+    job = LiveSongplays(spark, lake, catalog)
+    deliver(job, event(), event(ts=NOON + 10 * DAY_MS))
+    with stop_at(Table, "replace_partitions", after=True):
+        deliver(job, event(), event(user_id="2"))
+    deliver(job, event(user_id="3"))
+    assert (job.read().count(), job.off_time.read().count()) == (2, 3)
+    load_new_files(job.fact, job.off_time.read(), match_records(catalog))
+    assert rows_of(job.read().select("user_id")) == [("1",), ("1",), ("2",), ("3",)]
+
+
 def test_the_oldest_on_time_row_still_counts_after_the_newest(spark, lake):
     job = HourlyActivity(spark, lake)
     oldest = event(ts=ms("2018-11-15"), file_date=LAST_CHANCE)
@@ -150,6 +206,18 @@ def test_user_state_takes_rows_in_any_order_and_counts_an_order_once(spark, lake
     assert rows_of(job.read()) == [("1", "paid", datetime(1970, 1, 1), after_noon(60), 1, 0)]
 
 
+def test_a_batch_writes_only_its_own_users_until_the_table_is_compacted(spark, lake):
+    job = UserStates(spark, lake, compact_every=3)
+    deliver(job, *(event(user_id=str(user)) for user in range(50)))
+    files = set(job.table.read().inputFiles())
+    deliver(job, event(ts=NOON + 1, level="paid"))
+    assert files < set(job.table.read().inputFiles())
+    assert (job.table.read().count(), job.read().count()) == (51, 50)
+    deliver(job, event(user_id="2", ts=NOON + 1, level="paid"))
+    assert job.table.read().count() == 50
+    assert rows_of(job.read().where("level = 'paid'").select("user_id")) == [("1",), ("2",)]
+
+
 def test_a_title_enters_the_chart_with_the_plays_it_had_outside_it(spark, lake):
     job = TrendingSongs(spark, lake, size=1)
     deliver(job, *(event(song=song, ts=NOON + at) for at, song in enumerate("AAABB")))
