@@ -14,7 +14,7 @@ from playlake.registry import all_queries
 from playlake.reports import star_counts
 from playlake.scratch import materialize, temporary_steps
 from playlake.session import build_session
-from playlake.sources.raw import FileTree, LogLayout, PackedFiles
+from playlake.sources.raw import FileTree, LogLayout, NoInput, PackedFiles
 from playlake.streaming.ingest import LogIngest
 
 SHOWN_ROWS = 40
@@ -30,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(options)
     except stored_tables.SchemaMismatch as mismatch:
         raise SystemExit(f"Check failed. {mismatch}") from mismatch
+    except NoInput as missing:
+        raise SystemExit(f"No table was changed. {missing}") from missing
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,10 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--match-artist", action="store_true", help="match on title and artist")
     load.add_argument("--compression", default="gzip", help="the Parquet codec")
 
-    _add_star(command("check", _check))
+    _add_stored_star(command("check", _check))
 
     accept = command("accept", _accept)
-    _add_star(accept)
+    _add_stored_star(accept)
     accept.add_argument("expected", help="folder or URI of <name>.sql and <name>.parquet files")
 
     update = command("update", _update)
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--first-day", type=date.fromisoformat, help="earliest file date to take")
     update.add_argument("--last-day", type=date.fromisoformat, help="latest file date to take")
 
-    command("compact", _compact).add_argument("lake", help="folder or URI that update writes to")
+    _add_stored_star(command("compact", _compact))
 
     ingest = command("ingest", _ingest)
     _add_raw_input(ingest)
@@ -87,6 +89,19 @@ def _add_star(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--songs-by-year", action="store_true", help="no folder per artist")
 
 
+def _add_stored_star(parser: argparse.ArgumentParser) -> None:
+    _add_star(parser)
+    parser.add_argument("--daily", action="store_true", help="the tables of update, not of load")
+
+
+def _stored_star(options: argparse.Namespace) -> Star:
+    """The star that the options name. A lake that only updates have written needs no option."""
+    loaded = Star(build_session(), options.lake, options.songs_by_year)
+    daily = DailyTables(loaded.spark, options.lake)
+    only_daily = daily.songplays.exists() and not any(table.exists() for table in loaded.tables)
+    return daily if options.daily or only_daily else loaded
+
+
 def _load(options: argparse.Namespace) -> None:
     """Turn raw JSON files into the star tables, replacing earlier ones."""
     spark = build_session()
@@ -95,12 +110,12 @@ def _load(options: argparse.Namespace) -> None:
     star = Star(
         spark, options.lake, options.songs_by_year, options.match_artist, options.compression
     )
-    stored_tables.storage_report(_LOADS[options.job](raw, star).tables).show()
+    stored_tables.storage_report(_LOADS[options.job](raw, star, report=print).tables).show()
 
 
 def _check(options: argparse.Namespace) -> None:
     """Check the fields and keys of the star tables, and show first counts."""
-    star = Star(build_session(), options.lake, options.songs_by_year)
+    star = _stored_star(options)
     reports = (
         stored_tables.check_schemas(star.tables),
         stored_tables.storage_report(star.tables),
@@ -115,7 +130,7 @@ def _check(options: argparse.Namespace) -> None:
 
 def _accept(options: argparse.Namespace) -> None:
     """Run the analysts' queries on the star tables, and fail unless all give the expected rows."""
-    star = Star(build_session(), options.lake, options.songs_by_year)
+    star = _stored_star(options)
     expectations = acceptance.read_expectations(star.spark, options.expected)
     with temporary_steps(star.spark):
         verdicts = materialize(acceptance.compare_results(star, expectations))
@@ -125,16 +140,17 @@ def _accept(options: argparse.Namespace) -> None:
 
 
 def _update(options: argparse.Namespace) -> None:
-    """Add new log rows and catalog deliveries to the growing fact and the current dimensions."""
+    """Add new log rows and catalog deliveries to the growing star."""
     tables = DailyTables(build_session(), options.lake)
     tables.update_from(options.data, options.first_day, options.last_day)
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small files that updates leave in the growing fact."""
-    spark = build_session()
-    with temporary_steps(spark):
-        compact(DailyTables(spark, options.lake).songplays).orderBy("partition").show(SHOWN_ROWS)
+    """Merge the small files of the time table and of the fact."""
+    star = _stored_star(options)
+    for table in (star.time, star.songplays):
+        with temporary_steps(star.spark):
+            compact(table).orderBy("partition").show(SHOWN_ROWS)
 
 
 def _ingest(options: argparse.Namespace) -> None:

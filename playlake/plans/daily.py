@@ -1,41 +1,58 @@
 """Keeping a lake current between full loads, from each day's log files and catalog deliveries."""
 
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import epoch_ms, time_parts
-from playlake.plans import incremental, upserts
+from playlake.plans import incremental, maintenance, star, upserts
 from playlake.scratch import materialize, temporary_steps
 from playlake.session import run_together
 from playlake.sources import inputs
+from playlake.sources.filesystem import join_path
+from playlake.sources.parquet import Table
 from playlake.sources.snapshots import SnapshotTable
 
 
-class DailyTables:
-    """The tables of one lake that grow by deliveries."""
+class DailyTables(star.Star):
+    """A star that grows by deliveries, in the folder `daily` of a lake.
+
+    Its rows depend only on what was delivered, not on how that was cut into runs or how often it
+    came. Unlike in a full load, `time` has one row per instant, and the fact has columns that
+    recognise a resent play. Beside the star lie each user's and each song's current row.
+    """
 
     def __init__(self, spark: SparkSession, lake: str):
-        self.spark = spark
-        self.songplays = SnapshotTable(spark, lake, incremental.GROWING_SONGPLAYS)
-        self.waiting_plays = SnapshotTable(spark, lake, incremental.WAITING_PLAYS)
-        self.users = SnapshotTable(spark, lake, upserts.CURRENT_USERS)
-        self.songs = SnapshotTable(spark, lake, upserts.CURRENT_SONGS)
+        folder = join_path(lake, "daily")
+        super().__init__(spark, folder, songs_by_year=True)
+        growing = replace(incremental.GROWING_SONGPLAYS, name=star.SONGPLAYS.name)
+        self.songplays = Table(spark, folder, growing)
+        self.waiting_plays = SnapshotTable(spark, folder, incremental.WAITING_PLAYS)
+        self.current_users = SnapshotTable(spark, folder, upserts.CURRENT_USERS)
+        self.current_songs = SnapshotTable(spark, folder, upserts.CURRENT_SONGS)
 
     def update(self, new_log: DataFrame, catalog: DataFrame, updates: DataFrame) -> None:
         """Take in new log rows, given the first catalog and all its `updates` so far.
 
         A play of a title that neither has waits for a later run. After a stop, repeat the call.
         """
+        all_records = catalog.unionByName(updates.select(*catalog.columns))
         with temporary_steps(self.spark):
+            run_together(self.spark, *(partial(_prepare, table) for table in self.tables))
             records = materialize(incremental.match_records(catalog))
             run_together(
                 self.spark,
                 lambda: incremental.load_new_files(self.songplays, new_log, records),
                 lambda: incremental.hold_unmatched(self.waiting_plays, new_log, catalog),
-                lambda: upserts.merge_users(self.users, new_log),
+                lambda: upserts.merge_users(self.current_users, new_log),
                 lambda: self._update_songs(catalog, updates),
+                lambda: self._update_time(new_log),
+                lambda: _add_missing(self.users, star.user_versions(new_log)),
+                lambda: _add_missing(self.songs, star.song_rows(all_records)),
+                lambda: _add_missing(self.artists, star.artist_rows(all_records)),
             )
         incremental.backfill(self.songplays, self.waiting_plays, updates)
 
@@ -68,6 +85,22 @@ class DailyTables:
         )
 
     def _update_songs(self, catalog: DataFrame, updates: DataFrame) -> None:
-        if not self.songs.exists():
-            upserts.start_songs(self.songs, catalog)
-        upserts.merge_songs(self.songs, updates)
+        if not self.current_songs.exists():
+            upserts.start_songs(self.current_songs, catalog)
+        upserts.merge_songs(self.current_songs, updates)
+
+    def _update_time(self, new_log: DataFrame) -> None:
+        stored = incremental.in_period_of(self.time.read(), new_log)
+        self.time.append(star.distinct_times(new_log).join(stored, "start_time", "anti"))
+
+
+def _prepare(table: Table) -> None:
+    """Create a table that is missing, and repair one whose compaction was stopped."""
+    if table.exists():
+        maintenance.recover_compaction(table)
+    else:
+        table.overwrite(table.read())
+
+
+def _add_missing(dimension: Table, rows: DataFrame) -> None:
+    dimension.append(rows.subtract(dimension.read()))

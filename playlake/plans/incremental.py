@@ -20,6 +20,7 @@ from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import BIGINT, DATE, LOG_EVENT, STRING, TIMESTAMP, fields
 from playlake.scratch import materialize, temporary_steps
 from playlake.sources.filesystem import join_path
+from playlake.sources.layouts import clustered
 from playlake.sources.parquet import Table, TableSpec, no_rows
 from playlake.sources.snapshots import Ledger, SnapshotTable
 
@@ -38,12 +39,12 @@ GROWING_SONGPLAYS = replace(
 WAITING_PLAYS = TableSpec(
     "waiting_plays", fields(*(LOG_EVENT[name] for name in PLAY_KEY), first_file_date=DATE)
 )
+RECOVERED_PLAYS = replace(WAITING_PLAYS, name="recovered", layout=clustered("song"))
+USED_RECORDS = TableSpec("used_records", fields(title=STRING, song_id=STRING, artist_id=STRING))
 MATCH_RECORDS = TableSpec(
     "match_records", fields(title=STRING, song_id=STRING, artist_id=STRING, copy=BIGINT)
 )
 
-Fact = Table | SnapshotTable
-
 
 def match_records(catalog: DataFrame) -> DataFrame:
     """Prepare the catalog for matching. Copies are numbered, as each of them makes a fact row."""
@@ -51,7 +52,7 @@ def match_records(catalog: DataFrame) -> DataFrame:
     return number_copies(records, "copy")
 
 
-def load_new_files(fact: Fact, new_log: DataFrame, records: DataFrame) -> None:
+def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
     """Add the plays of new log rows to the fact. `records` come from `match_records`."""
     logged = _logged_plays(new_log)
     append_matches(fact, match_titles(_first_deliveries(logged), records, logged), logged)
@@ -59,27 +60,36 @@ def load_new_files(fact: Fact, new_log: DataFrame, records: DataFrame) -> None:
 
 def hold_unmatched(waiting: SnapshotTable, new_log: DataFrame, catalog: DataFrame) -> None:
     """Add to the waiting plays those that the fact leaves out because no record has their title."""
-    titles = catalog.select(F.col("title").alias("song")).distinct()
     logged = _logged_plays(new_log).where(F.col("song").isNotNull())
-    unmatched = lookup_join(_first_deliveries(logged), titles, ["song"], "anti", logged)
+    unmatched = lookup_join(_first_deliveries(logged), _titles(catalog), ["song"], "anti", logged)
     waiting.publish(_first_deliveries(waiting.read().unionByName(unmatched)))
 
 
-def backfill(fact: Fact, waiting: SnapshotTable, updates: DataFrame) -> None:
-    """Move the waiting plays whose title has now been delivered into the fact.
+def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
+    """Give each play that had to wait a fact row for every distinct record delivered for its title.
 
-    They leave the waiting table last, so a stop in between is made good by the next run.
+    `updates` are all deliveries so far. A recovered play is remembered, and is matched again when
+    its title gets another record, so the fact does not depend on how the runs were cut. The steps
+    are ordered so that a stop between any two is made good by the next run.
     """
-    delivered = updates.groupBy("title", "song_id", "artist_id").agg(
+    recovered = Table(waiting.spark, waiting.path, RECOVERED_PLAYS)
+    used_records = SnapshotTable(waiting.spark, waiting.path, USED_RECORDS)
+    record = USED_RECORDS.schema.names
+    delivered = updates.groupBy(*record).agg(
         F.min("delivered_at").alias("matched_at"), F.lit(1).cast("bigint").alias("copy")
     )
-    played = waiting.read()
-    append_matches(fact, match_titles(played, delivered, played), played)
-    titles = updates.select(F.col("title").alias("song")).distinct()
-    waiting.publish(lookup_join(played, titles, ["song"], "anti"))
-
-
-def append_matches(fact: Fact, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
+    new_records = delivered.select(*record).subtract(used_records.read())
+    with temporary_steps(waiting.spark):
+        found = materialize(lookup_join(waiting.read(), _titles(updates), ["song"], "semi"))
+        found_again = lookup_join(recovered.read(), _titles(new_records), ["song"], "semi")
+        played = materialize(_first_deliveries(found.unionByName(found_again)))
+        append_matches(fact, match_titles(played, delivered, played), played)
+        recovered.append(found)
+    waiting.publish(lookup_join(waiting.read(), _titles(updates), ["song"], "anti"))
+    used_records.publish(delivered)
+
+
+def append_matches(fact: Table, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
     """Append the pairs of play and numbered record that the fact lacks, under unused ids.
 
     They are sought only in the period of the `ts` in `maybe_stored`; None means that all are new.
@@ -93,12 +103,12 @@ def append_matches(fact: Fact, matches: DataFrame, maybe_stored: DataFrame | Non
         .drop("songplay_id")
     )
     if maybe_stored is not None and fact.exists():
-        rows = rows.join(_in_period_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
+        rows = rows.join(in_period_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
     with temporary_steps(fact.spark):
         _append_with_ids(fact, materialize(rows.withColumns(task_and_row())))
 
 
-def _append_with_ids(fact: Fact, rows: DataFrame) -> None:
+def _append_with_ids(fact: Table, rows: DataFrame) -> None:
     tasks, most_rows = rows.agg(F.max("_task") + 1, F.max("_row") + 1).first()
     if not tasks:
         return
@@ -109,8 +119,8 @@ def _append_with_ids(fact: Fact, rows: DataFrame) -> None:
     fact.append(rows.withColumn("songplay_id", first_id + F.col("_row") * tasks + F.col("_task")))
 
 
-def _in_period_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    """Prune the fact to the months of the plays, and skip its files from before the first play."""
+def in_period_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """Prune a table to the months of the plays, and skip its files from before the first play."""
     month = F.zeroifnull(F.col("year") * 100 + F.col("month"))
     period = plays.withColumns(time_parts("ts")).agg(F.collect_set(month), F.min("ts"))
     months, first_ts = period.first()
@@ -124,3 +134,7 @@ def _logged_plays(log: DataFrame) -> DataFrame:
 
 def _first_deliveries(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*PLAY_KEY).agg(F.min("first_file_date").alias("first_file_date"))
+
+
+def _titles(records: DataFrame) -> DataFrame:
+    return records.select(F.col("title").alias("song")).distinct()

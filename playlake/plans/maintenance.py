@@ -3,18 +3,19 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import add_months, during
-from playlake.functions.keys import hash_bucket
 from playlake.operators.joins import lookup_join
+from playlake.operators.ranking import number_rows
 from playlake.plans.star import TIME, time_rows
-from playlake.schemas import DATE, fields
+from playlake.schemas import BIGINT, DATE, fields
 from playlake.scratch import materialize
+from playlake.sources.filesystem import join_path
 from playlake.sources.layouts import in_ranges
-from playlake.sources.parquet import Table
-from playlake.sources.snapshots import SnapshotTable
+from playlake.sources.parquet import Table, TableSpec, no_rows
+from playlake.sources.snapshots import Ledger
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -36,30 +37,65 @@ def reload_time_month(time: Table, log: DataFrame, year: int, month: int) -> Non
     time.replace_partitions(time_rows(log.where(during("ts", first_day, add_months(first_day, 1)))))
 
 
-def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's files into files of about `file_bytes`; a smaller partition gets one.
 
-    Returns each `partition`, as a struct, with `files_before` and `files_after`. The old files stay
-    in use until all new ones are written, so a stop at any moment loses nothing. This rewrites the
-    whole table, unless it has no files to merge.
+    Returns each `partition`, as a struct, with `files_before` and `files_after`. A partition that
+    has no files to merge is left alone. The others are copied before they are replaced, so a stop
+    loses nothing: the next call, or `recover_compaction`, puts back whatever is missing.
     """
-    pieces = F.least("files_before", F.ceil(F.col("bytes") / file_bytes))
-    before = materialize(_count_files(table, "files_before").withColumn("pieces", pieces))
-    tasks, files = before.agg(F.sum("pieces"), F.sum("files_before")).first()
-
-    def merge_files(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumns(
-            {"partition": F.struct(*table.spec.partition_by), "file": F.col("_metadata.file_path")}
-        )
-        sized = lookup_join(placed, before, ["partition"])
-        return sized.repartition(tasks, "partition", hash_bucket(["file"], F.col("pieces")))
-
-    if tasks != files:
-        table.publish(table.read(), replace(table.spec, layout=merge_files))
-    after = _count_files(table, "files_after")
-    return before.join(after, "partition").select("partition", "files_before", "files_after")
-
-
-def _count_files(table: SnapshotTable, name: str) -> DataFrame:
-    partitions = table.files().groupBy(F.struct(*table.spec.partition_by).alias("partition"))
-    return partitions.agg(F.count("*").alias(name), F.sum("file_size").alias("bytes"))
+    recover_compaction(table)
+    partition = F.struct(*table.spec.partition_by).alias("partition")
+    in_partition = Window.partitionBy("partition")
+    bytes_before = F.sum("file_size").over(in_partition.orderBy("file_path")) - F.col("file_size")
+    # Files in subfolders of a partition always move up, as a table cannot mix depths.
+    is_nested = ~F.col("file_path").rlike(f"/{table.spec.partition_by[-1]}=[^/]*/[^/]*$")
+    files = table.files().select(partition, "file_path", "file_size")
+    files = materialize(files.withColumn("piece", F.floor(bytes_before / file_bytes)))
+    is_due = (F.count_distinct("piece") < F.count("*")) | F.bool_or(is_nested)
+    before = files.groupBy("partition").agg(F.count("*").alias("files_before"), is_due.alias("due"))
+    due = materialize(files.join(before.where("due"), "partition", "semi"))
+    if not due.isEmpty():
+        _merge_files(table, due)
+    after = table.files().groupBy(partition).agg(F.count("*").alias("files_after"))
+    return before.drop("due").join(after, "partition")
+
+
+def recover_compaction(table: Table) -> None:
+    """If a compaction stopped while it replaced partitions, put back the rows that are missing."""
+    steps = _compaction_steps(table)
+    step = steps.last()
+    if step % 2:
+        table.append(_backup(table).read().drop("task").exceptAll(table.read()))
+        steps.record(step + 1)
+
+
+def _merge_files(table: Table, files: DataFrame) -> None:
+    """Rewrite the partitions of some files, with one task and one new file for each `piece`."""
+    pieces = number_rows(files.select("partition", "piece").distinct(), "task")
+    tasks = files.join(pieces, ["partition", "piece"]).select("file_path", "task")
+    # One number for each of the partitions, all of which Spark's own listing holds anyway.
+    partitions, count = pieces.agg(F.collect_set(F.xxhash64("partition")), F.count("*")).first()
+    rows = table.read().where(F.xxhash64(*table.spec.partition_by).isin(partitions))
+    rows = lookup_join(rows.select("*", "_metadata.file_path"), tasks, ["file_path"])
+
+    def by_task(copied: DataFrame) -> DataFrame:
+        return copied.repartitionById(count, (F.col("task") - 1).cast("int"))
+
+    steps = _compaction_steps(table)
+    step = steps.last() + 1
+    backup = _backup(table).overwrite(rows)
+    steps.record(step)
+    table.replace_partitions(backup.read(), by_task)
+    steps.record(step + 1)
+    backup.overwrite(no_rows(table.spark, backup.spec.schema))
+
+
+def _compaction_steps(table: Table) -> Ledger:
+    """An odd step means that a backup is complete, and an even one that it is no longer needed."""
+    return Ledger(table.spark, join_path(table.path, "_compaction", "steps"))
+
+
+def _backup(table: Table) -> Table:
+    spec = TableSpec("backup", fields(*table.spec.schema, task=BIGINT), compression="snappy")
+    return Table(table.spark, join_path(table.path, "_compaction"), spec)

@@ -167,9 +167,10 @@ def time_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a time table of daily files; return each month's rows, times and file counts."""
-    time = SnapshotTable(spark, _new_lake(spark), star.TIME)
+    lake = _new_lake(spark)
     daily_rows = star.time_rows(listen_log(spark, data_dir), "file_date")
-    time.publish(daily_rows, maintenance.TIME_BY_DELIVERY)
+    Table(spark, lake, maintenance.TIME_BY_DELIVERY).overwrite(daily_rows)
+    time = Table(spark, lake, star.TIME)
     files = maintenance.compact(time)
     return (
         time.read()

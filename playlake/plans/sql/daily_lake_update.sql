@@ -1,23 +1,13 @@
 WITH plays AS (
-    SELECT ts, user_id, level, song, artist, session_id, location, user_agent,
-           max(CASE WHEN file_date < DATE '2019-01-16' THEN 1 ELSE 2 END) AS last_run
+    SELECT DISTINCT ts, user_id, level, song, artist, session_id, location, user_agent
     FROM listen_log
     WHERE page = 'NextSong'
-    GROUP BY ALL
 ),
 unmatched AS (SELECT * FROM plays ANTI JOIN song_catalog ON title = song WHERE song IS NOT NULL),
-records AS (
-    SELECT title, song_id, artist_id,
-           min(CASE WHEN epoch(delivered_at) < epoch(DATE '2019-01-16') THEN 1 ELSE 2 END) AS run
-    FROM catalog_updates
-    GROUP BY ALL
-),
-delivered AS (SELECT *, min(run) OVER (PARTITION BY title) AS title_run FROM records),
--- A play is matched with the records that are known in the last run in which it waits.
+delivered AS (SELECT DISTINCT title, song_id, artist_id FROM catalog_updates),
 outcomes AS (
     SELECT ts, 'matched' AS outcome FROM plays JOIN song_catalog ON title = song
-    UNION ALL SELECT ts, 'recovered'
-    FROM unmatched JOIN delivered ON title = song AND run <= greatest(last_run, title_run)
+    UNION ALL SELECT ts, 'recovered' FROM unmatched JOIN delivered ON title = song
     UNION ALL SELECT ts, 'waiting' FROM unmatched ANTI JOIN delivered ON title = song
 )
 SELECT year(epoch_ms(ts))::INT AS year, month(epoch_ms(ts))::INT AS month,

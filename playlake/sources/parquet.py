@@ -93,9 +93,9 @@ class Table:
         writer.option("partitionOverwriteMode", "static").save(self.path)
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
+    def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> "Table":
         """Replace the partitions that occur in `rows` and leave the files of all others alone."""
-        writer = self._writer(self.spec.arrange(rows)).mode("overwrite")
+        writer = self._writer((layout or self.spec.arrange)(rows)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         return self
 

@@ -67,16 +67,12 @@ class SnapshotTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read the latest version, or the one that `version()` has just returned."""
-        return self._slot(self.version() if version is None else version, self.spec).read()
+        return self._slot(self.version() if version is None else version).read()
 
-    def files(self) -> DataFrame:
-        """List the files of the latest version, as `Table.files` does."""
-        return self._slot(self.version(), self.spec).files()
-
-    def publish(self, rows: DataFrame, spec: TableSpec | None = None) -> "SnapshotTable":
-        """Make `rows` the next version. Another `spec` may lay out or subdivide its partitions."""
+    def publish(self, rows: DataFrame) -> "SnapshotTable":
+        """Make `rows` the next version."""
         version = self.version() + 1
-        self._slot(version, spec or self.spec).overwrite(rows)
+        self._slot(version).overwrite(rows)
         self._versions.record(version)
         return self
 
@@ -85,8 +81,8 @@ class SnapshotTable:
         version = self.version()
         if not version:
             return self.publish(rows)
-        self._slot(version, self.spec).append(rows)
+        self._slot(version).append(rows)
         return self
 
-    def _slot(self, version: int, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path, replace(spec, name=f"slot-{version % self.SLOTS}"))
+    def _slot(self, version: int) -> Table:
+        return Table(self.spark, self.path, replace(self.spec, name=f"slot-{version % self.SLOTS}"))

@@ -38,6 +38,12 @@ def test_load_follows_its_options_and_check_tests_the_result(spark, raw_folder,
         main(["check", lake])
 
 
+def test_a_load_with_the_wrong_layout_says_so(raw_folder, lake):
+    with pytest.raises(SystemExit, match="No table was changed"):
+        main(["load", raw_folder, lake])
+    assert not Path(lake).exists()
+
+
 def test_the_catalog_job_runs_alone(raw_folder, lake):
     main(["load", raw_folder, lake, "--job=catalog"])
     assert sorted(table.name for table in Path(lake).iterdir()) == ["artists", "songs"]
@@ -63,6 +69,12 @@ def test_updates_take_their_days_and_compact_merges_their_files(spark, tmp_path,
     assert rows_of(fact.select("user_id")) == [("15",), ("17",)]
     assert len(fact.inputFiles()) == 1
 
+    question = ["SELECT count(*) AS plays", "FROM {songplays} JOIN {time} USING (start_time)"]
+    expected = write_files(tmp_path / "expected", {"plays.sql": question})
+    spark.sql("SELECT 2 AS plays").write.parquet(f"{expected}/plays.parquet")
+    main(["accept", lake, expected, "--daily"])
+    main(["check", lake, "--daily"])
+
 
 def test_ingest_stores_typed_events(spark, raw_folder, lake):
     main(["ingest", raw_folder, lake, "--log-layout=flat"])

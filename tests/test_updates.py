@@ -66,7 +66,7 @@ def test_a_backfill_that_stops_before_clearing_the_waiting_plays_doubles_nothing
 
 def test_repeating_a_daily_update_changes_no_table(spark, lake):
     daily = DailyTables(spark, lake)
-    tables = (daily.songplays, daily.waiting_plays, daily.users, daily.songs)
+    tables = (*daily.tables, daily.waiting_plays, daily.current_users, daily.current_songs)
     log = log_of(spark, [event(song=song) for song in ("Intro", "Late", "Never")])
     updates = updates_of(spark, [delivery("a", 1, song_id="S2", title="Late")])
     states = []
@@ -74,7 +74,27 @@ def test_repeating_a_daily_update_changes_no_table(spark, lake):
         daily.update(log, catalog_of(spark, [record()]), updates)
         states.append([rows_of(table.read()) for table in tables])
     assert states[0] == states[1]
-    assert [len(rows) for rows in states[1]] == [2, 1, 1, 2]
+    assert [len(rows) for rows in states[1]] == [2, 1, 1, 1, 2, 1, 1, 2]
+
+
+def test_the_daily_star_does_not_depend_on_how_the_runs_are_cut(spark, lake):
+    late, known = event(song="Late"), event(ts=NOON + 1, user_id="2")
+    first = delivery("a", 1, song_id="N1", title="Late")
+    both = [first, delivery("b", 2, song_id="N2", title="Late", artist_id="A2")]
+    schedules = [
+        [([late, known], both)],
+        [([late], [first]), ([known], both)],
+        [([late], []), ([late, known], [first]), ([], both), ([late], both)],
+    ]
+    catalog, results = catalog_of(spark, [record()]), []
+    for number, runs in enumerate(schedules):
+        daily = DailyTables(spark, f"{lake}/{number}")
+        for log, updates in runs:
+            daily.update(log_of(spark, log), catalog, updates_of(spark, updates))
+        results.append([rows_of(table.read().drop("songplay_id")) for table in daily.tables])
+        assert rows_of(daily.songplays.read().select("song_id")) == [("N1",), ("N2",), ("S1",)]
+    assert results[0] == results[1] == results[2]
+    assert [len(rows) for rows in results[0]] == [3, 2, 2, 2, 3]
 
 
 def test_a_late_row_does_not_overwrite_a_newer_user(spark, lake):
@@ -110,9 +130,9 @@ def test_reloading_a_month_leaves_the_files_of_the_others(spark, lake):
 
 
 @pytest.fixture
-def scattered(spark, lake) -> SnapshotTable:
+def scattered(spark, lake) -> Table:
     """A time table with six files per month, of which only November's are of some size."""
-    time = SnapshotTable(spark, lake, star.TIME)
+    time = Table(spark, lake, star.TIME)
     for day in range(6):
         november = [event(ts=NOON + day + at**2 % 1_000_003) for at in range(3_000)]
         time.append(star.time_rows(log_of(spark, [OCTOBER, UNDATED, *november])))
@@ -127,9 +147,28 @@ def test_compaction_survives_a_stop_and_keeps_every_row(scattered):
     files = maintenance.compact(scattered).select("partition.month", "files_before", "files_after")
     assert rows_of(files) == [(None, 6, 1), (10, 6, 1), (11, 6, 1)]
     assert rows_of(scattered.read()) == rows
-    compact_version = scattered.version()
+    compact_files = data_files(scattered.path)
+    maintenance.compact(scattered)
+    assert data_files(scattered.path) == compact_files
+
+
+def test_compaction_puts_back_a_partition_that_a_stop_left_missing(scattered):
+    rows = rows_of(scattered.read())
+    with stop_at(Table, "replace_partitions"):
+        maintenance.compact(scattered)
+    for file in Path(scattered.path).glob("*/month=11/*.parquet"):
+        file.unlink()
+    maintenance.compact(scattered)
+    assert rows_of(scattered.read()) == rows
+
+
+def test_compaction_leaves_the_files_of_compact_months(spark, scattered):
+    maintenance.compact(scattered)
+    others = {file for file in scattered.read().inputFiles() if "month=10" not in file}
+    scattered.append(star.time_rows(log_of(spark, [OCTOBER])))
     maintenance.compact(scattered)
-    assert scattered.version() == compact_version
+    files = set(scattered.read().inputFiles())
+    assert others < files and len(files) == 3
 
 
 def test_compaction_gives_a_large_partition_several_files(scattered):
