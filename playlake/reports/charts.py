@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlake.functions.calendar import month_start, week_start
 from playlake.functions.text import filled
 from playlake.operators.joins import lookup_join
-from playlake.operators.ranking import number_rows, top_shares
+from playlake.operators.ranking import number_rows, top_per_group, top_shares
 from playlake.operators.sequences import accumulate, sum_so_far
 from playlake.plans.events import listener, per_play, plays_by_level
 from playlake.plans.star import count_songplays, release_year
@@ -18,31 +18,29 @@ SONGS_PER_CHUNK = 10_000
 def weekly_chart(log: DataFrame, size: int = 20) -> DataFrame:
     """Rank each week's tracks by plays, then listeners, and keep the top with last week's position.
 
-    Last week's position may lie anywhere, so all tracks are ranked, by one distributed sort.
+    No week is sorted whole. Last week's position is a count of the tracks that were not behind.
     """
     dated = log.where(F.col("ts").isNotNull() & filled("song", "artist"))
-    tracks = (
+    track = ["week_start", "song", "artist"]
+    tracks = materialize(
         per_play(dated, week_start("ts").alias("week_start"), "song", "artist", listener())
-        .groupBy("week_start", "song", "artist")
+        .groupBy(*track)
         .agg(F.count("*").alias("plays"), F.count_distinct("listener").alias("listeners"))
-        .orderBy("week_start", F.desc("plays"), F.desc("listeners"), "song", "artist")
     )
-    numbered = number_rows(tracks, "number")
-    # One row per calendar week.
-    weeks = numbered.groupBy("week_start").agg(F.min("number").alias("first_number"))
-    position = (F.col("number") - F.col("first_number") + 1).cast("int").alias("position")
-    ranked = numbered.join(F.broadcast(weeks), "week_start").select(
-        "week_start", position, "song", "artist", "plays", "listeners"
+    standing = F.struct(-F.col("plays"), -F.col("listeners"), "song", "artist")
+    # This and what is made from it have at most `size` rows per calendar week.
+    chart = materialize(top_per_group(tracks, ["week_start"], [standing], size))
+    sought = chart.select(F.date_sub("week_start", 7), "song", "artist").toDF(*track)
+    earlier = tracks.join(F.broadcast(sought), track).select("week_start", standing.alias("entry"))
+    previous = (
+        tracks.join(F.broadcast(earlier), "week_start")
+        .where(standing <= F.col("entry"))
+        .groupBy(F.date_add("week_start", 7).alias("week_start"), "entry.song", "entry.artist")
+        .agg(F.count("*").cast("int").alias("previous_position"))
     )
-    chart = ranked.where(F.col("position") <= size)
-    week_before = ranked.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        "song",
-        "artist",
-        F.col("position").alias("previous_position"),
+    return chart.join(F.broadcast(previous), track, "left").select(
+        "week_start", "position", "song", "artist", "plays", "listeners", "previous_position"
     )
-    with_history = chart.join(week_before, ["week_start", "song", "artist"], "left")
-    return with_history.select(*chart.columns, "previous_position")
 
 
 def local_artist_charts(log: DataFrame, catalog: DataFrame, size: int = 5) -> DataFrame:

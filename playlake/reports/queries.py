@@ -51,6 +51,14 @@ def plays_per_song_level_sorted(spark: SparkSession, data_dir: str, year: int =
     return star_counts.sorted_listing(counts, "song_id", "level")
 
 
+def stored_plays_per_song_level(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
+    """Store the fact, then count per song and level from one year's files alone."""
+    log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
+    fact = Table(spark, new_folder(spark, "lake"), star.SONGPLAYS)
+    fact.overwrite(star.songplay_rows(log, catalog))
+    return star_counts.play_counts(fact.read(year=year), "song_id", "level")
+
+
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten songs with the most fact rows of all time."""
     log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
