@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import hash_bucket
@@ -73,7 +73,8 @@ class Index:
         found = query_tiles.cogroup(row_tiles).applyInArrow(
             lambda some_queries, some_rows: _nearest(some_queries, some_rows, k), _FOUND
         )
-        return _best(found, k).select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+        rank = F.col("position").alias("rank")
+        return _best(found, k).select("query_id", rank, "vec_id", "score")
 
 
 def build_index(
@@ -91,8 +92,8 @@ def build_index(
     are held out to choose the number of probes. There are about half as many as the square root of
     the rows, and at most one for `SAMPLE_ROWS_PER_PARTITION` of the sample.
 
-    A row takes no part if its whole-number key is null, or if its vector is null, zero, holds a null
-    or non-finite number, or has another length than most. Repeated rows count once, and other
+    A row takes no part if its whole-number key is null, or if its vector is null, zero, holds a
+    null or non-finite number, or has another length than most. Repeated rows count once, and other
     columns are ignored. An index without rows finds nothing.
     """
     usable = _usable(vectors, key, vector)
@@ -154,7 +155,7 @@ def _per_partition(sizes: np.ndarray, tile_rows: int) -> Column:
     return F.expr(f"array({pieces})[partition]")
 
 
-def _tiles(rows: DataFrame, own: tuple[str, Column], each: tuple[str, Column]):
+def _tiles(rows: DataFrame, own: tuple[str, Column], each: tuple[str, Column]) -> GroupedData:
     """Give a row one piece along its own side of the grid, and every piece along the other."""
     placed = rows.withColumn(own[0], hash_bucket(["id", "vector"], own[1]))
     copied = placed.withColumn(each[0], F.explode(F.sequence(F.lit(0), each[1] - 1)))
@@ -171,7 +172,8 @@ def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _place(router: Router, vectors: pa.Array) -> pa.Array:
-    return pa.array(router.log_odds(_units(vectors, len(router.weights))).argmax(axis=1), pa.int32())
+    log_odds = router.log_odds(_units(vectors, len(router.weights)))
+    return pa.array(log_odds.argmax(axis=1), pa.int32())
 
 
 def _route(router: Router, sizes: np.ndarray, probes: int, k: int, vectors: pa.Array) -> pa.Array:

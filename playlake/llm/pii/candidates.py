@@ -98,7 +98,8 @@ STRICT = (
     Generator("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", partial(has_digits, 8, 15)),
 )
 
-# Formats that also match much else, and each other. The detector decides about these.
+# Formats that also match much else, and each other. The detector decides about these. If it selects
+# one span as two kinds, the one that is listed first counts.
 LOOSE = (
     Generator(
         "spelled_email",
@@ -108,13 +109,6 @@ LOOSE = (
         _has_known_domain,
         "e-?mail|write|contact|reach",
     ),
-    Generator(
-        "local_phone",
-        "[0-9]",
-        r"(?<![\w+])(?:(?:\(\d{2,5}\) ?|\d{2,5}[ .-])\d{2,8}(?:[ .-]\d{2,4}){0,3}|\d{10,11})(?!\w)",
-        partial(has_digits, 9, 12),
-        "call|phone|tel|mobile|cell|fax|reach",
-    ),
     Generator(
         "other_card",
         "[0-9]",
@@ -143,6 +137,14 @@ LOOSE = (
         _is_ipv6,
         "ip|ipv6|client|host|login",
     ),
+    Generator(
+        "local_phone",
+        "[0-9]",
+        r"(?<![\w+])"
+        r"(?:(?:\(\d{2,5}\) ?|\d{2,5}[ .-])\d{2,8}(?:[ .-]\d{2,4}){0,3}|\d{10,11})(?!\w)",
+        partial(has_digits, 9, 12),
+        "call|phone|tel|mobile|cell|fax|reach",
+    ),
 )
 
 

@@ -26,9 +26,10 @@ from playlake.scratch import materialize
 BYTE_GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
 BYTE_GROUPS += (" ", "\n")
 WORD_BUCKETS = 64
-PENALTY = 1e-4
-# Features lie between 0 and about 1, so the weights bound the number of bins in use.
-BINS_PER_UNIT = 1024
+# Slight, as the threshold lies among the hardest pairs, which a strong penalty would give up on.
+PENALTY = 1e-7
+# Strengths lie within a few units of 0, which bounds the number of bins in use.
+BINS_PER_UNIT = 1 << 16
 
 _GROUP_OF_BYTE = bytes(
     next((number for number, group in enumerate(BYTE_GROUPS, 1) if chr(code) in group), 0)
@@ -38,7 +39,7 @@ _GROUP_OF_BYTE = bytes(
 
 @dataclass(frozen=True)
 class Ranker:
-    """The weights of the features.
+    """The weights of the features, scaled to a length of 1.
 
     If they were learned from labels, `calibration` holds the slope and intercept that turn a
     strength into the log odds of a good label.
@@ -73,8 +74,8 @@ def fit_to_preferences(
     named = pairs.select(F.explode(F.array(*sides)).alias("key")).distinct()
     sample, features = _collect_features(texts_of(docs, named, key, text))
     row_of = {value: row for row, value in enumerate(sample["key"].to_pylist())}
-    known = [[row_of[side] for side in pair] for pair in pairs.collect() if {*pair} <= row_of.keys()]
-    winners, losers = np.array(known, int).reshape(-1, 2).T
+    known = [pair for pair in pairs.collect() if all(side in row_of for side in pair)]
+    winners, losers = (np.array([row_of[pair[side]] for pair in known], int) for side in sides)
     return Ranker(_fit_pairs(features, winners, losers))
 
 
@@ -119,9 +120,10 @@ def rate_quality(
     nearer to the share. Repeated rows are all returned, other columns are ignored, and no rows give
     no rows.
     """
-    rated = materialize(docs.select(F.col(key).alias("key"), ranker.strength(text).alias("strength")))
-    margin = F.col("strength") - _threshold(rated, ranker, rejected_share)
-    score = pass_mark / (pass_mark + (1 - pass_mark) * F.exp(-margin))
+    rated = materialize(docs.select(key, ranker.strength(text)).toDF("key", "strength"))
+    threshold, spread = _threshold_and_spread(rated, ranker, rejected_share)
+    log_odds = 4 * (F.col("strength") - threshold) / spread
+    score = pass_mark / (pass_mark + (1 - pass_mark) * F.exp(-log_odds))
     verdict = (score.alias("score"), (score >= pass_mark).alias("accepted"))
     return rated.select(F.col("key").alias(key), "strength", *verdict)
 
@@ -134,28 +136,33 @@ def keep_accepted(
     Rating the texts a second time is cheaper than shuffling them to meet their stored ratings.
     """
     rated = docs.select(ranker.strength(text).alias("strength"))
-    return docs.where(ranker.strength(text) >= _threshold(rated, ranker, rejected_share))
+    threshold, _ = _threshold_and_spread(rated, ranker, rejected_share)
+    return docs.where(ranker.strength(text) >= threshold)
 
 
 def _fit_pairs(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
-    return fit_logistic(features[winners] - features[losers], 1.0, PENALTY)
+    weights = fit_logistic(features[winners] - features[losers], 1.0, PENALTY)
+    return weights / (np.linalg.norm(weights) or 1)
 
 
-def _threshold(rated: DataFrame, ranker: Ranker, rejected_share: float | None) -> float:
-    """Find a quantile of the strengths from their exact histogram, midway between two bins."""
+def _threshold_and_spread(
+    rated: DataFrame, ranker: Ranker, rejected_share: float | None
+) -> tuple[float, float]:
+    """Find a quantile in the histogram of all strengths, and their mean distance from it."""
     if rejected_share is None and ranker.calibration is None:
         raise ValueError("A ranker that knows only preferences must be told which share to reject")
     histogram = rated.groupBy(F.floor(F.col("strength") * BINS_PER_UNIT).alias("bin")).count()
     bins, counts = map(np.asarray, histogram.toArrow().sort_by("bin").columns)
     if not len(bins):
-        return 0.0
+        return 0.0, 1.0
     centres = (bins + 0.5) / BINS_PER_UNIT
     if rejected_share is None:
         slope, intercept = ranker.calibration
         rejected_share = np.average(sigmoid(-slope * centres - intercept), weights=counts)
     shares_below = np.cumsum([0, *counts]) / counts.sum()
     cuts = [centres[0] - 1, *(centres[:-1] + centres[1:]) / 2, centres[-1] + 1]
-    return float(cuts[np.abs(shares_below - rejected_share).round(12).argmin()])
+    threshold = cuts[np.abs(shares_below - rejected_share).round(12).argmin()]
+    return float(threshold), float(np.average(np.abs(centres - threshold), weights=counts))
 
 
 def _collect_features(sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
@@ -190,5 +197,5 @@ def _features(text: bytes) -> np.ndarray:
     ]
     groups = np.frombuffer(text.translate(_GROUP_OF_BYTE), np.uint8)
     byte_shares = np.bincount(groups, minlength=len(BYTE_GROUPS) + 1) / max(len(text), 1)
-    word_shares = np.bincount(words.view(np.int64) % WORD_BUCKETS, minlength=WORD_BUCKETS) / softened
-    return np.concatenate([style, np.sqrt(byte_shares), word_shares])
+    buckets = np.bincount(words.view(np.int64) % WORD_BUCKETS, minlength=WORD_BUCKETS)
+    return np.concatenate([style, np.sqrt(byte_shares), buckets / softened])

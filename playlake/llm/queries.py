@@ -125,8 +125,8 @@ def _fold(folds: int) -> Column:
 
 
 def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= PASS_MARK).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
+    predicted = scored.select("doc_id", held_out, score, (F.col(score) >= PASS_MARK).cast("int"))
+    return predicted.toDF("doc_id", "held_out", "score", "predicted")
 
 
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:

@@ -19,8 +19,8 @@ from playlake.llm.expressions import let, matches, or_empty
 from playlake.llm.training import descend, labelled_texts, sigmoid
 from playlake.scratch import materialize
 
-# Beside each longer word, its first characters are a term, which its inflected forms share.
-STEM_LENGTH = 5
+# A word's beginnings of these lengths are terms too, which its inflected forms share.
+STEM_LENGTHS = (4, 6)
 # A term whose own odds say nothing keeps this much input, so that it can still take part in pairs.
 LEAST_SCALE = 0.5
 STEPS = 600
@@ -58,10 +58,13 @@ class FactorizationMachine:
 def hashed_terms(text: ColumnOrName) -> Column:
     """The distinct 32-bit hashes of a text's lower-cased words and of their stems."""
 
+    def stems(words: Column, length: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > length)
+        return F.transform(longer, lambda word: F.hash(word.substr(1, length), F.lit("stem")))
+
     def with_stems(words: Column) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > STEM_LENGTH)
-        stems = F.transform(longer, lambda word: F.hash(word.substr(1, STEM_LENGTH), F.lit("stem")))
-        return F.array_union(F.transform(words, lambda word: F.hash(word)), stems)
+        all_stems = F.concat(*(stems(words, length) for length in STEM_LENGTHS))
+        return F.array_union(F.transform(words, lambda word: F.hash(word)), all_stems)
 
     words = matches(F.lower(or_empty(text)), r"[\p{L}\p{M}\p{N}]+")
     return let(F.array_distinct(words), with_stems)
