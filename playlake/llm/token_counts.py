@@ -25,6 +25,7 @@ from playlake.llm.batches import apply_in_slices, lengths_of
 from playlake.llm.expressions import matches, or_empty
 from playlake.operators.joins import lookup_join
 from playlake.scratch import materialize
+from playlake.session import session_settings
 
 # The split of byte-level tokenizers: contractions, letters, numbers, other signs and white space.
 PRE_TOKEN = r"(?U)'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,6 +35,8 @@ MAX_COMMON_BYTES = 64
 
 _PRE_TOKENS_PER_SLICE = 1 << 20
 _ENCODED_BYTES_PER_SLICE = 1 << 16
+# Split texts take twice the room of whole ones, and both the JVM and Python hold a batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 def count_tokens(
@@ -73,7 +76,8 @@ def count_tokens(
     n_bytes = F.octet_length(whole_text).cast("long").alias("n_bytes")
     tallies = docs.select(F.col(key).alias("key"), n_bytes, tally.alias("tally"))
     row = F.monotonically_increasing_id().alias("row")
-    tallies = materialize(tallies.select(row, "key", "n_bytes", "tally.*"))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        tallies = materialize(tallies.select(row, "key", "n_bytes", "tally.*"))
 
     rare = tallies.select("row", F.inline("rare"))
     rare = lookup_join(rare, vocabulary.where(~is_common), ["pre_token"])
@@ -87,8 +91,8 @@ def pre_tokens(text: Column, added_tokens: Sequence[str] = ()) -> Column:
 
     def split(plain: Column) -> Column:
         # The tokenizer may know characters that the JVM's version of Unicode cannot classify.
-        has_unassigned = plain.rlike(r"[^\x00-\x{24f}\P{Cn}]")
-        return F.when(has_unassigned, matches(plain, SPACED_RUN)).otherwise(matches(plain, PRE_TOKEN))
+        coarse = F.when(plain.rlike(r"\p{Cn}"), matches(plain, SPACED_RUN))
+        return coarse.otherwise(matches(plain, PRE_TOKEN))
 
     if not added_tokens:
         return split(text)
@@ -121,6 +125,8 @@ def _is_common(vocabulary: DataFrame, max_common: int) -> Column:
 
 
 def _count_pieces(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+    # No part comes twice, and a worker would keep the cache of every task that it has run.
+    tokenizer.model._resize_cache(0)
     encodings = tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)
     return pa.array(map(len, encodings), pa.int32())
 
