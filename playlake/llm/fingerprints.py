@@ -4,16 +4,18 @@ Unlike a sketch of fixed size, such a sketch grows with its text, and all sketch
 shingles. So a paragraph can be looked for in a book, and the sketches of parts can be merged
 (Irber et al.: Lightweight compositional analysis of metagenomes with FracMinHash, 2022).
 
-Everything here is a column expression: no row is shuffled or leaves the JVM.
+No row leaves the JVM. Sketches of single texts are column expressions and need no shuffle.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import ColumnOrName, as_column
 from playlake.llm.expressions import WORD, let, matches, or_empty
+from playlake.operators.joins import lookup_join
+from playlake.scratch import materialize
 
 _HASH_BITS = 63
 
@@ -43,6 +45,25 @@ class ScaledSketch:
         """The sketch of all shingles of several texts, from their sketches. Nulls add nothing."""
         return let(F.flatten(F.array_compact(F.array(*sketches))), self._retained)
 
+    def pooled(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Merge the sketches of a whole corpus, into one row for each distinct `hash`."""
+        return docs.select(F.explode(self.of(text)).alias("hash")).distinct()
+
+    def containment_in(
+        self, docs: DataFrame, pool: DataFrame, key: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
+        """Return each row's key and the estimated `containment` of its text in a pooled corpus.
+
+        It is null for a text without words. Rows count one by one, also if their keys are equal or
+        null. Other columns are ignored, and no rows give no rows.
+        """
+        rows = docs.select(F.monotonically_increasing_id(), key, self.of(text))
+        rows = materialize(rows.toDF("row", "key", "sketch"))
+        hashes = rows.select("row", "key", F.explode_outer("sketch").alias("hash"))
+        looked_up = lookup_join(hashes, pool.withColumn("found", F.lit(True)), ["hash"], "left")
+        share = F.try_divide(F.count("found"), F.count("hash"))
+        return looked_up.groupBy("row", "key").agg(share).drop("row").toDF(key, "containment")
+
     def _shingle_hashes(self, words: Column) -> Column:
         def shingle_hash(first: Column) -> Column:
             shingle = (F.get(words, first + offset) for offset in range(self.shingle_words))

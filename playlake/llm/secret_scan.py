@@ -12,6 +12,7 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlake.llm.batches import apply_in_slices
 from playlake.llm.checksums import names_algorithm, passes_base58check, passes_bech32, passes_crc32
@@ -90,7 +91,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     that do not overlap, and drops those that fail its check. Spans of different rules may overlap.
 
     Every row is kept, repeated ones too, and a column named `secrets` is replaced. A null or empty
-    text has no secrets, and a text of any length is scanned whole.
+    text has no secrets, and a text of any length is scanned whole. Broken UTF-8 reads as U+FFFD.
     """
     scanner = _Scanner(rules)
 
@@ -98,7 +99,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
         return pa.array([scanner.spans(value or "") for value in texts.to_pylist()], _SPANS)
 
     span_list = "array<struct<kind: string, start: int, end: int>>"
-    return docs.withColumn("secrets", apply_in_slices(find, span_list, text))
+    return docs.withColumn("secrets", apply_in_slices(find, span_list, F.make_valid_utf8(text)))
 
 
 def mask_secrets(
@@ -114,7 +115,7 @@ def mask_secrets(
         values = [value and mask.join(scanner.clean_parts(value)) for value in texts.to_pylist()]
         return pa.array(values, texts.type)
 
-    return docs.withColumn(text, apply_in_slices(masked, "string", text))
+    return docs.withColumn(text, apply_in_slices(masked, "string", F.make_valid_utf8(text)))
 
 
 class _Scanner:

@@ -58,6 +58,19 @@ def test_merged_sketches_are_the_sketch_of_all_shingles(spark):
         assert kept == ([value for value in hashes if value < 2**60] or hashes[:1])
 
 
+def test_texts_are_looked_up_in_the_pooled_sketch_of_a_corpus(cluster_like):
+    corpus = [prose(1, 300), prose(2, 300), None]
+    excerpt = " ".join(corpus[0].split()[100:150])
+    mixed = f"{excerpt} {prose(3, 200)} {corpus[1]}"
+    rows = [*[(1, excerpt)] * 100, (None, mixed), (2, prose(4, 50)), (3, None)]
+    docs = with_clashing_columns(docs_of(cluster_like, rows))
+    pool = WHOLE.pooled(docs_of(cluster_like, corpus))
+    known = shingles(mixed) & (shingles(corpus[0]) | shingles(corpus[1]))
+    expected = [(None, len(known) / len(shingles(mixed))), *[(1, 1.0)] * 100, (2, 0.0), (3, None)]
+    assert rows_of(WHOLE.containment_in(docs, pool)) == expected
+    assert WHOLE.containment_in(docs.limit(0), pool).collect() == []
+
+
 def test_only_texts_without_words_have_an_empty_sketch(spark):
     found = sketches(spark, EIGHTH, ODD_TEXTS)
     assert found[:4] == [[]] * 4

@@ -31,7 +31,7 @@ def folder(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def after(cluster_like, folder) -> dict:
     """What each stage returns, for documents with extra columns."""
-    docs = with_clashing_columns(inputs.documents(cluster_like, folder)).drop("a.b")
+    docs = with_clashing_columns(inputs.documents(cluster_like, folder))
     results = {"start": docs}
     for name, stage in corpus_pipeline.STAGES:
         docs = results[name] = materialize(stage(cluster_like, docs, folder))

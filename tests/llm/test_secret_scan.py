@@ -94,6 +94,11 @@ def test_masking_covers_overlaps_once_and_leaves_other_texts_alone(spark):
     assert masked == ['😀 #" and #', "# end", *ODD_TEXTS]
 
 
+def test_bytes_that_form_no_character_are_one_position(spark):
+    docs = spark.sql(f"SELECT 0 AS doc_id, concat(CAST(X'FF' AS string), '{HEX}') AS text")
+    assert column_of(find_secrets(docs), "secrets") == [[{"kind": "hex", "start": 1, "end": 25}]]
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = with_clashing_columns(docs_of(spark, [(None, HEX)] * 2))
     assert find_secrets(docs).columns == mask_secrets(docs).columns == docs.columns

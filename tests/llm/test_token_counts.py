@@ -25,7 +25,8 @@ def encoded_counts(vocabulary, texts) -> list[tuple[int, int, int]]:
 @pytest.mark.parametrize("max_common", [0, 20, 500_000])
 def test_counts_are_the_tokenizers_wherever_the_join_is_split(cluster_like, vocabulary, max_common):
     parts = ["it", "'s", "'ll", "'S", "'", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\x1c"]
-    parts += ["\u180e", "42", "½", "!?", "é", "漢", "😀", "<|endoftext|>", "<|endof", "_", "\U0001e4d0"]
+    parts += ["\u180e", "42", "½", "!?", "é", "漢", "😀"]
+    parts += ["<|endoftext|>", "<|endof", "_", "\U0001e4d0"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(3000)]
     texts += [*ODD_TEXTS, prose(0, 100_000), "ab" * 20_000, *["-" * 100] * 200]
