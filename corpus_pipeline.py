@@ -1,9 +1,13 @@
 """From raw documents to a tokenized training mix.
 
+    spark-submit corpus_pipeline.py DATA OUTPUT
+
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared
 folder and read back, so a lost executor never repeats more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from playlake.llm.piece_sampling import sample_pieces
 from playlake.llm.quality import keep_accepted
 from playlake.llm.queries import NEAR_COPIES, SOURCE_MIX, piece_model, quality_ranker
 from playlake.llm.secret_scan import mask_secrets
-from playlake.scratch import materialize
+from playlake.scratch import supersede, temporary_steps
+from playlake.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +59,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. No documents give no rows."""
     docs = inputs.documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder or URI of the tables documents and labels")
+    parser.add_argument("output", help="new folder or URI for the result")
+    options, spark = parser.parse_args(), build_session()
+    with temporary_steps(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
