@@ -8,7 +8,6 @@ from playlake.plans import incremental
 from playlake.plans.events import PLAY_KEY, is_play, play_rows
 from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import LOG_EVENT, LOG_RECORD, STRING, fields
-from playlake.scratch import materialize
 from playlake.sources.filesystem import join_path
 from playlake.sources.json_text import BLANK, is_readable, parse_records
 from playlake.sources.parquet import Table, TableSpec

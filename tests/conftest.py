@@ -52,13 +52,13 @@ def many_tasks(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder with about 24,000 log rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_data() -> str:
     """A data folder with enough users to measure the accuracy of models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture
@@ -67,6 +67,12 @@ def lake(tmp_path: Path) -> str:
     return str(tmp_path / "lake")
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = spark.newSession()
     for key, value in settings.items():
