@@ -1,5 +1,7 @@
 """What happens within visits."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,36 @@ from playlake.scratch import materialize
 
 
 def summarize_sessions(log: DataFrame) -> DataFrame:
-    """One row per session: its span, its counts, and the pages on which it began and ended."""
+    """One row per session: its span, its counts, and the pages on which it began and ended.
+
+    Events are first merged by page and artist. That step keeps only numbers, so it needs no sort.
+    """
     played_artist = F.when(is_play(), F.col("artist")).alias("played_artist")
-    order = ["ts", "item_in_session", "page"]
-    events = per_event(session_rows(log), *SESSION_KEY, *order, "status", played_artist)
-    return events.groupBy(*SESSION_KEY).agg(
-        F.timestamp_millis(F.min("ts")).alias("started"),
-        F.timestamp_millis(F.max("ts")).alias("ended"),
-        (F.max("ts") - F.min("ts")).alias("duration_ms"),
-        F.count("*").alias("events"),
-        F.count_if(is_play()).alias("plays"),
-        F.count_if(is_error()).alias("errors"),
-        F.count_distinct("played_artist").alias("artists"),
-        F.min(F.struct(*order)).page.alias("entry_page"),
-        F.max(F.struct(*order)).page.alias("exit_page"),
+    details = ["ts", "item_in_session", "page", "status", played_artist]
+    # The time and then the item number as one number. A missing item number comes first.
+    item = F.coalesce(F.col("item_in_session").cast("decimal(20)"), F.lit(Decimal(-(10**19))))
+    position = F.col("ts").cast("decimal(16)") * Decimal(10**20) + item
+    merged = (
+        per_event(session_rows(log), *SESSION_KEY, *details)
+        .groupBy(*SESSION_KEY, "page", "played_artist")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.min(position).alias("first"),
+            F.max(position).alias("last"),
+            F.count("*").alias("events"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_if(is_error()).alias("errors"),
+        )
+    )
+    return merged.groupBy(*SESSION_KEY).agg(
+        F.timestamp_millis(F.min("first_ts")).alias("started"),
+        F.timestamp_millis(F.max("last_ts")).alias("ended"),
+        (F.max("last_ts") - F.min("first_ts")).alias("duration_ms"),
+        *(F.sum(name).alias(name) for name in ("events", "plays", "errors")),
+        F.count("played_artist").alias("artists"),
+        F.min(F.struct("first", "page")).page.alias("entry_page"),
+        F.max(F.struct("last", "page")).page.alias("exit_page"),
     )
 
 

@@ -3,7 +3,7 @@
 import re
 
 from playlake.plans.queries import songplays_wide
-from playlake.reports.queries import weekly_song_chart
+from playlake.reports.queries import session_summary, weekly_song_chart
 from tests.compare import plan_of
 
 
@@ -17,6 +17,11 @@ def test_the_chart_finds_last_weeks_positions_without_sorting_the_tracks(cluster
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), steps(plan, "Sort")) == (4, 1, 0)
 
 
+def test_sessions_are_sorted_only_after_their_events_are_merged(cluster_like, sample_data):
+    plan = plan_of(session_summary(cluster_like, sample_data))
+    assert (steps(plan, "Scan"), steps(plan, "Exchange"), steps(plan, "SortAggregate")) == (1, 3, 2)
+
+
 def test_the_wide_fact_joins_stored_plays_once_to_each_side(cluster_like, sample_data):
     plan = plan_of(songplays_wide(cluster_like, sample_data))
     assert "listen_log" not in plan
