@@ -29,7 +29,7 @@ def apply_in_slices(
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for start, end in _slices(arrays[0], slice_length):
+            for start, end in slices_of(lengths_of(arrays[0]), slice_length):
                 yield work(*(array[start:end] for array in arrays))
 
     # The result is repeatable. The mark only keeps Spark from computing it once for every use.
@@ -53,7 +53,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), width)
 
 
-def _slices(values: pa.Array, slice_length: int) -> Iterator[tuple[int, int]]:
-    slice_of_row = offsets_of(lengths_of(values))[:-1] // slice_length
-    starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
-    return pairwise([*starts.tolist(), len(values)])
+def slices_of(lengths: np.ndarray, slice_length: int) -> Iterator[tuple[int, int]]:
+    """Group consecutive runs into slices of about `slice_length`; yield each one's bounds."""
+    slice_of_run = offsets_of(lengths)[:-1] // slice_length
+    starts = np.flatnonzero(np.diff(slice_of_run, prepend=-1))
+    return pairwise([*starts.tolist(), len(lengths)])

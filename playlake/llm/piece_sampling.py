@@ -9,6 +9,7 @@ Nothing is shuffled. Texts are not normalised, and a character that has no piece
 bytes, so decoding gives back every text exactly, even one with SentencePiece's own space mark.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -20,11 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playlake.llm.batches import apply_in_slices, lengths_of, offsets_of
+from playlake.llm.batches import apply_in_slices, lengths_of, offsets_of, slices_of
 from playlake.llm.expressions import or_empty
 
 SPACE_MARK = "▁"
+# A lattice takes one step per byte. So in a run that no word or sign ever breaks, such as a million
+# equal letters, a piece is made to end after this many bytes.
+MAX_SEGMENT_BYTES = 4096
 
+_BYTES_PER_LATTICE = 3 << 20
 _NO_PIECE = -1
 # UTF-8 never uses this byte, so no piece reaches across it.
 _BARRIER = b"\xff"
@@ -97,7 +102,7 @@ def sample_pieces(
 
     Every row is kept, and a column named `piece_ids` is replaced. A null or empty text has no
     pieces, and a text of any length is encoded whole. Rows with equal texts and equal keys get
-    equal ids; a null key counts as one more value.
+    equal ids; a null key counts as one more value. No rows give no rows.
     """
     row_seed = F.xxhash64(F.lit(seed), key)
     sample = partial(_sample, model, alpha)
@@ -168,32 +173,48 @@ class _Lattice:
 
 
 def _sample(model: PieceModel, alpha: float, texts: pa.Array, seeds: pa.Array) -> pa.Array:
-    """Cut the texts wherever no piece can span, and filter each distinct segment only once."""
     texts = texts.cast(pa.binary())
     # SentencePiece puts a space before a text, so that its first word is spelled like any other.
     leading = pc.if_else(pa.array(lengths_of(texts) > 0), b" ", b"")
     data, text_offsets = _flatten(pc.binary_join_element_wise(leading, texts, b""))
+    all_cuts = _segment_offsets(model, data, text_offsets)
+    text_streams = seeds.to_numpy() - text_offsets[:-1]
+    ending_here = np.full(len(data), _NO_PIECE, np.int32)
+    for first, end in slices_of(np.diff(all_cuts), _BYTES_PER_LATTICE):
+        cuts = all_cuts[first : end + 1]
+        streams = text_streams[np.searchsorted(text_offsets, cuts[:-1], "right") - 1]
+        for positions, pieces in _walk_backwards(model, alpha, data, cuts, streams):
+            ending_here[positions] = pieces
+    ends = np.flatnonzero(ending_here != _NO_PIECE)
+    return pa.ListArray.from_arrays(np.searchsorted(ends, text_offsets), ending_here[ends])
+
+
+def _segment_offsets(model: PieceModel, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Cut the texts wherever no piece can span, so that the segments are independent."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ~model.joined_bytes[data[:-1], data[1:]]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
+    for overlong in np.flatnonzero(np.diff(cuts) > MAX_SEGMENT_BYTES):
+        is_cut[cuts[overlong] : cuts[overlong + 1] : MAX_SEGMENT_BYTES] = True
+    return np.flatnonzero(is_cut)
+
+
+def _walk_backwards(
+    model: PieceModel, alpha: float, data: np.ndarray, cuts: np.ndarray, streams: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield where drawn pieces end and which they are. Equal segments share one lattice."""
     segments = _split(data, cuts).dictionary_encode()
     lattice = _Lattice(model, alpha, segments.dictionary)
-
-    segments_per_text = np.diff(np.searchsorted(cuts, text_offsets))
-    streams = np.repeat(seeds.to_numpy() - text_offsets[:-1], segments_per_text)
     firsts, lasts = cuts[:-1], cuts[1:] - 1
     to_lattice = lattice.offsets[1:][segments.indices.to_numpy()] - cuts[1:]
-    ending_here = np.full(len(data), _NO_PIECE, np.int32)
     while len(lasts):
         pieces = lattice.draw(lasts + to_lattice, _uniform(streams + lasts))
-        ending_here[lasts] = pieces
+        yield lasts, pieces
         lasts = lasts - model.lengths[pieces]
         left = np.flatnonzero(lasts >= firsts)
         firsts, lasts = firsts[left], lasts[left]
         streams, to_lattice = streams[left], to_lattice[left]
-    ends = np.flatnonzero(ending_here != _NO_PIECE)
-    return pa.ListArray.from_arrays(np.searchsorted(ends, text_offsets), ending_here[ends])
 
 
 def _decode(model: PieceModel, piece_ids: pa.Array) -> pa.Array:

@@ -79,7 +79,7 @@ def find_personal_data(docs: DataFrame, detector: Detector, text: str = "text")
     is a span. A loose candidate is one if it reaches its threshold and lies within no other span.
 
     Every row is kept, repeated ones too, and a column named `personal_data` is replaced. A null or
-    empty text has no spans, and a text of any length is searched whole.
+    empty text has no spans, and a text of any length is searched whole. No rows give no rows.
     """
     whole_text = or_empty(text)
     proposed = docs.select(

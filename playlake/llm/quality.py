@@ -118,7 +118,7 @@ def rate_quality(
     calibration expects to be bad. The score rises with the strength from 0 to 1, and is `pass_mark`
     at the threshold. Rows that tie there, such as copies, pass or fail together, whichever comes
     nearer to the share. Repeated rows are all returned, other columns are ignored, and no rows give
-    no rows.
+    no rows. A null text counts as empty, and a text of any length is read whole.
     """
     rated = materialize(docs.select(key, ranker.strength(text)).toDF("key", "strength"))
     threshold, spread = _threshold_and_spread(rated, ranker, rejected_share)

@@ -92,6 +92,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
 
     Every row is kept, repeated ones too, and a column named `secrets` is replaced. A null or empty
     text has no secrets, and a text of any length is scanned whole. Broken UTF-8 reads as U+FFFD.
+    No rows give no rows.
     """
     scanner = _Scanner(rules)
 

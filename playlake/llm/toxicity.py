@@ -114,7 +114,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> DataFrame:
     """Add the model's score as `toxicity`, or replace a column of that name.
 
-    Every row is kept, repeated ones too, and equal texts get equal scores.
+    Every row is kept, repeated ones too, and equal texts get equal scores. A null text counts as
+    empty, a text of any length is read whole, and no rows give no rows.
     """
     return docs.withColumn("toxicity", model.score(text))
 

@@ -49,7 +49,8 @@ def test_spellings_are_drawn_by_their_probability(spark, alpha):
 
 
 def test_every_text_decodes_to_itself(spark, model):
-    texts = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", prose(1, 400_000), "ab" * 10_000, " " * 5_000]
+    texts = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", prose(1, 700_000)]
+    texts += ["a" * 2_000_000, "ла" * 5_000, " " * 5_000]
     decoded = decode_pieces(sample_pieces(docs_of(spark, texts), model), model).toArrow()
     decoded = decoded.sort_by("doc_id").to_pydict()
     assert decoded["decoded"] == [text or "" for text in texts]
