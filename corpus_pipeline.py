@@ -4,6 +4,10 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared
 folder and read back, so a lost executor never repeats more than a part of one stage.
+
+Every stage reads whole texts, bears nulls in any column, and gives no rows for no rows. Extra
+columns pass through, unless they are named `piece_ids` or `n_pieces`. Repeated rows are treated
+alike, except that only one of them survives `drop_near_copies`.
 """
 
 import argparse
