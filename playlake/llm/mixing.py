@@ -5,8 +5,8 @@ The other 0.4 is a sample of fixed size, counted in words. Each document gets a
 the documents are ranked by random odds divided by their inclusion odds, and the first of that order
 are taken (Rosén: On sampling with probability proportional to size, 1997).
 
-No source is sorted. A histogram of the ranks shows in which narrow bin a source's sample ends, and
-only that bin is put in order. The result is a plan of one row per source, with which a document
+No source is sorted. A histogram of the ranks shows in which bin a source's sample ends, and only
+that bin is divided further. The result is a plan of one row per source, with which a document
 decides its own number of copies, so the texts need no shuffle.
 """
 
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from playlake.llm.expressions import word_count
 from playlake.operators.joins import lookup_join
-from playlake.operators.ranking import number_rows
+from playlake.operators.ranking import greatest_per_key, number_rows
 from playlake.scratch import materialize
 
-# Ranks are log odds. A bin this narrow is expected to hold at most 1/16,384 of a source.
-BINS_PER_UNIT = 4096
+# Ranks are log odds with this many binary places.
+RANK_BITS = 48
+# The widths of the bins in each pass. They hold about 1/32, and then 1/32,768, of a source at most.
+BIN_BITS = (45, 35)
 # Finite, so that the documents which are certain to be taken still spread over many bins.
 _CERTAIN_LOG_ODDS = 100.0
 
@@ -61,6 +63,7 @@ class Mix:
     and the documents' keys, so reruns agree. Documents of equal key and size, such as repeated
     rows or rows with a null key, tie and are taken or left together. Null is a source like any
     other. A null or empty text has size 0 and no copies, and an empty table gives an empty mix.
+    A text of any length is taken whole or not at all. Other columns have no part in the choice.
     """
 
     weights: Weights
@@ -93,7 +96,7 @@ class Mix:
         return [F.col(self.key).alias("key"), stratum, word_count(self.text).alias("size")]
 
     def _plan(self, sizes: DataFrame) -> DataFrame:
-        """Return each source's target, whole copies, scale of chances and last sampled rank."""
+        """Return each source's target, whole copies, scale of chances and limit of ranks."""
         # A source has at most as many rows here as its longest document has words.
         by_size = materialize(sizes.groupBy("stratum", "size").agg(F.sum("size").alias("words")))
         targets = materialize(self._targets(by_size))
@@ -102,7 +105,7 @@ class Mix:
         scale = _water_level(F.col("remainder"), F.col("words"), pull, F.col("stratum"))
         scales = classes.select("stratum", scale.alias("scale")).distinct()
         plan = materialize(targets.join(scales, "stratum", "left"))
-        return materialize(plan.join(self._last_ranks(sizes, plan), "stratum", "left"))
+        return materialize(plan.join(self._rank_limits(sizes, plan), "stratum", "left"))
 
     def _targets(self, by_size: DataFrame) -> DataFrame:
         sources = by_size.groupBy("stratum").agg(F.sum("words").alias("source_size"))
@@ -115,38 +118,29 @@ class Mix:
         whole = F.zeroifnull(F.floor(F.try_divide("target", size))).cast("int")
         return targets.withColumns({"whole": whole, "remainder": F.col("target") - whole * size})
 
-    def _last_ranks(self, sizes: DataFrame, plan: DataFrame) -> DataFrame:
-        """Find the rank up to which each source's words come nearest to its remainder."""
+    def _rank_limits(self, sizes: DataFrame, plan: DataFrame) -> DataFrame:
+        """Find the rank below which each source's words come nearest to its remainder."""
         sampled = plan.where(F.col("remainder") > 0)
-        ranked = lookup_join(sizes.where(F.col("size") > 0), sampled, ["stratum"])
-        ranked = ranked.select("stratum", "size", "remainder", self._rank().alias("rank"))
-        ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS_PER_UNIT))
-
-        bins = ranked.groupBy("stratum", "remainder", "bin").agg(F.sum("size").alias("words"))
-        lacking = (F.col("remainder") - _words_before("bin")).alias("lacking")
-        begun = bins.select("stratum", "bin", lacking).where(F.col("lacking") > 0)
-        last_bins = begun.groupBy("stratum").agg(
-            F.max("bin").alias("bin"), F.min("lacking").alias("lacking")
-        )
-
-        border = lookup_join(ranked, materialize(last_bins), ["stratum", "bin"])
-        ties = border.groupBy("stratum", "bin", "lacking", "rank").agg(F.sum("size").alias("words"))
-        comes_nearer = _words_before("rank") + F.col("words") / 2 <= F.col("lacking")
-        taken = ties.select("stratum", "bin", F.when(comes_nearer, F.col("rank")).alias("rank"))
-        return taken.groupBy("stratum").agg(
-            F.max("bin").alias("last_bin"), F.max("rank").alias("last_rank")
+        border = lookup_join(sizes.where(F.col("size") > 0), sampled, ["stratum"]).select(
+            "stratum", "size", self._rank().alias("rank"), F.col("remainder").alias("lacking")
         )
+        for bits in BIN_BITS:
+            binned = border.withColumn("bin", F.shiftright("rank", bits))
+            last = materialize(_last_bins(binned).drop("words"))
+            border = materialize(lookup_join(binned.drop("lacking"), last, ["stratum", "bin"]))
+        last = _last_bins(border.withColumn("bin", F.col("rank")))
+        comes_nearer = (F.col("words") <= 2 * F.col("lacking")).cast("int")
+        return last.select("stratum", (F.col("bin") + comes_nearer).alias("rank_limit"))
 
     def _rank(self) -> Column:
         """The logarithm of a document's random odds divided by its inclusion odds."""
         draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 12) + 0.5) / 2.0**52
         chance = F.col("scale") * F.pow("size", self.size_bias)
-        return _log_odds(draw) - F.when(chance < 1, _log_odds(chance)).otherwise(_CERTAIN_LOG_ODDS)
+        inclusion = F.when(chance < 1, _log_odds(chance)).otherwise(_CERTAIN_LOG_ODDS)
+        return F.floor((_log_odds(draw) - inclusion) * 2**RANK_BITS)
 
     def _copies(self) -> Column:
-        rank = self._rank()
-        is_sampled = (rank * BINS_PER_UNIT < F.col("last_bin")) | (rank <= F.col("last_rank"))
-        copies = F.col("whole") + F.when(is_sampled, 1).otherwise(0)
+        copies = F.col("whole") + F.when(self._rank() < F.col("rank_limit"), 1).otherwise(0)
         return F.when(F.col("size") > 0, copies).otherwise(0)
 
 
@@ -164,8 +158,12 @@ def _water_level(total: Column, cap: Column, weight: Column, group: Column) -> C
     return F.max(F.try_divide(total - capped, F.sum(weight).over(so_far))).over(in_group)
 
 
-def _words_before(order: str) -> Column:
-    return F.sum("words").over(Window.partitionBy("stratum").orderBy(order)) - F.col("words")
+def _last_bins(binned: DataFrame) -> DataFrame:
+    """Return the `bin` in which each sample ends, its `words`, and those `lacking` at its start."""
+    bins = binned.groupBy("stratum", "lacking", "bin").agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("stratum").orderBy("bin")) - F.col("words")
+    begun = bins.withColumn("lacking", F.col("lacking") - before).where(F.col("lacking") > 0)
+    return greatest_per_key(begun, ["stratum"], ["bin"])
 
 
 def _log_odds(chance: Column) -> Column:
