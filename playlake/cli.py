@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from playlake.plans import loads
 from playlake.plans.daily import DailyTables
@@ -105,7 +106,7 @@ def _stored_star(options: argparse.Namespace) -> Star:
 def _load(options: argparse.Namespace) -> None:
     """Turn raw JSON files into the star tables, replacing earlier ones."""
     spark = build_session()
-    files = PackedFiles if options.packed else FileTree
+    files = partial(PackedFiles, required=True) if options.packed else FileTree
     raw = files(spark, options.input, _LAYOUTS[options.log_layout])
     star = Star(
         spark, options.lake, options.songs_by_year, options.match_artist, options.compression

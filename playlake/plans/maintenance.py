@@ -40,9 +40,9 @@ def reload_time_month(time: Table, log: DataFrame, year: int, month: int) -> Non
 def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's files into files of about `file_bytes`; a smaller partition gets one.
 
-    Returns each `partition`, as a struct, with `files_before` and `files_after`. A partition that
-    has no files to merge is left alone. The others are copied before they are replaced, so a stop
-    loses nothing: the next call, or `recover_compaction`, puts back whatever is missing.
+    Returns each `partition`, as a struct, with `files_before` and `files_after`. A partition is left
+    alone unless it has several files of under half that size. The others are copied before they are
+    replaced, so after a stop the next call, or `recover_compaction`, puts back whatever is missing.
     """
     recover_compaction(table)
     partition = F.struct(*table.spec.partition_by).alias("partition")
@@ -52,7 +52,8 @@ def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     is_nested = ~F.col("file_path").rlike(f"/{table.spec.partition_by[-1]}=[^/]*/[^/]*$")
     files = table.files().select(partition, "file_path", "file_size")
     files = materialize(files.withColumn("piece", F.floor(bytes_before / file_bytes)))
-    is_due = (F.count_distinct("piece") < F.count("*")) | F.bool_or(is_nested)
+    has_small_files = F.count_if(F.col("file_size") < file_bytes / 2) > 1
+    is_due = has_small_files & (F.count_distinct("piece") < F.count("*")) | F.bool_or(is_nested)
     before = files.groupBy("partition").agg(F.count("*").alias("files_before"), is_due.alias("due"))
     due = materialize(files.join(before.where("due"), "partition", "semi"))
     if not due.isEmpty():

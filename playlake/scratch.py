@@ -5,6 +5,7 @@ DataFrame cannot know when it was last read, so call it within `temporary_steps`
 folder a retention rule.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -32,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playlake-"))
+    temporary = tempfile.TemporaryDirectory(prefix="playlake-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

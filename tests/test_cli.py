@@ -38,9 +38,13 @@ def test_load_follows_its_options_and_check_tests_the_result(spark, raw_folder,
         main(["check", lake])
 
 
-def test_a_load_with_the_wrong_layout_says_so(raw_folder, lake):
-    with pytest.raises(SystemExit, match="No table was changed"):
-        main(["load", raw_folder, lake])
+def test_a_load_with_the_wrong_layout_says_so(raw_folder, tmp_path, lake):
+    song = {"file_path": "song_data/A/B/C/song.json", "body": "{}"}
+    line = {"file_path": "log_data/events.json", "line_no": 1, "body": "{}"}
+    packed = write_inputs(tmp_path, song_files=[song], log_lines=[line])
+    for arguments in ([raw_folder, lake], [packed, lake, "--packed"]):
+        with pytest.raises(SystemExit, match="No table was changed.*log_data"):
+            main(["load", *arguments])
     assert not Path(lake).exists()
 
 
