@@ -29,7 +29,10 @@ SPACE_MARK = "▁"
 # equal letters, a piece is made to end after this many bytes.
 MAX_SEGMENT_BYTES = 4096
 
-_BYTES_PER_LATTICE = 3 << 20
+_BYTES_PER_SLICE = 1 << 20
+# Somewhat more, so that only a slice with a very long text needs several lattices.
+_BYTES_PER_LATTICE = 3 << 19
+_IDS_PER_SLICE = 1 << 17
 _NO_PIECE = -1
 # UTF-8 never uses this byte, so no piece reaches across it.
 _BARRIER = b"\xff"
@@ -106,7 +109,9 @@ def sample_pieces(
     """
     row_seed = F.xxhash64(F.lit(seed), key)
     sample = partial(_sample, model, alpha)
-    piece_ids = apply_in_slices(sample, "array<int>", or_empty(text), row_seed)
+    piece_ids = apply_in_slices(
+        sample, "array<int>", or_empty(text), row_seed, slice_length=_BYTES_PER_SLICE
+    )
     return docs.withColumn("piece_ids", piece_ids)
 
 
@@ -116,7 +121,8 @@ def decode_pieces(rows: DataFrame, model: PieceModel, piece_ids: str = "piece_id
     A null list gives an empty text. Null ids, control ids and ids outside the vocabulary spell
     nothing, and bytes that form no character become U+FFFD.
     """
-    spelled = apply_in_slices(partial(_decode, model), "binary", piece_ids)
+    decode = partial(_decode, model)
+    spelled = apply_in_slices(decode, "binary", piece_ids, slice_length=_IDS_PER_SLICE)
     return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
 
