@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Most groupings here remove copies. Their many keys overflow the small first-level map at once.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A load or an iterative job has more distinct stages than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
