@@ -6,15 +6,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from playlake.plans import loads
+from playlake.plans import erasure, loads
 from playlake.plans.daily import DailyTables
 from playlake.plans.maintenance import compact
 from playlake.plans.star import Star
-from playlake.quality import acceptance, stored_tables
+from playlake.quality import acceptance, stored_tables, versions
 from playlake.registry import all_queries
 from playlake.reports import star_counts
 from playlake.scratch import materialize, temporary_steps
 from playlake.session import build_session
+from playlake.sources.inputs import listen_log
 from playlake.sources.raw import FileTree, LogLayout, NoInput, PackedFiles
 from playlake.streaming.ingest import LogIngest
 
@@ -58,6 +59,23 @@ def _parser() -> argparse.ArgumentParser:
     _add_stored_star(accept)
     accept.add_argument("expected", help="folder or URI of <name>.sql and <name>.parquet files")
 
+    analyse = command("analyse", _analyse)
+    _add_stored_star(analyse)
+    analyse.add_argument("year", type=int, help="the year whose plays are counted")
+    analyse.add_argument("output", help="new folder or URI for the reports")
+
+    diff = command("diff", _diff)
+    diff.add_argument("old", help="folder or URI of the earlier star tables")
+    diff.add_argument("new", help="folder or URI of the later star tables")
+    diff.add_argument("changes", help="folder or URI for the rows that differ")
+
+    erase = command("erase", _erase)
+    erase.add_argument("data", help="folder or URI of the input tables, with the whole log")
+    erase.add_argument("lake", help="folder or URI of the star tables")
+    erase.add_argument(
+        "--inactive-since", type=date.fromisoformat, required=True, help="first day of no events"
+    )
+
     update = command("update", _update)
     update.add_argument("data", help="folder or URI of the input tables")
     update.add_argument("lake", help="folder or URI of the tables to update")
@@ -103,6 +121,14 @@ def _stored_star(options: argparse.Namespace) -> Star:
     return daily if options.daily or only_daily else loaded
 
 
+def _loaded_star(lake: str) -> Star:
+    """The star in a folder. A mistyped folder must not pass for a star without rows."""
+    star = Star(build_session(), lake)
+    if not star.songplays.exists():
+        raise SystemExit(f"No table was changed. {lake} holds no star.")
+    return star
+
+
 def _load(options: argparse.Namespace) -> None:
     """Turn raw JSON files into the star tables, replacing earlier ones."""
     spark = build_session()
@@ -140,6 +166,26 @@ def _accept(options: argparse.Namespace) -> None:
             raise SystemExit("The load is not accepted.")
 
 
+def _analyse(options: argparse.Namespace) -> None:
+    """Count the stored users by level and gender, and a year's plays by song and by its levels."""
+    star = _stored_star(options)
+    reports = star_counts.usage_reports(star.users.read(), star.songplays.read(year=options.year))
+    reports.write.partitionBy("report").parquet(options.output)
+
+
+def _diff(options: argparse.Namespace) -> None:
+    """Compare two versions of the star row by row, and write the rows that differ."""
+    old, new = _loaded_star(options.old), _loaded_star(options.new)
+    versions.diff_stars(old, new, options.changes).show()
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase long-inactive users from the tables of a load. Their plays stay, without the person."""
+    star = _loaded_star(options.lake)
+    log = listen_log(star.spark, options.data)
+    erasure.erase_users(star, erasure.inactive_users(log, options.inactive_since))
+
+
 def _update(options: argparse.Namespace) -> None:
     """Add new log rows and catalog deliveries to the growing star."""
     tables = DailyTables(build_session(), options.lake)

@@ -95,9 +95,9 @@ class DailyTables(star.Star):
 
 
 def _prepare(table: Table) -> None:
-    """Create a table that is missing, and repair one whose compaction was stopped."""
+    """Create a table that is missing, and repair one whose upkeep was stopped."""
     if table.exists():
-        maintenance.recover_compaction(table)
+        maintenance.recover(table)
     else:
         table.overwrite(table.read())
 

@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: reloading one month, and merging small files."""
+"""Upkeep of stored tables: reloading one month, merging small files, and changing rows in place."""
 
 from dataclasses import replace
 from datetime import date
@@ -40,11 +40,11 @@ def reload_time_month(time: Table, log: DataFrame, year: int, month: int) -> Non
 def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's files into files of about `file_bytes`; a smaller partition gets one.
 
-    Returns each `partition`, as a struct, with `files_before` and `files_after`. A partition is left
-    alone unless it has several files of under half that size. The others are copied before they are
-    replaced, so after a stop the next call, or `recover_compaction`, puts back whatever is missing.
+    Returns each `partition`, as a struct, with `files_before` and `files_after`. A partition is
+    left alone unless it has several files of under half that size. The others are copied before
+    they are replaced, so after a stop the next call, or `recover`, puts back whatever is missing.
     """
-    recover_compaction(table)
+    recover(table)
     partition = F.struct(*table.spec.partition_by).alias("partition")
     in_partition = Window.partitionBy("partition")
     bytes_before = F.sum("file_size").over(in_partition.orderBy("file_path")) - F.col("file_size")
@@ -62,13 +62,40 @@ def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     return before.drop("due").join(after, "partition")
 
 
-def recover_compaction(table: Table) -> None:
-    """If a compaction stopped while it replaced partitions, put back the rows that are missing."""
-    steps = _compaction_steps(table)
+def rewrite(table: Table, rows: DataFrame) -> None:
+    """Replace the partitions that occur in `rows`, which may be computed from the table itself.
+
+    A table without partitions is replaced whole. The rows are first stored beside the table, so
+    `recover` can complete a rewrite that was stopped. Call that before reading the table.
+    """
+    steps = _rewrite_steps(table)
     step = steps.last()
     if step % 2:
-        table.append(_backup(table).read().drop("task").exceptAll(table.read()))
+        raise RuntimeError(f"Recover {table.path} first: its last rewrite was stopped")
+    _pending_rows(table).overwrite(rows)
+    steps.record(step + 1)
+    finish_rewrite(table)
+
+
+def finish_rewrite(table: Table) -> None:
+    """Move the rows of a begun rewrite into the table, and keep no copy of them."""
+    steps, pending = _rewrite_steps(table), _pending_rows(table)
+    step = steps.last()
+    if step % 2:
+        table.replace_partitions(pending.read())
         steps.record(step + 1)
+    _empty(pending)
+
+
+def recover(table: Table) -> None:
+    """Make a table whole after a stopped compaction or rewrite, and keep no copy of its rows."""
+    steps, backup = _compaction_steps(table), _backup(table)
+    step = steps.last()
+    if step % 2:
+        table.append(backup.read().drop("task").exceptAll(table.read()))
+        steps.record(step + 1)
+    _empty(backup)
+    finish_rewrite(table)
 
 
 def _merge_files(table: Table, files: DataFrame) -> None:
@@ -89,7 +116,12 @@ def _merge_files(table: Table, files: DataFrame) -> None:
     steps.record(step)
     table.replace_partitions(backup.read(), by_task)
     steps.record(step + 1)
-    backup.overwrite(no_rows(table.spark, backup.spec.schema))
+    _empty(backup)
+
+
+def _empty(copy: Table) -> None:
+    if copy.work_folders() or not copy.read().isEmpty():
+        copy.overwrite(no_rows(copy.spark, copy.spec.schema))
 
 
 def _compaction_steps(table: Table) -> Ledger:
@@ -100,3 +132,18 @@ def _compaction_steps(table: Table) -> Ledger:
 def _backup(table: Table) -> Table:
     spec = TableSpec("backup", fields(*table.spec.schema, task=BIGINT), compression="snappy")
     return Table(table.spark, join_path(table.path, "_compaction"), spec)
+
+
+def _rewrite_steps(table: Table) -> Ledger:
+    """An odd step means that the pending rows are complete, an even one that they are in place."""
+    return Ledger(table.spark, join_path(_rewrite_folder(table), "steps"))
+
+
+def _pending_rows(table: Table) -> Table:
+    spec = TableSpec("pending", table.spec.schema, compression="snappy")
+    return Table(table.spark, _rewrite_folder(table), spec)
+
+
+def _rewrite_folder(table: Table) -> str:
+    """It lies outside the table, as replacing a table without partitions clears its folder."""
+    return join_path(table.lake, "_rewrites", table.spec.name)

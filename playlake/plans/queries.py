@@ -4,13 +4,23 @@ Each writes to a new lake in the shared folder and returns what it stored. To wr
 your own, call the functions that these call.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.plans import extracts, history, incremental, loads, maintenance, star, upserts
+from playlake.plans import (
+    erasure,
+    extracts,
+    history,
+    incremental,
+    loads,
+    maintenance,
+    star,
+    upserts,
+)
 from playlake.plans.daily import DailyTables
 from playlake.scratch import materialize, new_folder
 from playlake.sources.inputs import catalog_updates, listen_log, song_catalog
@@ -25,6 +35,8 @@ THIRD_RUN = date(2019, 1, 1)
 FIRST_NOVEMBER_LOAD = date(2018, 12, 3)
 # The day on which the second update of a lake takes over, in the midst of the catalog deliveries.
 SECOND_UPDATE = date(2019, 1, 16)
+# Users who were not seen on or after this day are erased.
+ACTIVE_SINCE = date(2018, 12, 1)
 
 
 def star_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +45,26 @@ def star_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(_size_and_keys, lake.tables))
 
 
+def star_guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a lake, then reload it from the skipped log files in both layouts; report each attempt.
+
+    The second attempt keeps the layout that skipped those files, so it is refused.
+    """
+    lake = _new_star(spark)
+    everything = PackedFiles(spark, data_dir, LogLayout.NESTED, required=True)
+    strays = replace(everything, skipped_by=LogLayout.NESTED)
+    offers = [everything, strays, replace(strays, layout=LogLayout.FLAT)]
+    attempts = [
+        loads.attempt_load(raw, lake).select(F.lit(number).alias("attempt"), "*")
+        for number, raw in enumerate(offers, start=1)
+    ]
+    return reduce(DataFrame.union, attempts)
+
+
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load songs and artists from the raw catalog files; return both tables, stacked."""
     lake = loads.load_catalog(PackedFiles(spark, data_dir), _new_star(spark))
-    songs, artists = (
-        table.read().select(F.lit(table.spec.name).alias("table_name"), "*")
-        for table in (lake.songs, lake.artists)
-    )
-    return songs.unionByName(artists, allowMissingColumns=True)
+    return _stacked(lake.songs, lake.artists)
 
 
 def log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +243,14 @@ def user_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.extract_users(log, catalog, new_folder(spark, "extract"))
 
 
+def inactive_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store users and songplays, erase the long-inactive users, and return both tables, stacked."""
+    log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
+    lake = loads.write_users_and_plays(log, catalog, _new_star(spark))
+    erasure.erase_users(lake, erasure.inactive_users(log, ACTIVE_SINCE))
+    return _stacked(lake.users, lake.songplays).drop("songplay_id", *star.SONGPLAYS.partition_by)
+
+
 def _new_lake(spark: SparkSession) -> str:
     return new_folder(spark, "lake")
 
@@ -248,6 +280,14 @@ def _stored_songplays(spark: SparkSession, data_dir: str, match_artist: bool = F
     return _store(star.SONGPLAYS, star.songplay_rows(log, catalog, match_artist))
 
 
+def _stacked(upper: Table, lower: Table) -> DataFrame:
+    first, second = (
+        table.read().select(F.lit(table.spec.name).alias("table_name"), "*")
+        for table in (upper, lower)
+    )
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 def _size_and_keys(table: Table) -> DataFrame:
     return table.read().agg(
         F.lit(table.spec.name).alias("table_name"),

@@ -1,15 +1,21 @@
 """The quality checks, run on a data folder. What they write goes to the shared folder."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.plans import loads, star
+from playlake.plans import loads, star, upserts
 from playlake.plans.events import play_rows
-from playlake.quality import acceptance, deliveries, profiles, raw_files, stored_tables
+from playlake.quality import acceptance, deliveries, profiles, raw_files, stored_tables, versions
 from playlake.schemas import LOG_RECORD
-from playlake.scratch import new_folder
-from playlake.sources.inputs import listen_log, log_lines, song_catalog, song_files
+from playlake.scratch import materialize, new_folder, temporary_steps
+from playlake.session import run_together
+from playlake.sources.inputs import catalog_updates, listen_log, log_lines, song_catalog, song_files
+
+# The first day whose log files the older of two versions of the star lacks.
+OLD_VERSION_END = date(2019, 1, 1)
 
 
 def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +102,20 @@ def analyst_results_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return acceptance.compare_results(_stored_star(spark, data_dir), expectations)
 
 
+def star_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star as of the end of 2018 and as of now, and count the rows added and removed."""
+    log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
+    old, new = (star.Star(spark, new_folder(spark, label)) for label in ("old-lake", "new-lake"))
+    with temporary_steps(spark):
+        updated = materialize(upserts.updated_catalog(catalog, catalog_updates(spark, data_dir)))
+        run_together(
+            spark,
+            lambda: loads.write_star(log.where(F.col("file_date") < OLD_VERSION_END), catalog, old),
+            lambda: loads.write_star(log, updated, new),
+        )
+    return versions.diff_stars(old, new, new_folder(spark, "changes"))
+
+
 def _stored_star(spark: SparkSession, data_dir: str) -> star.Star:
     log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
     return loads.write_star(log, catalog, star.Star(spark, new_folder(spark, "lake")))

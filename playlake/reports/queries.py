@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.calendar import during
-from playlake.plans import star
+from playlake.plans import loads, star
 from playlake.reports import (
     audience,
     charts,
@@ -59,6 +59,13 @@ def stored_plays_per_song_level(spark: SparkSession, data_dir: str, year: int =
     return star_counts.play_counts(fact.read(year=year), "song_id", "level")
 
 
+def stored_star_analysis(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
+    """Store users and songplays; count the users, and a year's plays by song and by its levels."""
+    log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)
+    lake = loads.write_users_and_plays(log, catalog, star.Star(spark, new_folder(spark, "lake")))
+    return star_counts.usage_reports(lake.users.read(), lake.songplays.read(year=year))
+
+
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten songs with the most fact rows of all time."""
     log, catalog = listen_log(spark, data_dir), song_catalog(spark, data_dir)

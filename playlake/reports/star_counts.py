@@ -49,6 +49,24 @@ def play_counts(songplays: DataFrame, *keys: str) -> DataFrame:
     return songplays.groupBy(*keys).agg(F.count("*").alias("plays"))
 
 
+def usage_reports(users: DataFrame, songplays: DataFrame) -> DataFrame:
+    """Stack three reports: `users` by level and gender, and plays of `songs` and of `song_levels`.
+
+    Null is a group like any other, and a column by which a `report` does not group is null. The
+    fact is read once, as a song's count is the sum of its levels' counts.
+    """
+    absent = F.lit(None).cast("string")
+    of_users = user_counts(users).select(F.lit("users"), absent, "level", "gender", "user_rows")
+    report = F.when(F.grouping("level") == 1, "songs").otherwise("song_levels")
+    of_songs = (
+        play_counts(songplays, "song_id", "level")
+        .groupingSets([["song_id"], ["song_id", "level"]], "song_id", "level")
+        .agg(report.alias("report"), F.sum("plays").alias("plays"))
+        .select("report", "song_id", "level", absent, "plays")
+    )
+    return of_users.union(of_songs).toDF("report", "song_id", "level", "gender", "row_count")
+
+
 def most_played(song_plays: DataFrame, size: int = 10) -> DataFrame:
     """Keep the songs with the most `plays`. Each task offers only its own best."""
     return song_plays.orderBy(F.desc("plays"), F.asc_nulls_last("song_id")).limit(size)

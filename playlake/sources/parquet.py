@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.schemas import BIGINT, STRING, fields
-from playlake.sources.filesystem import exists, join_path
+from playlake.sources.filesystem import child_names, exists, join_path
 from playlake.sources.layouts import Layout
 
+_WORK_FOLDERS = ("_temporary", ".spark-staging-")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -49,6 +51,7 @@ class Table:
     def __init__(self, spark: SparkSession, lake: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.lake = lake
         self.path = join_path(lake, spec.name)
 
     def exists(self) -> bool:
@@ -83,6 +86,11 @@ class Table:
         file = ["_metadata.file_path", "_metadata.file_size"]
         return self.read().groupBy(*self.spec.partition_by, *file).count()
 
+    def work_folders(self) -> list[str]:
+        """List the folders, hidden from readers, in which unfinished writes keep their files."""
+        names = child_names(self.spark, self.path)
+        return [join_path(self.path, name) for name in names if name.startswith(_WORK_FOLDERS)]
+
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table, along with anything that a stopped write left in it."""
         rows = self.spec.arrange(rows)

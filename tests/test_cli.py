@@ -80,6 +80,24 @@ def test_updates_take_their_days_and_compact_merges_their_files(spark, tmp_path,
     main(["check", lake, "--daily"])
 
 
+def test_an_erasure_shows_in_a_diff_and_leaves_the_play_counts(spark, raw_folder, tmp_path):
+    old, new, changes, reports = (str(tmp_path / name) for name in ("old", "new", "diff", "out"))
+    main(["load", raw_folder, old, "--log-layout=flat"])
+    main(["load", raw_folder, new, "--log-layout=flat", "--songs-by-year"])
+    data = write_inputs(tmp_path, listen_log=[event()])
+    main(["erase", data, new, "--inactive-since=2018-12-01"])
+    main(["diff", old, new, changes])
+    users = spark.read.parquet(f"{changes}/users_changes")
+    assert rows_of(users.select("user_id", "old_copies", "new_copies")) == [("1", 1, 0)]
+    assert spark.read.parquet(f"{changes}/songs_changes").isEmpty()
+
+    main(["analyse", new, "2018", reports])
+    songs = spark.read.parquet(f"{reports}/report=songs")
+    assert rows_of(songs.select("song_id", "row_count")) == [("S1", 1), ("S2", 1)]
+    with pytest.raises(SystemExit, match="holds no star"):
+        main(["erase", data, f"{new}-mistyped", "--inactive-since=2018-12-01"])
+
+
 def test_ingest_stores_typed_events(spark, raw_folder, lake):
     main(["ingest", raw_folder, lake, "--log-layout=flat"])
     assert rows_of(LogIngest(spark, lake).events().select("song")) == [("Intro",)]

@@ -132,10 +132,25 @@ def test_catalog_files_may_be_indented_or_hold_a_record_per_line(spark, tmp_path
 def test_a_load_reports_what_it_skipped(spark, raw_folder, lake):
     reports = []
     loads.load_star(FileTree(spark, raw_folder), Star(spark, lake), reports.append)
-    assert sorted(reports) == [
-        "log_data/*/*/*.json: skipped 1 files and 1 malformed records",
-        "song_data/*/*/*/*.json: skipped 0 files and 0 malformed records",
-    ]
+    assert set(reports) == {
+        loads.Intake("log_data/*/*/*.json", matched_files=1, skipped_files=1, malformed=1),
+        loads.Intake("song_data/*/*/*/*.json", matched_files=5, skipped_files=0),
+    }
+    assert "skipped 1 files, 1 malformed records" in min(map(str, reports))
+
+
+def test_a_refused_attempt_touches_no_file_and_still_reports_the_log(loaded, tmp_path):
+    files = {
+        "song_data/too/shallow.json": ["{}"],
+        "log_data/2018/11/events.json": ["", "null", json_line(event())],
+        "log_data/2018/11/events.json.tmp": ["{}"],
+    }
+    folder, before = write_files(tmp_path, files), data_files(loaded.users.lake)
+    nested = loads.attempt_load(FileTree(loaded.spark, folder), loaded)
+    flat = loads.attempt_load(FileTree(loaded.spark, folder, LogLayout.FLAT), loaded)
+    assert rows_of(nested) == [("refused", 1, 1, 2, 6, 4)]
+    assert rows_of(flat) == [("refused", 0, 2, 0, 6, 4)]
+    assert data_files(loaded.users.lake) == before
 
 
 def test_millions_of_equal_records_are_not_broadcast(spark):
