@@ -23,12 +23,15 @@ from playlake.scratch import materialize
 STEM_LENGTHS = (4, 6)
 # A term whose own odds say nothing keeps this much input, so that it can still take part in pairs.
 LEAST_SCALE = 0.5
+# With this many toxic examples it keeps half of that, as it would serve to learn a few by heart.
+HALF_SCALE_EXAMPLES = 300
 STEPS = 600
 BATCH_ROWS = 256
 RATE = 0.05
 PENALTY = 1e-4
 
-_ENCODED = "struct<columns: array<int>, n_terms: long>"
+_ENCODED = "struct<columns: array<smallint>, counts: array<smallint>, n_terms: long>"
+_SMALLINT_MAX = 2**15 - 1
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,11 @@ class FactorizationMachine:
 
 
 def hashed_terms(text: ColumnOrName) -> Column:
-    """The distinct 32-bit hashes of a text's lower-cased words and of their stems."""
+    """The 32-bit hashes of a text's distinct lower-cased words, and of each one's stems.
+
+    A stem comes once for each of its forms, so a family of words counts for more than one word that
+    happens to begin alike, while repeating a word adds nothing.
+    """
 
     def stems(words: Column, length: int) -> Column:
         longer = F.filter(words, lambda word: F.length(word) > length)
@@ -64,7 +71,7 @@ def hashed_terms(text: ColumnOrName) -> Column:
 
     def with_stems(words: Column) -> Column:
         all_stems = F.concat(*(stems(words, length) for length in STEM_LENGTHS))
-        return F.array_union(F.transform(words, lambda word: F.hash(word)), all_stems)
+        return F.concat(F.transform(words, lambda word: F.hash(word)), all_stems)
 
     words = matches(F.lower(or_empty(text)), r"[\p{L}\p{M}\p{N}]+")
     return let(F.array_distinct(words), with_stems)
@@ -86,6 +93,8 @@ def fit_toxicity(
     alone, and half for being frequent, as those may tell something in pairs. Each has `rank`
     factors, and a rank of 0 is logistic regression. Without any labels, every text scores 0.5.
     """
+    if max_terms > _SMALLINT_MAX:
+        raise ValueError(f"A model has at most {_SMALLINT_MAX} terms")
     sample = labelled_texts(docs, labels, label, max_rows, key, text)
     sample = materialize(sample.select("key", "label", hashed_terms("text").alias("terms")))
     chosen = _choose_terms(sample, max_terms).toArrow().sort_by("term")
@@ -124,12 +133,13 @@ class _Batch:
     """The model's predictions for some encoded texts, held as one entry per text and known term."""
 
     def __init__(self, model: FactorizationMachine, encoded: pa.Array):
-        columns, n_terms = encoded.flatten()
+        columns, counts, n_terms = encoded.flatten()
         self.model, self.size = model, len(encoded)
         self.rows = np.repeat(np.arange(self.size), lengths_of(columns))
         self.columns = columns.flatten().to_numpy().astype(np.intp)
+        evidence = model.scales[self.columns] * counts.flatten().to_numpy()
         # Dampened, so that long texts do not gather weak evidence without end.
-        self.inputs = model.scales[self.columns] / (n_terms.to_numpy()[self.rows] + 10) ** 0.25
+        self.inputs = evidence / (n_terms.to_numpy()[self.rows] + 10) ** 0.25
         self.parts = model.factors[:, self.columns] * self.inputs
         self.sums = [self._per_text(part) for part in self.parts]
         # The square of a sum holds each pair twice, and each term once with itself.
@@ -155,29 +165,41 @@ class _Batch:
 
 
 def _choose_terms(sample: DataFrame, max_terms: int) -> DataFrame:
-    """Return each chosen `term` with its `scale`: the part of its log odds ratio that is sure."""
+    """Return each chosen `term` with its `scale`, which grows with its rate in toxic texts.
+
+    That rate is taken per term and not per text, so that long texts do not make rare words look
+    toxic. Terms of clean texts get no such boost: a toxic text is not excused by its other words.
+    """
     is_toxic = F.col("label")
-    n_toxic, n_clean = sample.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     counts = sample.select(F.explode("terms").alias("term"), "label").groupBy("term")
     counts = counts.agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    counts = materialize(counts.where(toxic + clean > 1))
+    toxic, clean, counts = F.col("toxic"), F.col("clean"), materialize(counts)
+    n_toxic, n_clean = counts.agg(F.zeroifnull(F.sum(toxic)), F.zeroifnull(F.sum(clean))).first()
+    counts = counts.where(toxic + clean > 1)
 
     prior = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    cells = [toxic + prior, clean + 1 - prior, n_toxic - toxic + prior, n_clean - clean + 1 - prior]
-    log_odds_ratio = F.log(cells[0] / cells[1]) - F.log(cells[2] / cells[3])
+    cells = [toxic + prior, clean + 1 - prior]
+    log_rate_ratio = F.log(cells[0] / prior) - F.log(cells[1] / (1 - prior))
     standard_error = F.sqrt(sum(1 / (cell + 0.5) for cell in cells))
-    sure = F.abs(log_odds_ratio) - 2 * standard_error
+    sure = log_rate_ratio - standard_error
     telling = counts.orderBy(sure.desc(), "term").limit(max_terms // 2)
     frequent = counts.orderBy((toxic + clean).desc(), "term").limit(max_terms // 2)
-    scale = (F.greatest(sure, F.lit(0)) + LEAST_SCALE).alias("scale")
+    examples = sample.where(is_toxic).count() + 1
+    least = LEAST_SCALE * examples / (examples + HALF_SCALE_EXAMPLES)
+    scale = (F.greatest(sure, F.lit(0)) ** 2 + least).alias("scale")
     return telling.union(frequent).select("term", scale).distinct()
 
 
 def _encode(terms: pa.Array, term_lists: pa.Array) -> pa.Array:
-    """Give the positions of each list's terms among the known ones, and the list's full length."""
+    """Give each list's known terms by position, how often each comes, and the list's length."""
     found, n_terms = pc.index_in(term_lists.flatten(), terms), lengths_of(term_lists)
     rows = np.repeat(np.arange(len(n_terms)), n_terms)[np.array(found.is_valid())]
+    width = max(len(terms), 1)
+    cells, counts = np.unique(rows * width + found.drop_null().to_numpy(), return_counts=True)
+    rows, columns = np.divmod(cells, width)
     offsets = np.searchsorted(rows, np.arange(len(n_terms) + 1))
-    columns = pa.ListArray.from_arrays(offsets, found.drop_null())
-    return pa.StructArray.from_arrays([columns, n_terms], ["columns", "n_terms"])
+    lists = [
+        pa.ListArray.from_arrays(offsets, values.astype(np.int16))
+        for values in (columns, np.minimum(counts, _SMALLINT_MAX))
+    ]
+    return pa.StructArray.from_arrays([*lists, n_terms], ["columns", "counts", "n_terms"])

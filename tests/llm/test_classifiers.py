@@ -90,6 +90,19 @@ def test_only_factors_learn_that_a_word_insults_one_group_alone(spark, rank, lea
     assert least <= np.mean((np.array(scores[2000:]) > 0.5) == truth[2000:]) <= most
 
 
+def test_few_examples_teach_unseen_forms_of_an_insult(spark):
+    # A made-up insult, with new endings in each text. Some clean texts have one word of its stem.
+    def added_words(number: int) -> str:
+        forms = {0: 4, 1: 1}.get(number % 20, 0)
+        return " ".join(f"snerkle{number}x{form}" for form in range(forms))
+
+    docs = docs_of(spark, [f"{prose(n, 40 + n % 90)} {added_words(n)}" for n in range(1000)])
+    truth = np.arange(1000) % 20 == 0
+    model = fit_toxicity(docs, labels_of(spark, "toxic", enumerate(map(int, truth[:200]))))
+    flagged = np.array(column_of(score_toxicity(docs, model), "toxicity")) >= queries.PASS_MARK
+    assert flagged[200:][truth[200:]].mean() > 0.9 and flagged[~truth].mean() < 0.01
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0), (4, 1), (5, 0), (6, 0), (None, 1)]])
 def test_odd_rows_get_a_toxicity(spark, labels):
     docs = with_clashing_columns(docs_of(spark, ODD_ROWS))
