@@ -5,16 +5,17 @@ ones are packed into tiles by their population count. Two fingerprints within th
 within the radius, so all other pairs of tiles are skipped, and the rest are compared exhaustively
 with exclusive-or and bit counts.
 
-That alone would halve a quadratic cost. So the bits are also divided into `radius + 1` blocks. Near
-fingerprints agree in at least one block, and tiles meet only if they agree in its leading bits.
-No link is lost by either rule.
+That alone would halve a quadratic cost. So the bits are also divided into `radius + k` blocks. Near
+fingerprints agree in at least k of them, so each choice of k blocks is a table in which tiles meet
+only if they agree there (Manku et al.: Detecting Near-Duplicates for Web Crawling, WWW 2007). A
+larger corpus takes a larger k, which keeps the partners of a tile few. Neither rule loses a link.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ HASH_SEED = 42
 _SHINGLES_PER_STEP = 1 << 16
 # Few enough for the results of one exclusive-or to stay in the processor's cache.
 _COMPARISONS_PER_STEP = 1 << 16
-_CELL = ["block", "prefix", "population"]
+_CELL = ["table", "shared_bits", "population"]
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,10 @@ class SimHash:
     key: str = "doc_id"
     text: str = "text"
 
+    def __post_init__(self):
+        if not 0 <= self.radius <= 64 or min(self.shingle_words, self.tile_size) < 1:
+            raise ValueError("The radius is 0 to 64 bits, and shingles and tiles cannot be empty")
+
     def groups(self, docs: DataFrame) -> DataFrame:
         """Return each row's key, its bigint `fingerprint` and its `component_id`.
 
@@ -104,17 +109,12 @@ class SimHash:
         return apply_in_slices(work, "long", or_empty(self.text)).alias("fingerprint")
 
     def _tiles(self, fingerprints: DataFrame) -> DataFrame:
-        """Pack the fingerprints into lists of at most about `tile_size`, once for each block."""
-        block_bits = 64 // (self.radius + 1)
-        tiles_needed = max(fingerprints.count() / self.tile_size, 1)
-        prefix_bits = min(math.ceil(math.log2(tiles_needed)), block_bits)
-        prefixes = (
-            F.shiftrightunsigned("fingerprint", block * block_bits).bitwiseAND(2**prefix_bits - 1)
-            for block in range(self.radius + 1 if prefix_bits else 1)
-        )
+        """Pack the fingerprints into lists of at most about `tile_size`, once for each table."""
+        masks = table_masks(self.radius, fingerprints.count() / self.tile_size)
+        masked = (F.col("fingerprint").bitwiseAND(mask) for mask in masks.view(np.int64).tolist())
         placed = fingerprints.select(
             "fingerprint",
-            F.posexplode(F.array(*prefixes)).alias("block", "prefix"),
+            F.posexplode(F.array(*masked)).alias("table", "shared_bits"),
             F.bit_count("fingerprint").alias("population"),
         )
         cells = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.tile_size).alias("shards"))
@@ -133,6 +133,29 @@ class SimHash:
         return lookup_join(rooted, least, ["root"]).drop("root")
 
 
+def table_masks(radius: int, tiles: float) -> np.ndarray:
+    """Return masks such that any two fingerprints within the radius are equal under one of them.
+
+    More agreeing blocks need more tables but divide each more finely. Their number is the one that
+    gives the fewest pairs of tiles, for as many fingerprints as fill `tiles`.
+    """
+
+    def block_bits(agreeing: int) -> int:
+        return 64 // max(radius + agreeing, 1)
+
+    def partners(agreeing: int) -> float:
+        cells = 2 ** (agreeing * block_bits(agreeing))
+        return math.comb(radius + agreeing, agreeing) * max(tiles / cells, 1)
+
+    agreeing = min(range(65 - radius), key=partners)
+    width, useful_bits = block_bits(agreeing), math.ceil(math.log2(max(tiles, 1)))
+    masks = []
+    for blocks in combinations(range(radius + agreeing), agreeing):
+        bits = [block * width + offset for block in blocks for offset in range(width)]
+        masks.append(sum(1 << bit for bit in bits[:useful_bits]))
+    return np.array(masks, np.uint64)
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     bits = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from playlake.llm import queries
-from playlake.llm.simhash import SimHash
+from playlake.llm.simhash import SimHash, table_masks
 from playlake.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, data_folder, docs_of, prose, with_clashing_columns
@@ -42,7 +43,7 @@ def links_among(spark, simhash: SimHash, fingerprints: np.ndarray) -> list[tuple
     return rows_of(simhash.links(stored))
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(3, 8192), (3, 4), (1, 40), (6, 40)])
+@pytest.mark.parametrize(("radius", "tile_size"), [(3, 8192), (3, 4), (1, 40), (6, 40), (10, 6)])
 def test_tiles_connect_exactly_what_all_pairs_would(cluster_like, radius, tile_size):
     rng, values = random.Random(radius), {0, 2**64 - 1, 2**63}
     for _ in range(60):
@@ -56,6 +57,27 @@ def test_tiles_connect_exactly_what_all_pairs_would(cluster_like, radius, tile_s
     assert least_reachable(nodes, links) == least_reachable(nodes, expected)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+@pytest.mark.parametrize("tiles", [0, 3, 100, 2**16, 1e7, 1e9])
+def test_no_difference_within_the_radius_touches_every_mask(radius, tiles):
+    flipped = [sum(1 << bit for bit in bits) for bits in combinations(range(64), radius)]
+    is_untouched = (np.array(flipped, np.uint64)[:, None] & table_masks(radius, tiles)) == 0
+    assert is_untouched.any(axis=1).all()
+
+
+@pytest.mark.parametrize("fingerprints", [1e4, 1e6, 1e8, 1e9, 1e10, 1e11, 1e12])
+def test_a_tile_has_few_partners_in_a_corpus_of_any_size(fingerprints):
+    tiles = fingerprints / SimHash().tile_size
+    cells = 2.0 ** np.bitwise_count(table_masks(3, tiles))
+    assert np.maximum(tiles / cells, 1).sum() <= 20
+
+
+@pytest.mark.parametrize("setting", [{"radius": -1}, {"shingle_words": 0}, {"tile_size": 0}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        SimHash(**setting)
+
+
 def test_a_dense_cluster_gives_few_links(spark):
     prints = np.arange(2**12)
     links = links_among(spark, SimHash(), prints)
