@@ -75,6 +75,10 @@ class Mix:
     source: str = "source"
     text: str = "text"
 
+    def __post_init__(self):
+        if not self.budget >= 0 or self.max_copies < 1:
+            raise ValueError("A mix needs a budget of at least 0 and must allow at least one copy")
+
     def allocate(self, docs: DataFrame) -> DataFrame:
         """Return each row's key, `size` and `copies`, and its `source_size` and source `target`."""
         sizes = materialize(docs.select(*self._measures()))
@@ -110,11 +114,13 @@ class Mix:
     def _targets(self, by_size: DataFrame) -> DataFrame:
         sources = by_size.groupBy("stratum").agg(F.sum("words").alias("source_size"))
         sources = self.weights(sources.withColumn("source", F.col("stratum.source")))
+        sources = materialize(sources)
         size, weight = F.col("source_size"), F.col("weight").cast("double")
-        total = by_size.agg(F.sum("words") * float(self.budget)).scalar()
-        level = _water_level(F.col("total"), self.max_copies * size, weight, weight > 0)
-        target = F.when(weight > 0, F.least(self.max_copies * size, level * weight)).otherwise(0.0)
-        targets = sources.withColumn("total", total).select("stratum", size, target.alias("target"))
+        cap = self.max_copies * size
+        total = self.budget * sources.agg(F.zeroifnull(F.sum(size))).first()[0]
+        level = _reshared_level(sources.where(weight > 0), total, cap, weight)
+        target = F.when(weight > 0, F.least(cap, level * weight)).otherwise(0.0)
+        targets = sources.select("stratum", size, target.alias("target"))
         whole = F.zeroifnull(F.floor(F.try_divide("target", size))).cast("int")
         return targets.withColumns({"whole": whole, "remainder": F.col("target") - whole * size})
 
@@ -144,6 +150,22 @@ class Mix:
         return F.when(F.col("size") > 0, copies).otherwise(0)
 
 
+def _reshared_level(rows: DataFrame, total: float, cap: Column, weight: Column) -> float:
+    """The level at which the sum of `least(cap, level * weight)` over a table reaches `total`.
+
+    Each pass shares what the capped rows cannot take among the others. It is one distributed sum,
+    so there may be as many rows as there are web domains.
+    """
+    level = 0.0
+    while True:
+        is_capped = cap <= level * weight
+        sums = F.zeroifnull(F.sum(F.when(is_capped, cap))), F.sum(F.when(~is_capped, weight))
+        capped, free_weight = rows.agg(*sums).first()
+        if not free_weight or (raised := (total - capped) / free_weight) <= level:
+            return level
+        level = raised
+
+
 def _water_level(total: Column, cap: Column, weight: Column, group: Column) -> Column:
     """The level at which the sum of `least(cap, level * weight)` over a group reaches `total`.
 
