@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -122,10 +123,13 @@ def _stored_star(options: argparse.Namespace) -> Star:
 
 
 def _loaded_star(lake: str) -> Star:
-    """The star in a folder. A mistyped folder must not pass for a star without rows."""
-    star = Star(build_session(), lake)
+    return _existing(Star(build_session(), lake))
+
+
+def _existing(star: Star) -> Star:
+    """A mistyped folder must not pass for a star without rows."""
     if not star.songplays.exists():
-        raise SystemExit(f"No table was changed. {lake} holds no star.")
+        raise SystemExit(f"No table was changed. {star.songplays.lake} holds no star.")
     return star
 
 
@@ -168,7 +172,7 @@ def _accept(options: argparse.Namespace) -> None:
 
 def _analyse(options: argparse.Namespace) -> None:
     """Count the stored users by level and gender, and a year's plays by song and by its levels."""
-    star = _stored_star(options)
+    star = _existing(_stored_star(options))
     reports = star_counts.usage_reports(star.users.read(), star.songplays.read(year=options.year))
     reports.write.partitionBy("report").parquet(options.output)
 
@@ -184,6 +188,9 @@ def _erase(options: argparse.Namespace) -> None:
     star = _loaded_star(options.lake)
     log = listen_log(star.spark, options.data)
     erasure.erase_users(star, erasure.inactive_users(log, options.inactive_since))
+    daily = DailyTables(star.spark, options.lake).users
+    if daily.exists():
+        warnings.warn(f"{daily.lake} was not erased and may still hold these users", stacklevel=2)
 
 
 def _update(options: argparse.Namespace) -> None:
@@ -194,7 +201,7 @@ def _update(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of the time table and of the fact."""
-    star = _stored_star(options)
+    star = _existing(_stored_star(options))
     for table in (star.time, star.songplays):
         with temporary_steps(star.spark):
             compact(table).orderBy("partition").show(SHOWN_ROWS)

@@ -8,6 +8,7 @@ import pytest
 
 from playlake.cli import main
 from playlake.plans.daily import DailyTables
+from playlake.plans.star import Star
 from playlake.registry import all_queries
 from playlake.streaming.ingest import LogIngest
 from tests.compare import data_files, rows_of
@@ -98,6 +99,20 @@ def test_an_erasure_shows_in_a_diff_and_leaves_the_play_counts(spark, raw_folder
         main(["erase", data, f"{new}-mistyped", "--inactive-since=2018-12-01"])
 
 
+def test_an_erasure_names_the_growing_star_that_it_leaves(spark, tmp_path, lake):
+    for table in (Star(spark, lake).songplays, DailyTables(spark, lake).users):
+        table.overwrite(table.read())
+    with pytest.warns(UserWarning, match="daily was not erased"):
+        main(["erase", write_inputs(tmp_path), lake, "--inactive-since=2018-12-01"])
+
+
+def test_a_mistyped_lake_is_neither_analysed_nor_compacted(tmp_path, lake):
+    for arguments in (["analyse", lake, "2018", str(tmp_path / "out")], ["compact", lake]):
+        with pytest.raises(SystemExit, match="holds no star"):
+            main(arguments)
+    assert not any(tmp_path.iterdir())
+
+
 def test_ingest_stores_typed_events(spark, raw_folder, lake):
     main(["ingest", raw_folder, lake, "--log-layout=flat"])
     assert rows_of(LogIngest(spark, lake).events().select("song")) == [("Intro",)]
