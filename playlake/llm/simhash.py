@@ -137,7 +137,7 @@ def table_masks(radius: int, tiles: float) -> np.ndarray:
     """Return masks such that any two fingerprints within the radius are equal under one of them.
 
     More agreeing blocks need more tables but divide each more finely. Their number is the one that
-    gives the fewest pairs of tiles, for as many fingerprints as fill `tiles`.
+    gives the fewest pairs of tiles, for as many fingerprints as fill `tiles`. One tile needs none.
     """
 
     def block_bits(agreeing: int) -> int:
@@ -147,7 +147,7 @@ def table_masks(radius: int, tiles: float) -> np.ndarray:
         cells = 2 ** (agreeing * block_bits(agreeing))
         return math.comb(radius + agreeing, agreeing) * max(tiles / cells, 1)
 
-    agreeing = min(range(65 - radius), key=partners)
+    agreeing = min(range(1, 65 - radius), key=partners, default=0) if tiles > 1 else 0
     width, useful_bits = block_bits(agreeing), math.ceil(math.log2(max(tiles, 1)))
     masks = []
     for blocks in combinations(range(radius + agreeing), agreeing):
