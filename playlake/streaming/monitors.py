@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.functions.calendar import HOUR_MS
+from playlake.functions.calendar import DAY_MS, HOUR_MS, floor_to
 from playlake.functions.keys import fingerprint
 from playlake.functions.text import filled
 from playlake.operators.ranking import greatest_per_key, top_per_group
@@ -24,8 +24,8 @@ from playlake.schemas import BIGINT, INT, STRING, TIMESTAMP, fields
 from playlake.sources.parquet import TableSpec
 from playlake.sources.snapshots import SnapshotTable
 from playlake.streaming.job import StreamingJob, batch_sink, drop_copies
-from playlake.streaming.lateness import WatermarkedJob
 from playlake.streaming.merging import MergingJob
+from playlake.streaming.recent import RecentPlaysJob
 
 USER_STATES = TableSpec(
     "user_states",
@@ -127,13 +127,16 @@ class HourlyActivity(MergingJob):
         return self.table.read()
 
 
-class TrendingSongs(WatermarkedJob):
+class TrendingSongs(RecentPlaysJob):
     """Keeps the most played titles of every 24-hour period; a period starts every six hours.
 
-    Counts only grow, so a title can enter the chart only in a batch that changes its count. The
-    stored chart and the changed counts are therefore all that a new ranking needs.
+    A batch counts anew the periods that its plays lie in, and merges their leaders into the chart.
+    Counts only grow, so the greater count is the right one, and a neighbouring period of which only
+    a part was counted keeps its stored ranking.
     """
 
+    REACH_MS = DAY_MS
+
     def __init__(self, spark: SparkSession, folder: str, size: int = 5):
         super().__init__(spark, folder)
         self.table = SnapshotTable(spark, folder, TRENDING_CHART)
@@ -141,18 +144,32 @@ class TrendingSongs(WatermarkedJob):
 
     def changes(self, log: DataFrame) -> DataFrame:
         played = play_rows(log).where(filled("song"))
-        return (
-            drop_copies(played.select("event_time", "song", *fingerprint(PLAY_KEY)))
-            .groupBy(F.window("event_time", "24 hours", "6 hours"), "song")
-            .agg(F.count("*").alias("plays"), F.max("event_time").alias("event_time"))
-            .select(F.col("window.start").alias("period_start"), "song", "plays", "event_time")
-        )
+        return played.select("event_time", "song", *fingerprint(PLAY_KEY))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        contenders = changes.drop("event_time").unionByName(self.table.read().drop("position"))
-        counts = contenders.groupBy("period_start", "song").agg(F.max("plays").alias("plays"))
-        order = [F.desc("plays"), "song"]
-        self.table.publish(top_per_group(counts, ["period_start"], order, self.size))
+        super().store(changes.withColumn("ts", F.unix_millis("event_time")), batch_id)
+
+    def add(self, played: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        first = played.agg(F.min("ts")).first()[0]
+        if first is None:
+            return
+        nearby = earlier.where(F.col("ts") > first - DAY_MS)
+        counts = _plays_per_period(nearby.union(played.select(*earlier.columns)).distinct())
+        contenders = self._leaders(counts).unionByName(self.table.read())
+        merged = contenders.groupBy("period_start", "song").agg(F.max("plays").alias("plays"))
+        self.table.publish(self._leaders(merged))
+
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["period_start"], [F.desc("plays"), "song"], self.size)
+
+
+def _plays_per_period(played: DataFrame) -> DataFrame:
+    """Count per six hours first; those counts go into their four periods after the last shuffle."""
+    step = 6 * HOUR_MS
+    quarters = played.groupBy(floor_to("ts", step).alias("quarter"), "song").count()
+    starts = (F.timestamp_millis(F.col("quarter") - back) for back in range(0, DAY_MS, step))
+    periods = quarters.repartition("song").withColumn("period_start", F.explode(F.array(*starts)))
+    return periods.groupBy("period_start", "song").agg(F.sum("count").alias("plays"))
