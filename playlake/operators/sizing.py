@@ -41,6 +41,16 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * SMALL_BYTES_PER_CORE else rows
 
 
+def merge_small_scans(rows: DataFrame) -> DataFrame:
+    """Read very many tiny files in a number of tasks that follows their bytes.
+
+    Spark counts each file as 4 MB at least, which gives a task only a handful of them, and every
+    task then pays for shuffle or output files of its own.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(2 * cores, _estimated_bytes(rows) // INPUT_BYTES_PER_SHUFFLE_TASK))
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """Size a shuffle that adaptive execution cannot: the session's number, or fewer if enough."""
     spark = rows.sparkSession

@@ -34,8 +34,11 @@ SONGS = TableSpec(
     fields(song_id=STRING, title=STRING, artist_id=STRING, year=INT, duration=DOUBLE),
     partition_by=("year", "artist_id"),
     layout=in_ranges("year", "artist_id", "song_id"),
+    tiny_partitions=True,
+)
+SONGS_BY_YEAR = replace(
+    SONGS, partition_by=("year",), layout=clustered("year"), tiny_partitions=False
 )
-SONGS_BY_YEAR = replace(SONGS, partition_by=("year",), layout=clustered("year"))
 ARTISTS = TableSpec(
     "artists",
     fields(artist_id=STRING, name=STRING, location=STRING, latitude=DOUBLE, longitude=DOUBLE),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.operators.sizing import merge_small_scans
 from playlake.schemas import BIGINT, STRING, fields
 from playlake.sources.filesystem import child_names, exists, join_path
 from playlake.sources.layouts import Layout
@@ -26,6 +27,7 @@ class TableSpec:
         layout: How rows are dealt to the writing tasks; without one, they stay where they are.
         row_id: A bigint column that `Table.overwrite` fills with unique, non-negative numbers.
         compression: The Parquet codec.
+        tiny_partitions: There are very many partitions of a few rows, named by text or integers.
     """
 
     name: str
@@ -34,6 +36,7 @@ class TableSpec:
     layout: Layout | None = None
     row_id: str | None = None
     compression: str = "gzip"
+    tiny_partitions: bool = False
 
     @property
     def key(self) -> str:
@@ -97,8 +100,7 @@ class Table:
         if self.spec.row_id:
             # Numbered in the writing task, after the last shuffle, so a retry cannot repeat an id.
             rows = rows.withColumn(self.spec.row_id, F.monotonically_increasing_id())
-        writer = self._writer(rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").save(self.path)
+        self._replace_all(rows)
         return self
 
     def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> "Table":
@@ -119,12 +121,25 @@ class Table:
     def _scan(self, path: str) -> DataFrame:
         if not exists(self.spark, path):
             return no_rows(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(path).select(*self.spec.schema.names)
+        return self._open(path, self.spec.schema).select(*self.spec.schema.names)
+
+    def _open(self, path: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        if not self.spec.tiny_partitions:
+            return reader.parquet(path)
+        # Fetching a tiny file's columns side by side costs more in threads than it saves.
+        reader = reader.option("parquet.hadoop.vectored.io.enabled", False)
+        return merge_small_scans(reader.parquet(path))
+
+    def _replace_all(self, rows: DataFrame, **options: str) -> None:
+        writer = self._writer(rows).mode("overwrite").options(**options)
+        writer.option("partitionOverwriteMode", "static").save(self.path)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.spec.schema.names).to(self.spec.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        declared = rows.select(*self.spec.schema.names).to(self.spec.schema)
-        writer = declared.write.format("parquet").partitionBy(*self.spec.partition_by)
+        writer = self._declared(rows).write.format("parquet").partitionBy(*self.spec.partition_by)
         return writer.option("compression", self.spec.compression)
 
 
