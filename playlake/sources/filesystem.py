@@ -41,6 +41,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Return the operating system's path of a `file:` location, and None for any other."""
+    system, location = locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path objects of a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

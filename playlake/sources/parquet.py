@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 
 from playlake.operators.sizing import merge_small_scans
 from playlake.schemas import BIGINT, STRING, fields
-from playlake.sources.filesystem import child_names, exists, join_path
+from playlake.sources import small_files
+from playlake.sources.filesystem import child_names, create_marker, exists, join_path, mounted_path
 from playlake.sources.layouts import Layout
 
 _WORK_FOLDERS = ("_temporary", ".spark-staging-")
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,15 @@ class Table:
         if self.spec.row_id:
             # Numbered in the writing task, after the last shuffle, so a retry cannot repeat an id.
             rows = rows.withColumn(self.spec.row_id, F.monotonically_increasing_id())
-        self._replace_all(rows)
+        spec = self.spec
+        suits_arrow = spec.tiny_partitions and spec.compression in small_files.CODECS
+        if suits_arrow and (folder := mounted_path(self.spark, self.path)):
+            self._replace_all(no_rows(self.spark, spec.schema), **_NO_SUCCESS_MARKER)
+            declared = self._declared(rows)
+            small_files.write_partitions(declared, folder, spec.partition_by, spec.compression)
+            create_marker(self.spark, join_path(self.path, "_SUCCESS"))
+        else:
+            self._replace_all(rows)
         return self
 
     def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> "Table":
