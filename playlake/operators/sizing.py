@@ -59,6 +59,11 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def most_shuffle_tasks(rows: DataFrame) -> int:
+    """The tasks of a shuffle that names no number, before adaptive execution merges them."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

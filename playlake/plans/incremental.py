@@ -8,13 +8,14 @@ rewritten, so ids stay as they are.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import time_parts
 from playlake.functions.keys import FINGERPRINT, fingerprint, task_and_row
 from playlake.operators.joins import lookup_join
 from playlake.operators.ranking import number_copies
+from playlake.operators.sizing import most_shuffle_tasks
 from playlake.plans.events import PLAY_KEY, play_rows
 from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import BIGINT, DATE, LOG_EVENT, STRING, TIMESTAMP, fields
@@ -55,7 +56,7 @@ def match_records(catalog: DataFrame) -> DataFrame:
 def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
     """Add the plays of new log rows to the fact. `records` come from `match_records`."""
     logged = _logged_plays(new_log)
-    append_matches(fact, match_titles(_first_deliveries(logged), records, logged), logged)
+    append_matches(fact, match_titles(logged, records, logged), logged)
 
 
 def hold_unmatched(waiting: SnapshotTable, new_log: DataFrame, catalog: DataFrame) -> None:
@@ -89,43 +90,72 @@ def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
     used_records.publish(delivered)
 
 
-def append_matches(fact: Table, matches: DataFrame, maybe_stored: DataFrame | None) -> None:
+def append_matches(
+    fact: Table, matches: DataFrame, played: DataFrame, all_new: bool = False
+) -> None:
     """Append the pairs of play and numbered record that the fact lacks, under unused ids.
 
-    They are sought only in the period of the `ts` in `maybe_stored`; None means that all are new.
+    They are sought only in the period of the `ts` in `played`, and not at all if `all_new`.
+    Of the copies of a pair, that of the earliest file counts. One shuffle, by time, brings together
+    copies and stored fingerprints, and also gives each new file a period of its own.
     """
-    key = fingerprint([*PLAY_KEY, "song_id", "artist_id", "copy"])
+    period = _period_of(played)
+    rows = matches.unionByName(no_rows(fact.spark, fact.spec.schema), allowMissingColumns=True)
+    if not all_new:
+        stored = fact.read().where(period)
+        stored = stored.select(F.unix_millis("start_time").alias("ts"), "user_id", *FINGERPRINT)
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    # Fingerprints do not compress, so new rows get theirs after the shuffle.
+    halves = zip(FINGERPRINT, fingerprint([*PLAY_KEY, "song_id", "artist_id", "copy"]))
+    copies = Window.partitionBy("year", "month", "ts", "user_id", *FINGERPRINT)
+    in_turn = copies.orderBy("_is_new", F.asc_nulls_last("first_file_date"))
     rows = (
-        matches.select("*", *key)
-        .withColumns(time_parts("ts"))
-        .unionByName(no_rows(fact.spark, fact.spec.schema), allowMissingColumns=True)
-        .select(*fact.spec.schema.names)
-        .drop("songplay_id")
+        rows.repartitionByRange("ts", "user_id")
+        .withColumns({"_is_new": F.isnull(FINGERPRINT[0]), **time_parts("ts")})
+        .withColumns({name: F.coalesce(name, half) for name, half in halves})
+        .withColumn("_turn", F.row_number().over(in_turn))
     )
-    if maybe_stored is not None and fact.exists():
-        rows = rows.join(in_period_of(fact.read(), maybe_stored), list(FINGERPRINT), "anti")
-    with temporary_steps(fact.spark):
-        _append_with_ids(fact, materialize(rows.withColumns(task_and_row())))
+    _append_with_ids(fact, rows.where((F.col("_turn") == 1) & F.col("_is_new")), period)
 
 
-def _append_with_ids(fact: Table, rows: DataFrame) -> None:
-    tasks, most_rows = rows.agg(F.max("_task") + 1, F.max("_row") + 1).first()
-    if not tasks:
-        return
-    # The ids are taken before the write, so those of a run that stops are never given out again.
-    used_ids = Ledger(fact.spark, join_path(fact.path, "_used_ids"))
-    first_id = used_ids.last()
-    used_ids.record(first_id + tasks * most_rows)
-    fact.append(rows.withColumn("songplay_id", first_id + F.col("_row") * tasks + F.col("_task")))
+def _append_with_ids(fact: Table, rows: DataFrame, period: Column) -> None:
+    """Number the rows in the tasks that write them, so that a retry cannot repeat an id."""
+    # An odd step means that an append has begun whose ids are not recorded yet.
+    steps = Ledger(fact.spark, join_path(fact.path, "_append_steps"))
+    if steps.last() % 2:
+        _record_ids(fact, fact.read())
+    else:
+        steps.record(steps.last() + 1)
+    tasks, task = most_shuffle_tasks(rows), F.col("_task")
+    row_id = F.when(task < tasks, _used_ids(fact).last() + F.col("_row") * tasks + task)
+    row_id = row_id.otherwise(F.raise_error("The shuffle partitions changed during the load"))
+    in_place = Table(fact.spark, fact.lake, replace(fact.spec, layout=None))
+    in_place.append(rows.withColumns(task_and_row()).withColumn("songplay_id", row_id))
+    _record_ids(fact, fact.read().where(period))
+    steps.record(steps.last() + 1)
+
+
+def _record_ids(fact: Table, stored: DataFrame) -> None:
+    used_ids, next_id = _used_ids(fact), stored.agg(F.max("songplay_id") + 1).first()[0] or 0
+    if next_id > used_ids.last():
+        used_ids.record(next_id)
+
+
+def _used_ids(fact: Table) -> Ledger:
+    return Ledger(fact.spark, join_path(fact.path, "_used_ids"))
 
 
 def in_period_of(stored: DataFrame, plays: DataFrame) -> DataFrame:
     """Prune a table to the months of the plays, and skip its files from before the first play."""
+    return stored.where(_period_of(plays))
+
+
+def _period_of(plays: DataFrame) -> Column:
     month = F.zeroifnull(F.col("year") * 100 + F.col("month"))
     period = plays.withColumns(time_parts("ts")).agg(F.collect_set(month), F.min("ts"))
     months, first_ts = period.first()
     not_before = F.col("start_time") >= F.timestamp_millis(F.lit(first_ts))
-    return stored.where(month.isin(months) & (not_before | F.isnull("start_time")))
+    return month.isin(months) & (not_before | F.isnull("start_time"))
 
 
 def _logged_plays(log: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class LiveSongplays(WatermarkedJob):
             self._batches_begun.record(batch_id + 1)
         played = changes.drop("event_time")
         matches = match_titles(played, self._records, played)
-        incremental.append_matches(self.fact, matches, None if is_first_try else played)
+        incremental.append_matches(self.fact, matches, played, all_new=is_first_try)
 
     def read(self) -> DataFrame:
         return self.fact.read().select(*SONGPLAYS.schema.names)
