@@ -24,6 +24,8 @@ DEFAULT_TILE_ROWS = 100_000
 MAX_TILES = 20_000
 # Every key beyond these makes under a thousandth of the output, and joins without salt.
 MAX_HOT_KEYS = 1_000
+# The most 64-bit words that `sift` broadcasts. Three million keys set a tenth of their bits.
+SIEVE_WORDS = 2**19
 
 # For the hash of each hot key: into how many pieces its left rows and its right rows are cut.
 Grids = dict[int, tuple[int, int]]
@@ -42,6 +44,20 @@ def lookup_join(
     return salted_join(rows, _not_broadcast(lookup), on, how, hot_keys(key_source or rows, on))
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most of the rows whose key is not among `keys`.
+
+    Each key sets one bit of a broadcast bitmap. Every row with such a key passes, and so do some
+    others, so an exact join must follow. The key columns need the same types on both sides.
+    """
+    key = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def fanout_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], key_source: DataFrame | None = None
 ) -> DataFrame:
@@ -59,9 +75,14 @@ def tiled_join(
     return salted_join(left, _not_broadcast(right), on, "inner", grids)
 
 
+def rows_per_tile(rows: DataFrame) -> int:
+    """The most output rows that one key may give one task."""
+    return int(rows.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None) -> Grids:
     """Find the keys that would give one task too much work. Without `right`, only `left` is cut."""
-    tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+    tile_rows = rows_per_tile(left)
     key = F.xxhash64(*on).alias("key")
     keys = left.select(key, F.lit(True).alias("is_left"))
     if right is not None:

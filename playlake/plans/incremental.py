@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.calendar import time_parts
 from playlake.functions.keys import FINGERPRINT, fingerprint, task_and_row
-from playlake.operators.joins import lookup_join
+from playlake.operators.joins import lookup_join, sift
 from playlake.operators.ranking import number_copies
-from playlake.operators.sizing import most_shuffle_tasks
+from playlake.operators.sizing import fits_broadcast, most_shuffle_tasks
 from playlake.plans.events import PLAY_KEY, play_rows
 from playlake.plans.star import SONGPLAYS, match_titles
 from playlake.schemas import BIGINT, DATE, LOG_EVENT, STRING, TIMESTAMP, fields
@@ -53,10 +53,17 @@ def match_records(catalog: DataFrame) -> DataFrame:
     return number_copies(records, "copy")
 
 
+def match_plays(played: DataFrame, records: DataFrame, key_source: DataFrame) -> DataFrame:
+    """Like `match_titles`, but most plays of unknown titles are dropped ahead of its shuffle."""
+    if not fits_broadcast(records):
+        played = sift(played, records.withColumnRenamed("title", "song"), ["song"])
+    return match_titles(played, records, key_source)
+
+
 def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
     """Add the plays of new log rows to the fact. `records` come from `match_records`."""
     logged = _logged_plays(new_log)
-    append_matches(fact, match_titles(logged, records, logged), logged)
+    append_matches(fact, match_plays(logged, records, logged), logged)
 
 
 def hold_unmatched(waiting: SnapshotTable, new_log: DataFrame, catalog: DataFrame) -> None:

@@ -31,3 +31,15 @@ def test_the_ids_of_a_stopped_run_are_not_given_to_another_month(spark, lake):
         incremental.load_new_files(fact, log_of(spark, [event()]), records)
     incremental.load_new_files(fact, log_of(spark, [event(ts=ms("2019-01-05"))]), records)
     assert len(set(rows_of(fact.read().select("songplay_id")))) == 2
+
+
+def test_plays_of_unknown_titles_do_not_reach_the_title_join(cluster_like, lake, monkeypatch):
+    joined, match = [], incremental.match_titles
+    monkeypatch.setattr(
+        incremental, "match_titles", lambda rows, *rest: joined.append(rows) or match(rows, *rest)
+    )
+    fact = Table(cluster_like, lake, incremental.GROWING_SONGPLAYS)
+    log = log_of(cluster_like, [event(), *(event(song=f"Unknown {at}") for at in range(50))])
+    records = incremental.match_records(catalog_of(cluster_like, [record()]))
+    incremental.load_new_files(fact, log, records)
+    assert (joined[0].count(), fact.read().count()) == (1, 1)
