@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import fanout_join, lookup_join
+from playlake.operators.joins import lookup_join, rows_per_tile, sift
+from playlake.operators.sizing import fits_broadcast, use_all_cores
 from playlake.scratch import materialize, release, supersede
 
 # As many as a bigint has bits beside its sign.
@@ -52,7 +53,7 @@ def frequent_sets(
     found, stored = [], occurrences
     for size in range(2, max(sizes) + 1):
         ranks = [f"rank_{number}" for number in range(1, size + 1)]
-        stored = supersede(stored, occurrences)
+        stored = supersede(stored, _siblings(occurrences, basket, ranks))
         candidates = _extend(stored, basket, ranks)
         frequent = materialize(
             candidates.groupBy(*ranks, "mask")
@@ -62,7 +63,7 @@ def frequent_sets(
         if size in sizes:
             found.append(frequent.select(F.array(*ranks).alias("ranks"), "set_baskets"))
         if size < max(sizes):
-            occurrences = lookup_join(candidates, frequent.select(*ranks), ranks, "semi")
+            occurrences = _among(candidates, frequent.select(*ranks))
     release(stored, largest)
 
     sets = _name_members(reduce(DataFrame.union, found), items)
@@ -77,20 +78,55 @@ def _largest_baskets(basket_sizes: DataFrame, basket: Sequence[str]) -> DataFram
     return materialize(numbered.select(*basket, F.expr("shiftleft(1L, index)").alias("bit")))
 
 
-def _extend(occurrences: DataFrame, basket: Sequence[str], ranks: list[str]) -> DataFrame:
-    """Merge two frequent sets of a basket that differ only in their last item."""
+def _siblings(occurrences: DataFrame, basket: Sequence[str], ranks: list[str]) -> DataFrame:
+    """List, as sorted `endings`, the last items of a basket's sets that differ in nothing else."""
+    *shared, last, _ = ranks
+    keys = [*basket, "counts", *shared]
+    endings = F.sort_array(F.collect_list(F.struct(F.col(last).alias("rank"), "mask")))
+    # Lists are no smaller than their rows, so none are begun ahead of the shuffle.
+    lists = occurrences.repartition(*keys).groupBy(*keys).agg(endings.alias("endings"))
+    return lists.where(F.size("endings") > 1)
+
+
+def _tiles(siblings: DataFrame) -> DataFrame:
+    """Let each row stand for the pairs that begin at one of its first `starts` endings.
+
+    A list with more pairs than a tile becomes several rows, which are dealt out to the tasks.
+    """
+    length, starts = F.size("endings"), F.col("starts")
+    lists = siblings.withColumn("starts", F.ceil(rows_per_tile(siblings) / length).cast("int"))
+    firsts = F.explode(F.sequence(F.lit(1), length - 1, starts))
+    cut = lists.where(starts < length).withColumn("first", firsts)
+    cut = cut.withColumn("endings", F.slice("endings", F.col("first"), length)).drop("first")
+    cores = siblings.sparkSession.sparkContext.defaultParallelism
+    return use_all_cores(lists.where(starts >= length)).union(cut.repartition(cores))
+
+
+def _extend(siblings: DataFrame, basket: Sequence[str], ranks: list[str]) -> DataFrame:
+    """Merge every two sets of a list, where the list lies."""
     *shared, last, added = ranks
-    partners = occurrences.select(
-        *basket, *shared, F.col(last).alias(added), F.col("mask").alias("added_mask")
-    )
-    mask = F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask")
-    return (
-        fanout_join(occurrences, partners, [*basket, *shared])
-        .where(F.col(last) < F.col(added))
-        .select(*basket, "counts", *ranks, mask)
+    starts = F.posexplode(F.slice("endings", 1, F.col("starts"))).alias("index", "left")
+    partners = F.explode(F.slice("endings", F.col("index") + 2, F.size("endings"))).alias("right")
+    pairs = _tiles(siblings).select("*", starts)
+    pairs = pairs.select(*basket, "counts", *shared, "left", partners)
+    return pairs.select(
+        *basket,
+        "counts",
+        *shared,
+        F.col("left.rank").alias(last),
+        F.col("right.rank").alias(added),
+        F.col("left.mask").bitwiseAND(F.col("right.mask")).alias("mask"),
     )
 
 
+def _among(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep the candidates that are frequent. Most are not, and never reach a shuffle."""
+    if fits_broadcast(frequent):
+        return candidates.join(F.broadcast(frequent), frequent.columns, "semi")
+    likely = sift(candidates, frequent, frequent.columns)
+    return lookup_join(likely, frequent, frequent.columns, "semi")
+
+
 def _name_members(sets: DataFrame, items: DataFrame) -> DataFrame:
     members = lookup_join(sets.withColumn("rank", F.explode("ranks")), items, ["rank"])
     return (
