@@ -69,8 +69,9 @@ def load_new_files(fact: Table, new_log: DataFrame, records: DataFrame) -> None:
 def hold_unmatched(waiting: SnapshotTable, new_log: DataFrame, catalog: DataFrame) -> None:
     """Add to the waiting plays those that the fact leaves out because no record has their title."""
     logged = _logged_plays(new_log).where(F.col("song").isNotNull())
-    unmatched = lookup_join(_first_deliveries(logged), _titles(catalog), ["song"], "anti", logged)
-    waiting.publish(_first_deliveries(waiting.read().unionByName(unmatched)))
+    with temporary_steps(waiting.spark):
+        unmatched = _without_title(logged, _titles(catalog))
+        waiting.publish(_first_deliveries(waiting.read().unionByName(unmatched)))
 
 
 def backfill(fact: Table, waiting: SnapshotTable, updates: DataFrame) -> None:
@@ -173,5 +174,16 @@ def _first_deliveries(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*PLAY_KEY).agg(F.min("first_file_date").alias("first_file_date"))
 
 
+def _without_title(plays: DataFrame, titles: DataFrame) -> DataFrame:
+    """Keep the plays of other titles. These are found first, so most plays need no shuffle."""
+    if fits_broadcast(titles):
+        return plays.join(F.broadcast(titles), "song", "anti")
+    played = plays.select("song").distinct().withColumn("is_known", F.lit(False))
+    sides = played.union(titles.withColumn("is_known", F.lit(True)))
+    known = sides.groupBy("song").agg(F.bool_or("is_known").alias("is_known"))
+    unknown = materialize(known.where(~F.col("is_known")).select("song"))
+    return lookup_join(sift(plays, unknown, ["song"]), unknown, ["song"], "semi")
+
+
 def _titles(records: DataFrame) -> DataFrame:
     return records.select(F.col("title").alias("song")).distinct()
