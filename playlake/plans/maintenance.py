@@ -12,12 +12,16 @@ from playlake.operators.ranking import number_rows
 from playlake.plans.star import TIME, time_rows
 from playlake.schemas import BIGINT, DATE, fields
 from playlake.scratch import materialize
+from playlake.session import session_settings
 from playlake.sources.filesystem import join_path
 from playlake.sources.layouts import in_ranges
 from playlake.sources.parquet import Table, TableSpec, no_rows
 from playlake.sources.snapshots import Ledger
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Unless it may keep several files open, a task sorts all its rows by partition before it writes.
+# A merging task has rows of only one partition, which take many times their file's size in memory.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 # The time table as daily loads leave it: every month has files from each day that delivered rows.
 TIME_BY_DELIVERY = replace(
@@ -114,7 +118,8 @@ def _merge_files(table: Table, files: DataFrame) -> None:
     step = steps.last() + 1
     backup = _backup(table).overwrite(rows)
     steps.record(step)
-    table.replace_partitions(backup.read(), by_task)
+    with session_settings(table.spark, _WRITE_UNSORTED):
+        table.replace_partitions(backup.read(), by_task)
     steps.record(step + 1)
     _empty(backup)
 

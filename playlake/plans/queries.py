@@ -37,6 +37,8 @@ FIRST_NOVEMBER_LOAD = date(2018, 12, 3)
 SECOND_UPDATE = date(2019, 1, 16)
 # Users who were not seen on or after this day are erased.
 ACTIVE_SINCE = date(2018, 12, 1)
+# How many start times a task holds in memory while it counts the distinct ones.
+TIMES_PER_TASK = 250_000
 
 
 def star_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +198,10 @@ def time_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Table(spark, lake, maintenance.TIME_BY_DELIVERY).overwrite(daily_rows)
     time = Table(spark, lake, star.TIME)
     files = maintenance.compact(time)
+    # Dealt out first, or the task that reads a merged file would hold all its distinct times.
+    rows = time.read()
     return (
-        time.read()
+        rows.repartition(rows.count() // TIMES_PER_TASK + 1, "start_time")
         .groupBy(F.struct("year", "month").alias("partition"))
         .agg(
             F.count("*").alias("row_count"),
