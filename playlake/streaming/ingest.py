@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playlake.functions.keys import FINGERPRINT, fingerprint
 from playlake.plans import incremental
 from playlake.plans.events import PLAY_KEY, is_play, play_rows
-from playlake.plans.star import SONGPLAYS, match_titles
+from playlake.plans.star import SONGPLAYS
 from playlake.schemas import LOG_EVENT, LOG_RECORD, STRING, fields
 from playlake.sources.filesystem import join_path
 from playlake.sources.json_text import BLANK, is_readable, parse_records
 from playlake.sources.parquet import Table, TableSpec
 from playlake.sources.snapshots import Ledger
-from playlake.streaming.job import StreamingJob, file_sink, first_arrivals
-from playlake.streaming.lateness import WatermarkedJob
+from playlake.streaming.job import StreamingJob, file_sink
+from playlake.streaming.recent import RecentPlaysJob
 
 LOADED, QUARANTINED = "loaded", "quarantined"
 
@@ -66,11 +67,11 @@ class LogIngest(StreamingJob):
         )
 
 
-class LiveSongplays(WatermarkedJob):
+class LiveSongplays(RecentPlaysJob):
     """Appends the on-time plays of a log stream to the fact, matched against a fixed catalog.
 
-    Resent plays are dropped by the stream's state, which the watermark bounds. Rows that are not on
-    time go to `off_time`, from where `plans.incremental.load_new_files` can add them later.
+    Resent plays are recognised among the recent ones, which the watermark bounds. Rows that are not
+    on time go to `off_time`, from where `plans.incremental.load_new_files` can add them later.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
@@ -81,16 +82,29 @@ class LiveSongplays(WatermarkedJob):
         self._batches_begun = Ledger(spark, join_path(folder, "_batches_begun"))
 
     def changes(self, log: DataFrame) -> DataFrame:
-        return first_arrivals(play_rows(log).select(*PLAY_KEY, "event_time"))
+        return play_rows(log).select(*PLAY_KEY, "event_time").drop("ts")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
+        played = changes.withColumn("ts", F.unix_millis("event_time"))
+        super().store(played.select(*PLAY_KEY, *fingerprint(PLAY_KEY)), batch_id)
+
+    def add(self, played: DataFrame, earlier: DataFrame, batch_id: int) -> None:
         # Only a batch that was begun before can have rows in the fact already.
         is_first_try = self._batches_begun.last() <= batch_id
         if is_first_try:
             self._batches_begun.record(batch_id + 1)
-        played = changes.drop("event_time")
-        matches = match_titles(played, self._records, played)
+        unseen = _unseen(played, earlier).select(*PLAY_KEY)
+        matches = incremental.match_plays(unseen, self._records, played)
         incremental.append_matches(self.fact, matches, played, all_new=is_first_try)
 
     def read(self) -> DataFrame:
         return self.fact.read().select(*SONGPLAYS.schema.names)
+
+
+def _unseen(played: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Drop the plays of earlier batches. Those that are newer than all of them need no join."""
+    newest = earlier.agg(F.max("ts")).first()[0]
+    if newest is None:
+        return played
+    late = played.where(F.col("ts") <= newest).join(earlier, list(FINGERPRINT), "anti")
+    return played.where(F.col("ts") > newest).unionByName(late)
