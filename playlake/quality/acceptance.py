@@ -17,11 +17,16 @@ _PLAYED_SQL = """
     SELECT *, pmod(floor(ts / 3600000), 24) AS hour,
            pmod(floor(ts / 86400000) + 4, 7) + 1 AS weekday
     FROM {log} WHERE page = 'NextSong'"""
+# Columns that only tell plays apart become a 128-bit hash. It skips nulls, so they are flagged.
 _FACT_COUNTS_SQL = """
-    WITH plays AS (
-        SELECT DISTINCT song, level, weekday, md5(to_json(struct(
-            ts, user_id, artist, session_id, location, user_agent))) AS other_columns
+    WITH logged AS (
+        SELECT song, level, weekday, struct(
+            ts, user_id, artist, session_id, location, user_agent,
+            isnull(ts), isnull(user_id), isnull(artist), isnull(session_id), isnull(location),
+            isnull(user_agent)) AS others
         FROM {played}
+    ), plays AS (
+        SELECT DISTINCT song, level, weekday, xxhash64(0, others), xxhash64(1, others) FROM logged
     )
     SELECT song_id, artist_id, level, weekday, sum(starts * records) AS plays
     FROM (SELECT song, level, weekday, count(*) AS starts FROM plays GROUP BY ALL)
@@ -44,7 +49,7 @@ def compare_results(star: Star, expectations: Sequence[Expectation]) -> DataFram
 
     Columns are matched by name and compared exactly. Order is ignored, but repeats count.
     """
-    tables = {table.spec.name: table.read() for table in star.tables}
+    tables = {table.spec.name: table.read_all() for table in star.tables}
     verdicts = (
         _compare(check.name, star.spark.sql(check.sql, **tables), check.expected)
         for check in expectations

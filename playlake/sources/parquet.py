@@ -1,5 +1,6 @@
 """Parquet tables with a declared schema."""
 
+import os
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from playlake.operators.sizing import merge_small_scans
 from playlake.schemas import BIGINT, STRING, fields
+from playlake.scratch import materialize
 from playlake.sources import small_files
 from playlake.sources.filesystem import child_names, create_marker, exists, join_path, mounted_path
 from playlake.sources.layouts import Layout
@@ -74,6 +76,20 @@ class Table:
         folders = (f"{name}={partition[name]:d}" for name in leading)
         return self._scan(join_path(self.path, *folders))
 
+    def read_all(self, *columns: str) -> DataFrame:
+        """Read some or all columns of every row, for a job that needs every partition.
+
+        Tiny partitions are read at once, and only once, into a compact step in the shared folder.
+        """
+        names = columns or self.spec.schema.names
+        if not (self.spec.tiny_partitions and self.exists()):
+            return self.read().select(*names)
+        folder = mounted_path(self.spark, self.path)
+        if not (folder and os.path.isdir(folder)):
+            return materialize(self.read().select(*names))
+        schema = fields(*(self.spec.schema[name] for name in names))
+        return materialize(small_files.read_partitions(self.spark, folder, schema))
+
     def read_files(self, glob: str, with_partitions: bool = False) -> DataFrame:
         """Read the files that match a glob below the table, as in `year=2018/month=*/*.parquet`.
 

@@ -1,8 +1,12 @@
-"""Writing very many tiny partitions to a mounted file system.
+"""Writing and reading very many tiny partitions on a mounted file system.
 
 There, Hadoop without its native library starts a `chmod` process for every folder, file and
 checksum file, which takes far longer than writing a few rows. So Spark deals and sorts the rows as
 usual, and its tasks write the files with Arrow.
+
+Spark's reader gathers the list of all files in one process, and the tasks of an executor take turns
+to copy Hadoop's settings for each file. So when all files are wanted, Spark deals out the folders,
+and its tasks list them and read their files with Arrow.
 """
 
 import os
@@ -12,18 +16,23 @@ import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playlake.functions.text import non_empty
 from playlake.schemas import STRING
 
 CODECS = ("gzip", "snappy", "zstd")
+ROWS_PER_BATCH = 4096
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_HIDDEN_NAME = re.compile(r"\.|_[^=]*$|.*\._COPYING_$")
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
@@ -79,3 +88,63 @@ def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str],
             os.rename(os.path.join(staging, name), os.path.join(folder, name))
     finally:
         shutil.rmtree(staging, ignore_errors=True)
+
+
+def read_partitions(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the columns of `schema` from all files of a table in a folder that all hosts mount.
+
+    A column comes from the name of a file's folder, or else from the file, or else is null.
+    """
+    declared, batch_rows = to_arrow_schema(schema), ROWS_PER_BATCH
+
+    # These functions are nested, so that they travel to executors that lack the package.
+    def entries(path: str) -> Iterator[str]:
+        if not os.path.isdir(path):
+            yield path
+            return
+        with os.scandir(path) as found:
+            yield from (entry.path for entry in found if not _HIDDEN_NAME.match(entry.name))
+
+    def files(path: str) -> Iterator[str]:
+        for entry in entries(path):
+            yield from files(entry) if os.path.isdir(entry) else [entry]
+
+    def folder_values(path: str) -> Iterator[tuple[str, pa.Scalar]]:
+        for name in path[len(folder) :].split(os.sep)[:-1]:
+            key, _, text = name.partition("=")
+            if key in declared.names:
+                kind = declared.field(key).type
+                convert = int if pa.types.is_integer(kind) else unquote
+                yield key, pa.scalar(None if text == _NULL_FOLDER else convert(text), kind)
+
+    def pieces(path: str) -> Iterator[pa.Table]:
+        values = dict(folder_values(path))
+        stored = [name for name in declared.names if name not in values]
+        with pa.OSFile(path) as file:
+            parquet = pq.ParquetFile(file, page_checksum_verification=True)
+            for batch in parquet.iter_batches(batch_rows, columns=stored, use_threads=False):
+                for key, value in values.items():
+                    batch = batch.append_column(key, pa.repeat(value, batch.num_rows))
+                yield pa.Table.from_batches([batch])
+
+    def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        table = pa.concat_tables([declared.empty_table(), *tables], promote_options="permissive")
+        return table.select(declared.names).cast(declared).combine_chunks().to_batches()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        held, rows = [], 0
+        for piece in (piece for path in paths for file in files(path) for piece in pieces(file)):
+            held.append(piece)
+            rows += piece.num_rows
+            if rows >= batch_rows:
+                yield from merged(held)
+                held, rows = [], 0
+        yield from merged(held)
+
+    context = spark.sparkContext
+    # Dealt out as an RDD, or Spark would take the size of the paths for that of the table, and
+    # might broadcast it.
+    listed = context.parallelize(sorted(entries(folder))).flatMap(entries)
+    dealt = listed.map(lambda path: ((path,), None)).partitionBy(2 * context.defaultParallelism)
+    return spark.createDataFrame(dealt.keys(), "path string").mapInArrow(read, schema)
