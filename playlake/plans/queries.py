@@ -293,7 +293,7 @@ def _stacked(upper: Table, lower: Table) -> DataFrame:
 
 
 def _size_and_keys(table: Table) -> DataFrame:
-    return table.read().agg(
+    return table.read_all(table.spec.key).agg(
         F.lit(table.spec.name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.count_distinct(table.spec.key).alias("distinct_keys"),
