@@ -12,10 +12,10 @@ cheap `key_source` with about the same keys. Results always equal those of a pla
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.keys import salt
+from playlake.functions.keys import hash_bucket, salt
 from playlake.operators.sizing import fits_broadcast, looks_small, use_all_cores
 
 # The most output rows that one key may give one task; the session setting overrides the default.
@@ -26,6 +26,8 @@ MAX_TILES = 20_000
 MAX_HOT_KEYS = 1_000
 # The most 64-bit words that `sift` broadcasts. Three million keys set a tenth of their bits.
 SIEVE_WORDS = 2**19
+# Rows are counted in this many buckets, of which one with very many copies of a row stands out.
+COPY_BUCKETS = 1_024
 
 # For the hash of each hot key: into how many pieces its left rows and its right rows are cut.
 Grids = dict[int, tuple[int, int]]
@@ -75,6 +77,20 @@ def tiled_join(
     return salted_join(left, _not_broadcast(right), on, "inner", grids)
 
 
+def distinct_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], probe: Sequence[str]
+) -> DataFrame:
+    """A `tiled_join` of the distinct rows of `left`, whose copies meet in the join's own shuffle.
+
+    A row with too many copies for one task is merged beforehand, at the cost of another shuffle.
+    It is sought by the `probe` columns, which should be cheap to read and tell most rows apart.
+    """
+    grids = hot_keys(left, on, right)
+    if grids and _has_hot_value(left, probe):
+        return salted_join(left.distinct(), _not_broadcast(right), on, "inner", grids)
+    return salted_join(left, _not_broadcast(right), on, "inner", grids, distinct=True)
+
+
 def rows_per_tile(rows: DataFrame) -> int:
     """The most output rows that one key may give one task."""
     return int(rows.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
@@ -97,18 +113,26 @@ def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grids: Grids
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    grids: Grids,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Join with each hot key cut into a grid of tiles, in exactly one of which two rows meet."""
+    """Join with each hot key cut into a grid of tiles, in exactly one of which two rows meet.
+
+    With `distinct`, the copies of a left row go to the same tiles and count as one.
+    """
     if not grids:
-        return left.join(right, list(on), how)
+        return (_distinct_within(left, on) if distinct else left).join(right, list(on), how)
     if how != "inner" and any(width > 1 for _, width in grids.values()):
         raise ValueError(f"A {how} join cannot cut its right side")
     height = _pieces(on, {key: grid[0] for key, grid in grids.items()})
     width = _pieces(on, {key: grid[1] for key, grid in grids.items()})
     left_tiles = left.select(
         "*",
-        salt(left.columns, height).alias("_tile_row"),
+        (hash_bucket if distinct else salt)(left.columns, height).alias("_tile_row"),
         F.explode(F.sequence(F.lit(0), width - 1)).alias("_tile_column"),
     )
     right_tiles = right.select(
@@ -116,11 +140,28 @@ def salted_join(
         F.explode(F.sequence(F.lit(0), height - 1)).alias("_tile_row"),
         salt(right.columns, width).alias("_tile_column"),
     )
-    # Spark's size estimate misses the copies, so it must not choose a broadcast by it.
     tile = ["_tile_row", "_tile_column"]
+    if distinct:
+        left_tiles = _distinct_within(left_tiles, [*on, *tile])
+    # Spark's size estimate misses the copies, so it must not choose a broadcast by it.
     return left_tiles.join(right_tiles.hint("merge"), [*on, *tile], how).drop(*tile)
 
 
+def _distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove copies by the very shuffle and sort that a merge join on `keys` needs."""
+    others = [name for name in rows.columns if name not in keys]
+    copy = F.row_number().over(Window.partitionBy(*keys, *others).orderBy(*keys))
+    return rows.repartition(*keys).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
+def _has_hot_value(rows: DataFrame, columns: Sequence[str]) -> bool:
+    """Tell whether some value exceeds both a tile and an even bucket's share of the rows."""
+    counts = rows.groupBy(hash_bucket(columns, COPY_BUCKETS)).count()
+    even = F.sum("count") / COPY_BUCKETS
+    is_hot = F.max("count") - even > F.greatest(even, F.lit(rows_per_tile(rows)))
+    return bool(counts.agg(is_hot).first()[0])
+
+
 def _not_broadcast(rows: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting, by its own estimate, rows that were found to be too large."""
     return rows.hint("merge") if looks_small(rows) else rows

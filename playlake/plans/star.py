@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playlake.functions.calendar import DAY_MS, time_parts
 from playlake.functions.keys import content_id
 from playlake.functions.text import filled
-from playlake.operators.joins import lookup_join, tiled_join
+from playlake.operators.joins import distinct_join, lookup_join, tiled_join
 from playlake.operators.sizing import fits_broadcast, looks_small
 from playlake.plans.events import PAID, PLAY_KEY, per_play, play_rows, plays
 from playlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, fields
@@ -139,17 +139,24 @@ def distinct_times(log: DataFrame) -> DataFrame:
 
 
 def match_titles(
-    played: DataFrame, records: DataFrame, key_source: DataFrame, also_on: Sequence[str] = ()
+    played: DataFrame,
+    records: DataFrame,
+    key_source: DataFrame | None = None,
+    also_on: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Pair each play with every record whose `title` is its `song`.
 
     Records within the broadcast threshold are sent to the plays. Otherwise both sides are shuffled
     and the hot titles salted; they are counted in `key_source`, such as the plays' log rows.
+    With `distinct`, `played` are such log rows themselves, and their copies count as one play.
     """
     on = ["song", *also_on]
     titled = records.where(F.col("title").isNotNull()).withColumnRenamed("title", "song")
     if fits_broadcast(titled):
-        return played.join(F.broadcast(titled), on)
+        return (played.distinct() if distinct else played).join(F.broadcast(titled), on)
+    if distinct:
+        return distinct_join(played, titled, on, probe=["ts", "session_id"])
     return tiled_join(played, titled, on, key_source)
 
 
@@ -158,7 +165,8 @@ def songplay_rows(log: DataFrame, catalog: DataFrame, match_artist: bool = False
     also_on = ["artist"] if match_artist else []
     records = catalog.withColumnRenamed("artist_name", "artist")
     records = records.select("title", *also_on, "song_id", "artist_id")
-    matched = match_titles(plays(log), records, play_rows(log), also_on)
+    logged = play_rows(log).select(*PLAY_KEY)
+    matched = match_titles(logged, records, also_on=also_on, distinct=True)
     return matched.withColumns(time_parts("ts")).select(*SONGPLAYS.schema.names[1:])
 
 
