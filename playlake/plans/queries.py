@@ -111,7 +111,7 @@ def songplays_artist_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_of_one_year(spark: SparkSession, data_dir: str, year: int = 1994) -> DataFrame:
     """Store the songs dimension and read only the files of one release year."""
-    return _stored_songs(spark, data_dir).read(year=year).drop(*star.SONGS.partition_by)
+    return _stored_songs(spark, data_dir).read_all("song_id", "title", "duration", year=year)
 
 
 def songplays_of_one_month(
