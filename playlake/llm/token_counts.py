@@ -9,8 +9,7 @@ are nearly all of the text and all of the skew. Only the rare ones are joined by
 """
 
 import json
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -21,21 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlake.llm.batches import apply_in_slices, lengths_of
-from playlake.llm.expressions import matches, or_empty
+from playlake.llm.batches import apply_in_slices, lengths_of, slices_of
+from playlake.llm.expressions import or_empty
+from playlake.llm.pre_tokens import pre_tokens
 from playlake.operators.joins import lookup_join
 from playlake.scratch import materialize
 from playlake.session import session_settings
 
-# The split of byte-level tokenizers: contractions, letters, numbers, other signs and white space.
-PRE_TOKEN = r"(?U)'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Splits at only some of those places, and leaves the others to the tokenizer.
-SPACED_RUN = r"(?U) ?\S+|\s+(?!\S)|\s+"
+Split = Callable[[pa.Array], pa.Array]
+
 MAX_COMMON_BYTES = 64
 
-_PRE_TOKENS_PER_SLICE = 1 << 20
+_TEXT_BYTES_PER_SLICE = 3 << 20
 _ENCODED_BYTES_PER_SLICE = 1 << 16
-# Split texts take twice the room of whole ones, and both the JVM and Python hold a batch.
+# Both the JVM and Python hold a batch, and Python the arrays that split it as well.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
@@ -58,20 +56,24 @@ def count_tokens(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole_text = or_empty(text)
-    split = pre_tokens(whole_text, _added_tokens(tokenizer))
+    valid_text = F.make_valid_utf8(whole_text)
+    split = partial(pre_tokens, added_tokens=_added_tokens(tokenizer))
 
     pieces = apply_in_slices(
         partial(_count_pieces, tokenizer), "int", "pre_token", slice_length=_ENCODED_BYTES_PER_SLICE
     )
-    vocabulary = docs.select(F.explode(split).alias("pre_token")).groupBy("pre_token").count()
-    vocabulary = materialize(vocabulary.withColumn("pieces", pieces))
+    texts = docs.select(valid_text.alias("text"))
+    counts = texts.mapInArrow(partial(_count_pre_tokens, split), "pre_token string, count long")
+    vocabulary = counts.groupBy("pre_token").agg(F.sum("count").alias("count"))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        vocabulary = materialize(vocabulary.withColumn("pieces", pieces))
     is_common = _is_common(vocabulary, max_common)
 
     tally = apply_in_slices(
-        partial(_tally, vocabulary.where(is_common).select("pre_token", "pieces").toArrow()),
+        partial(_tally, split, vocabulary.where(is_common).select("pre_token", "pieces").toArrow()),
         "struct<common_tokens: long, rare: array<struct<pre_token: string, frequency: long>>>",
-        split,
-        slice_length=_PRE_TOKENS_PER_SLICE,
+        valid_text,
+        slice_length=_TEXT_BYTES_PER_SLICE,
     )
     n_bytes = F.octet_length(whole_text).cast("long").alias("n_bytes")
     tallies = docs.select(F.col(key).alias("key"), n_bytes, tally.alias("tally"))
@@ -86,20 +88,6 @@ def count_tokens(
     return tallies.join(rare, "row", "left").select(F.col("key").alias(key), "n_bytes", n_tokens)
 
 
-def pre_tokens(text: Column, added_tokens: Sequence[str] = ()) -> Column:
-    """Split a text into parts that the tokenizer encodes independently; added tokens come last."""
-
-    def split(plain: Column) -> Column:
-        # The tokenizer may know characters that the JVM's version of Unicode cannot classify.
-        coarse = F.when(plain.rlike(r"\p{Cn}"), matches(plain, SPACED_RUN))
-        return coarse.otherwise(matches(plain, PRE_TOKEN))
-
-    if not added_tokens:
-        return split(text)
-    added = "|".join(map(re.escape, sorted(added_tokens, key=len, reverse=True)))
-    return F.concat(F.flatten(F.transform(F.split(text, added), split)), matches(text, added))
-
-
 def _added_tokens(tokenizer: Tokenizer) -> list[str]:
     """Return the strings that are tokens of their own, after checking how the tokenizer splits."""
     settings = json.loads(tokenizer.to_str())
@@ -124,6 +112,14 @@ def _is_common(vocabulary: DataFrame, max_common: int) -> Column:
     return is_short & (F.col("count") > too_rare.agg(F.zeroifnull(F.max("count"))).first()[0])
 
 
+def _count_pre_tokens(split: Split, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count within each slice of texts, so that Spark need not group a row per occurrence."""
+    for batch in batches:
+        for start, end in slices_of(lengths_of(batch["text"]), _TEXT_BYTES_PER_SLICE):
+            parts, counts = split(batch["text"][start:end]).flatten().value_counts().flatten()
+            yield pa.record_batch({"pre_token": parts.cast(batch["text"].type), "count": counts})
+
+
 def _count_pieces(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
     # No part comes twice, and a worker would keep the cache of every task that it has run.
     tokenizer.model._resize_cache(0)
@@ -131,16 +127,20 @@ def _count_pieces(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
     return pa.array(map(len, encodings), pa.int32())
 
 
-def _tally(common: pa.Table, texts: pa.Array) -> pa.Array:
+def _tally(split: Split, common: pa.Table, texts: pa.Array) -> pa.Array:
     """Find each text's pre-token frequencies; sum the common ones' pieces and list the others."""
-    coded = texts.flatten().dictionary_encode()
+    parts = split(texts)
+    coded = parts.flatten().dictionary_encode()
     width = max(len(coded.dictionary), 1)
-    cells = np.repeat(np.arange(len(texts)) * width, lengths_of(texts)) + coded.indices.to_numpy()
+    cells = np.repeat(np.arange(len(texts)) * width, lengths_of(parts)) + coded.indices.to_numpy()
     cells, frequencies = np.unique(cells, return_counts=True)
     rows, codes = np.divmod(cells, width)
 
-    known = common["pieces"].take(pc.index_in(coded.dictionary, common["pre_token"]))
-    pieces = known.fill_null(0).to_numpy()[codes]
+    # The lookup builds a hash table of its second argument, and a slice has the fewer pre-tokens.
+    found = pc.index_in(common["pre_token"], coded.dictionary)
+    known = np.zeros(width, np.int32)
+    known[found.drop_null().to_numpy()] = common["pieces"].filter(found.is_valid()).to_numpy()
+    pieces = known[codes]
     common_tokens = np.bincount(rows, frequencies * pieces, len(texts)).astype(np.int64)
     unknown = np.flatnonzero(pieces == 0)
     entries = pa.StructArray.from_arrays(
